@@ -81,3 +81,8 @@ def mean_hours(micros: str | Column) -> Column:
 def rate(flag: str | Column) -> Column:
     """Mean of a 0/1 flag over its non-NULL values: a share, NULL when there are none."""
     return F.avg(_col(flag))
+
+
+def two_place_sum(c: str | Column) -> Column:
+    """Exact sum of a quantity recorded with two decimals (money, kilograms), as a double."""
+    return money_sum(c)

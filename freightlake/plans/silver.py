@@ -75,16 +75,16 @@ def rejected_shipments(shipments: DataFrame, ports: DataFrame) -> DataFrame:
                   .select(*SHIPMENT_COLUMNS, "reject_reason"))
 
 
-_TIE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_COLUMNS)
-_SHIP_COLS_SQL = ", ".join(SHIPMENT_COLUMNS)
+TIE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_COLUMNS)
+SHIP_COLS_SQL = ", ".join(SHIPMENT_COLUMNS)
 
 
 def silver_sql(source: str = "raw_shipments") -> str:
     """SQL for the silver rules applied to the shipment rows of ``source``."""
     return f"""
-SELECT {_SHIP_COLS_SQL} FROM (
+SELECT {SHIP_COLS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY shipment_id
-                               ORDER BY updated_at DESC, {_TIE_ORDER_SQL}) AS rn
+                               ORDER BY updated_at DESC, {TIE_ORDER_SQL}) AS rn
   FROM {source}
   WHERE weight_kg > 0
     AND origin_port IN (SELECT port_code FROM raw_ports)
@@ -114,10 +114,10 @@ WITH flagged AS (
   SELECT *, coalesce(weight_ok AND origin_ok AND dest_ok, false) AS valid,
          row_number() OVER (PARTITION BY shipment_id,
                                          coalesce(weight_ok AND origin_ok AND dest_ok, false)
-                            ORDER BY updated_at DESC, {_TIE_ORDER_SQL}) AS rn
+                            ORDER BY updated_at DESC, {TIE_ORDER_SQL}) AS rn
   FROM flagged
 )
-SELECT {_SHIP_COLS_SQL},
+SELECT {SHIP_COLS_SQL},
        CASE WHEN NOT weight_ok THEN 'invalid_weight'
             WHEN NOT coalesce(origin_ok, false) THEN 'unknown_origin_port'
             WHEN NOT coalesce(dest_ok, false) THEN 'unknown_dest_port'
