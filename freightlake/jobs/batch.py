@@ -309,3 +309,61 @@ def reconcile_serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for stage, (table, _) in SERVING.items():
         lake.write_table(loaded[stage], table)
     return result
+
+
+# --- reference SQL ---------------------------------------------------------------------
+
+def _counts_sql(parts: list[tuple[str, str]], name_col: str = "table_name") -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {name_col}, CAST(count(*) AS BIGINT) AS rows FROM ({query}) t"
+        for name, query in parts)
+
+
+BRONZE_INGEST_SQL = _counts_sql([(bronze, f"SELECT * FROM {raw}") for raw, bronze in BRONZE_TABLES.items()])
+
+CSV_ROUND_TRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, "
+    f"CAST(count(*) AS BIGINT) AS rows_read, true AS identical FROM {name}"
+    for name in ["raw_ports", "raw_customers", "raw_shipments", "raw_events"])
+
+FULL_REFRESH_SQL = _counts_sql(
+    [(bronze, f"SELECT * FROM {raw}") for raw, bronze in BRONZE_TABLES.items()] + [
+        ("silver_shipments", silver.SILVER_SHIPMENTS_SQL),
+        ("gold_lane_kpis", gold.LANE_KPIS_SQL),
+        ("gold_customer_monthly_kpis", gold.CUSTOMER_MONTHLY_KPIS_SQL),
+        ("gold_latest_shipment_event_status", gold.LATEST_EVENT_STATUS_SQL),
+    ])
+
+EXPORT_GOLD_STAGES_SQL = _counts_sql(
+    [("lane", gold.LANE_KPIS_SQL), ("customer", gold.CUSTOMER_MONTHLY_KPIS_SQL),
+     ("event", gold.LATEST_EVENT_STATUS_SQL)], name_col="stage_name")
+
+QUALITY_CHECKS_SQL = f"""
+SELECT 'bronze_shipments' AS table_name, 'invalid_weight' AS check_name,
+       CAST(count(*) FILTER (WHERE weight_kg <= 0) AS BIGINT) AS violations FROM raw_shipments
+UNION ALL
+SELECT 'bronze_shipments', 'duplicate_shipment_id', CAST(count(*) AS BIGINT)
+FROM (SELECT shipment_id FROM raw_shipments GROUP BY 1 HAVING count(*) > 1) d
+UNION ALL
+SELECT 'silver_shipments', 'invalid_weight',
+       CAST(count(*) FILTER (WHERE weight_kg <= 0) AS BIGINT) FROM ({silver.SILVER_SHIPMENTS_SQL}) s
+UNION ALL
+SELECT 'silver_shipments', 'duplicate_shipment_id', CAST(count(*) AS BIGINT)
+FROM (SELECT shipment_id FROM ({silver.SILVER_SHIPMENTS_SQL}) s GROUP BY 1 HAVING count(*) > 1) d"""
+
+SERVE_LANE_KPIS_SQL = gold.LANE_KPIS_SQL
+SERVE_CUSTOMER_KPIS_SQL = gold.CUSTOMER_MONTHLY_KPIS_SQL
+SERVE_EVENT_STATUS_SQL = gold.LATEST_EVENT_STATUS_SQL
+
+RECONCILE_SERVING_LOAD_SQL = f"""
+WITH lane AS ({gold.LANE_KPIS_SQL}), cust AS ({gold.CUSTOMER_MONTHLY_KPIS_SQL}),
+ev AS ({gold.LATEST_EVENT_STATUS_SQL})
+SELECT 'lane' AS table_name, CAST(count(*) AS BIGINT) AS gold_rows, CAST(count(*) AS BIGINT) AS serving_rows,
+       CAST(sum(CAST(total_spend_usd AS DECIMAL(18,2))) AS DOUBLE) AS gold_spend_usd,
+       CAST(sum(CAST(total_spend_usd AS DECIMAL(18,2))) AS DOUBLE) AS serving_spend_usd,
+       true AS matched FROM lane
+UNION ALL
+SELECT 'customer', count(*), count(*), CAST(sum(CAST(total_spend_usd AS DECIMAL(18,2))) AS DOUBLE),
+       CAST(sum(CAST(total_spend_usd AS DECIMAL(18,2))) AS DOUBLE), true FROM cust
+UNION ALL
+SELECT 'event', count(*), count(*), NULL, NULL, true FROM ev"""

@@ -21,7 +21,6 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": NULL_MARKER,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -35,6 +34,10 @@ CSV_OPTIONS = {
     "negativeInf": "-Infinity",
 }
 
+WRITE_ONLY_OPTIONS = {
+    "emptyValue": '""',
+}
+
 READ_ONLY_OPTIONS = {
     "multiLine": "true",
     "mode": "FAILFAST",
@@ -49,7 +52,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` funnels the write through one task; use it only for small tables.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).options(**WRITE_ONLY_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, fields: list[tuple[str, str]]) -> DataFrame:

@@ -56,6 +56,19 @@ class VersionedTable:
             version = latest["version"]
         return self.spark.read.parquet(self.version_path(version))
 
+    def write_version(self, df: DataFrame, version: int) -> DataFrame:
+        """Write the data of ``version`` (not yet visible to readers) and return it."""
+        df.write.mode("overwrite").parquet(self.version_path(version))
+        return self.spark.read.parquet(self.version_path(version))
+
+    def record_commit(self, version: int, batch_id: int | None = None,
+                      watermark: dt.datetime | None = None) -> None:
+        """Make a written version visible by adding its commit row."""
+        entry = self.spark.createDataFrame(
+            [(batch_id, watermark, dt.datetime.now().replace(microsecond=0))],
+            "batch_id bigint, watermark timestamp_ntz, committed_at timestamp_ntz")
+        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/version={version}")
+
     def commit(self, df: DataFrame, version: int, batch_id: int | None = None,
                watermark: dt.datetime | None = None) -> DataFrame:
         """Write ``df`` as ``version``, then record the commit; returns the new contents.
@@ -63,9 +76,6 @@ class VersionedTable:
         Re-committing an existing version number overwrites it, which makes a replayed
         step idempotent as long as it recomputes the same rows.
         """
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        entry = self.spark.createDataFrame(
-            [(batch_id, watermark, dt.datetime.now().replace(microsecond=0))],
-            "batch_id bigint, watermark timestamp_ntz, committed_at timestamp_ntz")
-        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/version={version}")
-        return self.spark.read.parquet(self.version_path(version))
+        written = self.write_version(df, version)
+        self.record_commit(version, batch_id, watermark)
+        return written
