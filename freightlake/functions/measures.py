@@ -86,3 +86,13 @@ def rate(flag: str | Column) -> Column:
 def two_place_sum(c: str | Column) -> Column:
     """Exact sum of a quantity recorded with two decimals (money, kilograms), as a double."""
     return money_sum(c)
+
+
+def truncate_to_hour(c: str | Column) -> Column:
+    """A zone-less time cut down to its whole hour, without passing through any time zone.
+
+    ``date_trunc`` returns a zoned timestamp and would shift wall-clock times that fall in
+    the session zone's daylight-saving gap; subtracting the minutes and seconds does not.
+    """
+    col = _col(c)
+    return col - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col), F.extract(F.lit("SECOND"), col))

@@ -136,6 +136,24 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _row_counts(spark, write_bronze(raw, lake))
 
 
+def multiset_comparison(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row: rows of each side and whether they are equal as multisets.
+
+    One pass: rows of both sides are tagged +1 and -1 and summed per distinct row (NULLs
+    group together), so equal multisets leave no non-zero sum. One shuffle instead of the
+    four that two ``exceptAll`` calls would take.
+    """
+    cols = expected.columns
+    tagged = (expected.select(*cols, F.lit(1).alias("__w"), F.lit(1).alias("__e"), F.lit(0).alias("__a"))
+              .unionByName(actual.select(*cols, F.lit(-1).alias("__w"), F.lit(0).alias("__e"),
+                                         F.lit(1).alias("__a"))))
+    per_row = tagged.groupBy(*cols).agg(F.sum("__w").alias("__net"), F.sum("__e").alias("__ne"),
+                                        F.sum("__a").alias("__na"))
+    return per_row.agg(F.coalesce(F.sum("__ne"), F.lit(0)).cast("bigint").alias("rows_written"),
+                       F.coalesce(F.sum("__na"), F.lit(0)).cast("bigint").alias("rows_read"),
+                       (F.count_if(F.col("__net") != 0) == 0).alias("identical"))
+
+
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each raw table as CSV and read it back against its declared schema."""
     raw, lake = _open(spark, source_dir)
@@ -145,12 +163,9 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         path = lake.path(f"csv/{name}")
         write_csv(original, path)
         back = read_csv(spark, path, RAW_TABLES[name])
-        written = original.agg(F.count(F.lit(1)).alias("rows_written"))
-        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
-        diff = original.exceptAll(back).unionByName(back.exceptAll(original))
-        same = diff.agg((F.count(F.lit(1)) == 0).alias("identical"))
-        parts.append(side_by_side("table_name", name, written, read, same)
-                     .select("table_name", "rows_written", "rows_read", "identical"))
+        parts.append(multiset_comparison(original, back)
+                     .select(F.lit(name).alias("table_name"), "rows_written", "rows_read",
+                             "identical"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -174,21 +189,31 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_report(raw.shipments, silver_plan(raw))
 
 
+def gold_tables(lake: Lake, shipments: DataFrame, ports: DataFrame, customers: DataFrame,
+                events: DataFrame) -> dict[str, DataFrame]:
+    """Silver and the three gold tables, written in that order; returns the written tables.
+
+    Silver is written once and read back, so the two shipment KPIs start from stored
+    columns instead of recomputing the cleaning.
+    """
+    silver_df = lake.write_table(silver.clean_shipments(shipments, ports), "silver_shipments")
+    enriched = enrich.enrich_shipments(silver_df, ports, customers)
+    return {
+        "silver_shipments": silver_df,
+        "gold_lane_kpis": lake.write_table(gold.lane_kpis(enriched), "gold_lane_kpis"),
+        "gold_customer_monthly_kpis": lake.write_table(
+            gold.customer_monthly_kpis(enriched), "gold_customer_monthly_kpis"),
+        "gold_latest_shipment_event_status": lake.write_table(
+            gold.latest_event_status(events), "gold_latest_shipment_event_status"),
+    }
+
+
 def refresh_tables(raw: RawTables, lake: Lake) -> dict[str, DataFrame]:
-    """Raw to bronze, silver and the three gold tables; returns the written tables."""
+    """Raw to bronze, then silver and gold from bronze; returns all written tables."""
     bronze = write_bronze(raw, lake)
-    bronze_ports = bronze["bronze_ports"]
-    bronze_customers = bronze["bronze_customers"]
-    silver_df = lake.write_table(
-        silver.clean_shipments(bronze["bronze_shipments"], bronze_ports), "silver_shipments")
-    enriched = enrich.enrich_shipments(silver_df, bronze_ports, bronze_customers)
     written = dict(bronze)
-    written["silver_shipments"] = silver_df
-    written["gold_lane_kpis"] = lake.write_table(gold.lane_kpis(enriched), "gold_lane_kpis")
-    written["gold_customer_monthly_kpis"] = lake.write_table(
-        gold.customer_monthly_kpis(enriched), "gold_customer_monthly_kpis")
-    written["gold_latest_shipment_event_status"] = lake.write_table(
-        gold.latest_event_status(bronze["bronze_events"]), "gold_latest_shipment_event_status")
+    written.update(gold_tables(lake, bronze["bronze_shipments"], bronze["bronze_ports"],
+                               bronze["bronze_customers"], bronze["bronze_events"]))
     return written
 
 
@@ -208,8 +233,8 @@ def stage_root(lake: Lake) -> str:
 
 
 def export_gold(raw: RawTables, lake: Lake) -> dict[str, DataFrame]:
-    """Refresh gold and export each gold table into its own stage folder."""
-    written = refresh_tables(raw, lake)
+    """Recompute gold from the raw tables and export each gold table into its stage folder."""
+    written = gold_tables(lake, raw.shipments, raw.ports, raw.customers, raw.events)
     staged = {}
     for stage, table in STAGES.items():
         path = export_stage(written[table], stage_root(lake), stage)

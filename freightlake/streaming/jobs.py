@@ -109,8 +109,7 @@ def stream_port_hourly_events(events: DataFrame, table_path: str, checkpoint: st
     table = VersionedTable(spark, table_path)
     schema = "event_location_port string, window_start timestamp_ntz, events bigint"
     counts = (events.groupBy("event_location_port",
-                             F.date_trunc("hour", F.col("event_ts")).cast("timestamp_ntz")
-                             .alias("window_start"))
+                             measures.truncate_to_hour("event_ts").alias("window_start"))
                     .agg(F.count(F.lit(1)).alias("events")))
 
     def process(batch: DataFrame, epoch: int) -> None:
