@@ -1,0 +1,44 @@
+"""Distinct counts with a relative error bound that holds on every group.
+
+A HyperLogLog++ sketch (``approx_count_distinct``) is cheap and mergeable, but on tiny
+groups a single hash collision is already a large relative error (1 instead of 2). So
+every group is sketched first, and only the groups whose estimate is below
+``exact_below`` are recounted exactly: their rows are picked out with a semi join against
+the (small) list of small groups and counted distinct in two map-side-combined
+aggregations. Large groups, where the sketch's error is a fraction of a percent, keep the
+estimate; the exact pass touches only the rows of small groups.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_RSD = 0.01
+# Below this estimate a group is recounted exactly. At rsd 0.01 (2^14 registers) the
+# sketch's relative standard error at 2,000 distinct values is about 0.6%.
+DEFAULT_EXACT_BELOW = 2000
+
+
+def bounded_distinct_count(df: DataFrame, group_cols: Sequence[str], value_col: str, name: str,
+                           extra_aggs: Sequence[Column] = (), rsd: float = DEFAULT_RSD,
+                           exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
+    """Per group: ``extra_aggs`` and ``name``, the number of distinct non-NULL ``value_col``."""
+    group_cols = list(group_cols)
+    sketched = df.groupBy(*group_cols).agg(*extra_aggs,
+                                           F.approx_count_distinct(value_col, rsd).alias("__est"))
+    small = sketched.filter(F.col("__est") < exact_below) \
+                    .select(*[F.col(c).alias(f"__g_{c}") for c in group_cols])
+    in_small = df.join(small, [df[c].eqNullSafe(small[f"__g_{c}"]) for c in group_cols], "left_semi")
+    exact = (in_small.filter(F.col(value_col).isNotNull())
+                     .select(*group_cols, value_col).distinct()
+                     .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__exact"))
+                     .select(*[F.col(c).alias(f"__x_{c}") for c in group_cols], "__exact"))
+    joined = sketched.join(exact, [sketched[c].eqNullSafe(exact[f"__x_{c}"]) for c in group_cols],
+                           "left")
+    extra_names = [c for c in sketched.columns if c not in group_cols and c != "__est"]
+    estimate = F.when(F.col("__est") < exact_below, F.coalesce(F.col("__exact"), F.lit(0))) \
+                .otherwise(F.col("__est"))
+    return joined.select(*group_cols, *extra_names, estimate.cast("bigint").alias(name))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import measures
+from freightlake.operators.sketches import bounded_distinct_count
 from freightlake.schemas import EVENT_IDENTITY
 
-# Relative standard deviation for the distinct-count sketches. 1% keeps the error of every
-# group well inside 5% (five standard deviations); small groups are counted almost exactly.
+# Relative standard deviation of the distinct-count sketch used for large groups.
 SKETCH_RSD = 0.01
 
 
@@ -52,10 +52,10 @@ def port_exception_rates(events: DataFrame) -> DataFrame:
 
 
 def approx_port_daily_shipments(events: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per port and event day: exact event rows and a sketch of distinct shipments."""
-    return (events.groupBy("event_location_port", F.col("event_ts").cast("date").alias("day"))
-                  .agg(F.count(F.lit(1)).alias("events"),
-                       F.approx_count_distinct("shipment_id", rsd).alias("approx_shipments")))
+    """Per port and event day: exact event rows and an estimate of distinct shipments."""
+    with_day = events.withColumn("day", F.col("event_ts").cast("date"))
+    return bounded_distinct_count(with_day, ["event_location_port", "day"], "shipment_id",
+                                  "approx_shipments", [F.count(F.lit(1)).alias("events")], rsd)
 
 
 def orphan_events(events: DataFrame, shipments: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightlake.functions import measures
 from freightlake.operators.graph import shortest_hops
 from freightlake.operators.percentiles import nearest_rank
+from freightlake.operators.sketches import bounded_distinct_count
 from freightlake.plans.enrich import enriched_sql
 from freightlake.plans.gold import LANE_KPIS_SQL
 from freightlake.plans.silver import SILVER_SHIPMENTS_SQL
@@ -105,10 +106,9 @@ def approx_transit_percentiles_by_lane(silver: DataFrame,
 
 
 def approx_distinct_customers_per_lane(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per lane: exact shipments and a HyperLogLog++ estimate of distinct customers."""
-    return (silver.groupBy("origin_port", "dest_port")
-                  .agg(F.count(F.lit(1)).alias("shipments"),
-                       F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+    """Per lane: exact shipments and an estimate of distinct customers (see sketches)."""
+    return bounded_distinct_count(silver, ["origin_port", "dest_port"], "customer_id",
+                                  "approx_customers", [F.count(F.lit(1)).alias("shipments")], rsd)
 
 
 def lane_rolling_volume(silver: DataFrame, days: int = 28) -> DataFrame:
