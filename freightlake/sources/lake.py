@@ -1,6 +1,6 @@
 """Lake tables: Parquet datasets under one root folder, registered in the session catalog.
 
-Every job writes its tables below a lake root. The root is ``freightlake.lake.dir`` when
+Every job writes its tables below a lake root. The root is ``spark.freightlake.lake.dir`` when
 the session sets it; otherwise a folder below the session's warehouse directory, one per
 source folder and library version, so that runs over different inputs never share state.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlake import __version__
 from freightlake.session import ensure_checkpoint_dir
 
-LAKE_DIR_CONF = "freightlake.lake.dir"
+LAKE_DIR_CONF = "spark.freightlake.lake.dir"
 
 
 def _source_tag(source_dir: str) -> str:

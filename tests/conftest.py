@@ -26,7 +26,7 @@ def spark(scratch_dir):
         conf={
             "spark.sql.warehouse.dir": os.path.join(scratch_dir, "warehouse"),
             "spark.checkpoint.dir": os.path.join(scratch_dir, "checkpoints"),
-            "freightlake.lake.dir": os.path.join(scratch_dir, "lake"),
+            "spark.freightlake.lake.dir": os.path.join(scratch_dir, "lake"),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
         })
