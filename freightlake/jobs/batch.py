@@ -112,7 +112,7 @@ def lane_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer monthly KPIs from silver, written as gold_customer_monthly_kpis."""
     raw, lake = _open(spark, source_dir)
-    return lake.write_table(gold.customer_monthly_kpis(enriched_plan(raw)),
+    return lake.write_table(gold.customer_monthly_kpis(silver_plan(raw), raw.customers),
                             "gold_customer_monthly_kpis")
 
 
@@ -202,7 +202,7 @@ def gold_tables(lake: Lake, shipments: DataFrame, ports: DataFrame, customers: D
         "silver_shipments": silver_df,
         "gold_lane_kpis": lake.write_table(gold.lane_kpis(enriched), "gold_lane_kpis"),
         "gold_customer_monthly_kpis": lake.write_table(
-            gold.customer_monthly_kpis(enriched), "gold_customer_monthly_kpis"),
+            gold.customer_monthly_kpis(silver_df, customers), "gold_customer_monthly_kpis"),
         "gold_latest_shipment_event_status": lake.write_table(
             gold.latest_event_status(events), "gold_latest_shipment_event_status"),
     }

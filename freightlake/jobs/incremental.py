@@ -110,7 +110,7 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     current = incremental_upsert(spark, source_dir)
     enriched = enrich.enrich_shipments(current, raw.ports, raw.customers)
     lanes = lake.write_table(gold.lane_kpis(enriched), STAGES["lane"])
-    lake.write_table(gold.customer_monthly_kpis(enriched), STAGES["customer"])
+    lake.write_table(gold.customer_monthly_kpis(current, raw.customers), STAGES["customer"])
     lake.write_table(gold.latest_event_status(raw.events), STAGES["event"])
     return lanes
 

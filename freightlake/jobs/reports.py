@@ -65,20 +65,22 @@ def lane_network_hops(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- customers -----------------------------------------------------------------------
 
 def customer_segment_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_segment_monthly(enriched_plan(_raw(spark, source_dir)))
+    raw = _raw(spark, source_dir)
+    return customers.customer_segment_monthly(silver_plan(raw), raw.customers)
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_lifetime_summary(enriched_plan(_raw(spark, source_dir)))
+    raw = _raw(spark, source_dir)
+    return customers.customer_lifetime_summary(silver_plan(raw), raw.customers)
 
 
 def top_customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.top_customers_by_spend(enriched_plan(_raw(spark, source_dir)))
+    raw = _raw(spark, source_dir)
+    return customers.top_customers_by_spend(silver_plan(raw), raw.customers)
 
 
 def customer_spend_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    kpis = gold.customer_monthly_kpis(enriched_plan(_raw(spark, source_dir)))
-    return customers.customer_spend_month_over_month(kpis)
+    return customers.customer_spend_month_over_month(silver_plan(_raw(spark, source_dir)))
 
 
 def unknown_customer_shipments(spark: SparkSession, source_dir: str) -> DataFrame:

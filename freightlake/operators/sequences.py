@@ -1,0 +1,71 @@
+"""Consecutive pairs within ordered groups, without putting a whole group in one task.
+
+``lag`` over ``Window.partitionBy(key)`` sends every row of a key to one task. Here rows
+are range-partitioned on (key, order...) instead, so one huge key is spread over several
+tasks, and sorted within each task. Each task pairs neighbouring rows of the same key with
+vectorised pandas operations and reports its first and last row; the pairs that straddle
+two tasks are then recovered from those boundary rows alone (two rows per task).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+
+def consecutive_pairs(df: DataFrame, key: str, order_by: Sequence[str], value: str,
+                      partitions: int | None = None) -> DataFrame:
+    """(key, from_value, to_value) for each pair of neighbouring rows of a key in order."""
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_type = df.schema[key].dataType
+    value_type = df.schema[value].dataType
+    ordered = (df.repartitionByRange(partitions, key, *order_by)
+                 .sortWithinPartitions(key, *order_by)
+                 .select(F.col(key).alias("k"), F.col(value).alias("v")))
+    out_schema = StructType([
+        StructField("kind", StringType()), StructField("part", IntegerType()),
+        StructField("k", key_type), StructField("from_v", value_type),
+        StructField("to_v", value_type)])
+
+    def pair_up(batches):
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId()
+        carry = None
+        first = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if carry is not None:
+                # The previous batch's last row leads, so pairs across batches are found.
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            else:
+                first = pdf.iloc[:1]
+            prev_k = pdf["k"].shift(1)
+            prev_v = pdf["v"].shift(1)
+            same = (pdf["k"] == prev_k) & pdf["k"].notna()
+            rows = pdf[same]
+            yield pd.DataFrame({"kind": "pair", "part": part, "k": rows["k"],
+                                "from_v": prev_v[same], "to_v": rows["v"]})
+            carry = pdf.iloc[-1:].reset_index(drop=True)
+        if first is not None:
+            yield pd.DataFrame({"kind": ["first", "last"], "part": [part, part],
+                                "k": [first["k"].iloc[0], carry["k"].iloc[0]],
+                                "from_v": [first["v"].iloc[0], carry["v"].iloc[0]],
+                                "to_v": [None, None]})
+
+    marked = ordered.mapInPandas(pair_up, out_schema)
+    inner = marked.filter(F.col("kind") == "pair").select("k", "from_v", "to_v")
+    edges = marked.filter(F.col("kind") != "pair")
+    step = Window.orderBy("part", F.when(F.col("kind") == "first", 0).otherwise(1))
+    stitched = (edges.withColumn("__next_kind", F.lead("kind").over(step))
+                     .withColumn("__next_k", F.lead("k").over(step))
+                     .withColumn("__next_v", F.lead("from_v").over(step))
+                     .filter((F.col("kind") == "last") & (F.col("__next_kind") == "first") &
+                             (F.col("k") == F.col("__next_k")))
+                     .select("k", F.col("from_v"), F.col("__next_v").alias("to_v")))
+    return inner.unionByName(stitched).select(F.col("k").alias(key), "from_v", "to_v")

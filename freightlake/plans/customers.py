@@ -7,59 +7,74 @@ from pyspark.sql import functions as F
 
 from freightlake.functions import measures
 from freightlake.plans.enrich import enriched_sql
-from freightlake.plans.gold import CUSTOMER_MONTHLY_KPIS_SQL
+from freightlake.operators.references import lookup
+from freightlake.plans.gold import CUSTOMER_MONTHLY_KPIS_SQL, customer_month_totals
 from freightlake.plans.silver import SILVER_SHIPMENTS_SQL
 
 
-def customer_segment_monthly(enriched: DataFrame) -> DataFrame:
-    """Per segment, industry and month: active customers, shipments, spend and rates."""
-    return (enriched.withColumn("month", measures.month_of("shipment_date"))
-                    .groupBy("segment", "industry", "month")
-                    .agg(F.countDistinct("customer_id").alias("customers"),
-                         F.count(F.lit(1)).alias("shipments"),
-                         measures.money_sum("total_cost_usd").alias("total_spend_usd"),
-                         measures.rate("on_time_flag").alias("on_time_rate"),
-                         measures.rate("delivered_flag").alias("delivered_rate")))
+def _attributes(df: DataFrame, customers: DataFrame, columns) -> DataFrame:
+    return lookup(df, "customer_id", customers, "customer_id", columns)
+
 
+def customer_segment_monthly(silver: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per segment, industry and month: active customers, shipments, spend and rates.
 
-def customer_lifetime_summary(enriched: DataFrame) -> DataFrame:
+    Built from per-customer monthly totals, so each customer counts once per month and
+    the distinct-customer count is a plain count.
+    """
+    totals = _attributes(customer_month_totals(silver), customers, ["segment", "industry"])
+    return (totals.groupBy("segment", "industry", "month")
+                  .agg(F.count("customer_id").alias("customers"),
+                       F.sum("shipments").alias("shipments"),
+                       F.sum("spend").cast("double").alias("total_spend_usd"),
+                       F.try_divide(F.sum("on_time").cast("double"), F.sum("arrived").cast("double"))
+                        .alias("on_time_rate"),
+                       F.try_divide(F.sum("delivered").cast("double"), F.sum("shipments").cast("double"))
+                        .alias("delivered_rate")))
+
+
+def customer_lifetime_summary(silver: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer: first, last and number of active months, shipments, spend, on-time rate."""
-    monthly = enriched.withColumn("month", measures.month_of("shipment_date"))
-    return (monthly.groupBy("customer_id")
-                   .agg(F.max("customer_name").alias("customer_name"),
-                        F.min("month").alias("first_month"),
-                        F.max("month").alias("last_month"),
-                        F.countDistinct("month").alias("active_months"),
-                        F.count(F.lit(1)).alias("shipments"),
-                        measures.money_sum("total_cost_usd").alias("total_spend_usd"),
-                        measures.rate("on_time_flag").alias("on_time_rate")))
-
-
-def top_customers_by_spend(enriched: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` customers with the greatest total spend, ranked; ties by customer_id."""
-    totals = (enriched.filter(F.col("customer_id").isNotNull())
-                      .groupBy("customer_id")
-                      .agg(F.max("customer_name").alias("customer_name"),
-                           F.max("segment").alias("segment"),
-                           F.max("industry").alias("industry"),
-                           F.count(F.lit(1)).alias("shipments"),
-                           measures.money_sum("total_cost_usd").alias("total_spend_usd")))
+    lifetime = (customer_month_totals(silver).groupBy("customer_id")
+                .agg(F.min("month").alias("first_month"),
+                     F.max("month").alias("last_month"),
+                     F.count(F.lit(1)).alias("active_months"),
+                     F.sum("shipments").alias("shipments"),
+                     F.sum("spend").cast("double").alias("total_spend_usd"),
+                     F.try_divide(F.sum("on_time").cast("double"), F.sum("arrived").cast("double"))
+                      .alias("on_time_rate")))
+    named = _attributes(lifetime, customers, ["customer_name"])
+    return named.select("customer_id", "customer_name", "first_month", "last_month",
+                        "active_months", "shipments", "total_spend_usd", "on_time_rate")
+
+
+def top_customers_by_spend(silver: DataFrame, customers: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` customers with the greatest total spend, ranked; ties by customer_id.
+
+    Totals are aggregated first and ranked with a per-partition top-n; attributes are
+    looked up for the ``n`` winners only.
+    """
+    totals = (silver.filter(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("shipments"),
+                         measures.money_sum("total_cost_usd").alias("total_spend_usd")))
     order = [F.col("total_spend_usd").desc_nulls_last(), F.col("customer_id").asc()]
     top = totals.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("spend_rank"),
-                      "customer_id", "customer_name", "segment", "industry", "shipments",
-                      "total_spend_usd")
+    ranked = top.withColumn("spend_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    named = _attributes(ranked, customers, ["customer_name", "segment", "industry"])
+    return named.select("spend_rank", "customer_id", "customer_name", "segment", "industry",
+                        "shipments", "total_spend_usd")
 
 
-def customer_spend_month_over_month(customer_kpis: DataFrame) -> DataFrame:
+def customer_spend_month_over_month(silver: DataFrame) -> DataFrame:
     """Per customer and month: spend, the previous calendar month's spend, and the change.
 
     The previous month is looked up by date, not by the previous row with data, as an
-    equi-join on (customer_id, month) against the same table shifted by one month.
+    equi-join on (customer_id, month) of the monthly totals against themselves shifted by
+    one month; both sides have one row per key.
     """
-    spend = (customer_kpis.filter(F.col("customer_id").isNotNull())
-                          .groupBy("customer_id", "month")
-                          .agg(F.sum("total_spend_usd").alias("total_spend_usd")))
+    spend = (customer_month_totals(silver).filter(F.col("customer_id").isNotNull())
+             .select("customer_id", "month", F.col("spend").cast("double").alias("total_spend_usd")))
     prev = spend.select(F.col("customer_id").alias("__cid"),
                         F.add_months("month", 1).alias("__next_month"),
                         F.col("total_spend_usd").alias("prev_month_spend_usd"))
@@ -71,13 +86,17 @@ def customer_spend_month_over_month(customer_kpis: DataFrame) -> DataFrame:
 
 
 def unknown_customer_shipments(silver: DataFrame, customers: DataFrame) -> DataFrame:
-    """Silver shipments under customer codes missing from the customer table, per code."""
-    known = customers.select(F.col("customer_id").alias("__cid"))
-    unknown = silver.join(known, silver["customer_id"] == known["__cid"], "left_anti")
-    return (unknown.groupBy("customer_id")
-                   .agg(F.count(F.lit(1)).alias("shipments"),
-                        measures.money_sum("total_cost_usd").alias("total_spend_usd"),
-                        F.min("planned_departure_ts").alias("first_departure_ts")))
+    """Silver shipments under customer codes missing from the customer table, per code.
+
+    Shipments are totalled per code first; the anti join then compares one row per code
+    with the distinct known codes.
+    """
+    totals = (silver.groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("shipments"),
+                         measures.money_sum("total_cost_usd").alias("total_spend_usd"),
+                         F.min("planned_departure_ts").alias("first_departure_ts")))
+    known = customers.select(F.col("customer_id").alias("__cid")).distinct()
+    return totals.join(known, totals["customer_id"] == known["__cid"], "left_anti")
 
 
 _ENRICHED = enriched_sql()

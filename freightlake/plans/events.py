@@ -59,16 +59,20 @@ def approx_port_daily_shipments(events: DataFrame, rsd: float = SKETCH_RSD) -> D
 
 
 def orphan_events(events: DataFrame, shipments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Events of shipments absent from the shipment table, and whether a change batch knows them."""
-    known = shipments.select(F.col("shipment_id").alias("__sid"))
-    orphans = events.join(known, events["shipment_id"] == known["__sid"], "left_anti")
-    summary = (orphans.groupBy("shipment_id")
-                      .agg(F.count(F.lit(1)).alias("events"),
-                           F.min("event_ts").alias("first_event_ts"),
-                           F.max("event_ts").alias("last_event_ts")))
+    """Events of shipments absent from the shipment table, and whether a change batch knows them.
+
+    Events are summarised per shipment before any join, so the anti join and the lookup
+    compare one row per shipment with distinct key sets, however many scans a shipment has.
+    """
+    summary = (events.groupBy("shipment_id")
+                     .agg(F.count(F.lit(1)).alias("events"),
+                          F.min("event_ts").alias("first_event_ts"),
+                          F.max("event_ts").alias("last_event_ts")))
+    known = shipments.select(F.col("shipment_id").alias("__sid")).distinct()
+    orphans = summary.join(known, summary["shipment_id"] == known["__sid"], "left_anti")
     in_changes = changes.select(F.col("shipment_id").alias("__cid")).distinct() \
                         .withColumn("__hit", F.lit(True))
-    return (summary.join(in_changes, summary["shipment_id"] == in_changes["__cid"], "left")
+    return (orphans.join(in_changes, orphans["shipment_id"] == in_changes["__cid"], "left")
                    .select("shipment_id", "events", "first_event_ts", "last_event_ts",
                            F.coalesce(F.col("__hit"), F.lit(False)).alias("in_changes")))
 

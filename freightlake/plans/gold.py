@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from freightlake.functions import measures
 from freightlake.operators.latest import latest_per_key
+from freightlake.operators.references import lookup
 from freightlake.plans.enrich import enriched_sql
 
 LANE_KEYS = ["origin_port", "origin_region", "dest_port", "dest_region", "service_level"]
@@ -28,15 +29,39 @@ def lane_kpis(enriched: DataFrame) -> DataFrame:
                          measures.money_sum("shipment_cost_usd").alias("total_spend_usd")))
 
 
-def customer_monthly_kpis(enriched: DataFrame) -> DataFrame:
-    """Per customer and month of planned departure: shipments, spend and rates."""
-    return (enriched.withColumn("month", measures.month_of("shipment_date"))
-                    .groupBy(*CUSTOMER_MONTH_KEYS)
-                    .agg(F.count(F.lit(1)).alias("shipments"),
-                         measures.money_sum("shipment_cost_usd").alias("total_spend_usd"),
-                         measures.money_mean("shipment_cost_usd").alias("avg_shipment_cost_usd"),
-                         measures.rate("on_time_flag").alias("on_time_rate"),
-                         measures.rate("delivered_flag").alias("delivered_rate")))
+def customer_month_totals(silver: DataFrame) -> DataFrame:
+    """Additive totals per (customer_id, month of planned departure), straight from silver.
+
+    Customer attributes are a function of customer_id, so every customer report can
+    aggregate first and attach attributes afterwards: the join then sees one row per
+    customer and month, and a key account that books a large share of all shipments is
+    reduced map-side before any shuffle instead of skewing a row-level join.
+    """
+    return (silver.groupBy("customer_id", measures.month_of("planned_departure_ts").alias("month"))
+                  .agg(F.count(F.lit(1)).alias("shipments"),
+                       F.sum(F.col("total_cost_usd").cast(measures.MONEY)).alias("spend"),
+                       F.count("total_cost_usd").alias("priced"),
+                       F.sum(measures.on_time_flag()).alias("on_time"),
+                       F.count(measures.on_time_flag()).alias("arrived"),
+                       F.sum(measures.delivered_flag()).alias("delivered")))
+
+
+def customer_monthly_kpis(silver: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer and month of planned departure: shipments, spend and rates.
+
+    Unknown customers keep their rows with NULL attributes; a NULL customer_id is a group.
+    """
+    totals = lookup(customer_month_totals(silver), "customer_id", customers, "customer_id",
+                    ["customer_name", "segment", "industry"])
+    return totals.select(
+        *CUSTOMER_MONTH_KEYS, "shipments",
+        F.col("spend").cast("double").alias("total_spend_usd"),
+        F.try_divide(F.col("spend").cast("double"), F.col("priced").cast("double"))
+         .alias("avg_shipment_cost_usd"),
+        F.try_divide(F.col("on_time").cast("double"), F.col("arrived").cast("double"))
+         .alias("on_time_rate"),
+        F.try_divide(F.col("delivered").cast("double"), F.col("shipments").cast("double"))
+         .alias("delivered_rate"))
 
 
 def latest_event_status(events: DataFrame) -> DataFrame:

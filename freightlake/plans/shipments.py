@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freightlake.functions import measures, rating
 from freightlake.operators.references import reference_flag, require_reference
+from freightlake.operators.sequences import consecutive_pairs
 from freightlake.plans.enrich import enriched_sql
 from freightlake.plans.gold import LATEST_EVENT_STATUS_SQL
 from freightlake.plans.silver import (SHIP_COLS_SQL, SILVER_SHIPMENTS_SQL, TIE_ORDER_SQL,
@@ -77,13 +78,15 @@ def shipment_version_history(shipments: DataFrame) -> DataFrame:
 
 
 def status_transitions(shipments: DataFrame) -> DataFrame:
-    """Counts of status changes between consecutive distinct (updated_at, status) versions."""
+    """Counts of status changes between consecutive distinct (updated_at, status) versions.
+
+    Versions are ordered by updated_at, then status by code point; a shipment with a
+    single version contributes nothing. Pairs come from range-partitioned neighbours, so
+    a shipment with an enormous version history is not handled by one task.
+    """
     versions = shipments.select("shipment_id", "updated_at", "status").distinct()
-    step = Window.partitionBy("shipment_id").orderBy("updated_at", "status")
-    pairs = versions.withColumn("from_status", F.lag("status").over(step)) \
-                    .withColumn("__has_prev", F.lag(F.lit(1)).over(step).isNotNull())
-    return (pairs.filter(F.col("__has_prev"))
-                 .groupBy("from_status", F.col("status").alias("to_status"))
+    pairs = consecutive_pairs(versions, "shipment_id", ["updated_at", "status"], "status")
+    return (pairs.groupBy(F.col("from_v").alias("from_status"), F.col("to_v").alias("to_status"))
                  .agg(F.count(F.lit(1)).alias("transitions")))
 
 
@@ -137,8 +140,12 @@ def preview_rows(silver: DataFrame, n: int = 5) -> DataFrame:
 
 
 def shipments_without_events(silver: DataFrame, events: DataFrame) -> DataFrame:
-    """Silver shipments with no tracking event at all."""
-    seen = events.select(F.col("shipment_id").alias("__sid"))
+    """Silver shipments with no tracking event at all.
+
+    The event side is cut to its distinct shipment ids first (a map-side combined
+    aggregate), so a shipment with a huge number of scans cannot skew the anti join.
+    """
+    seen = events.select(F.col("shipment_id").alias("__sid")).distinct()
     return (silver.join(seen, silver["shipment_id"] == seen["__sid"], "left_anti")
                   .select("shipment_id", "status", "planned_departure_ts"))
 

@@ -8,11 +8,12 @@ is one struct aggregate per shipment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.operators.latest import distinct_by_key, latest_per_key
 from freightlake.operators.references import reference_flag, require_reference
+from freightlake.operators.replicate import replicate_rows
 from freightlake.schemas import SHIPMENT_COLUMNS
 
 # Tie rule: after updated_at, the remaining shipment columns in schema order.
@@ -55,24 +56,31 @@ def rejected_shipments(shipments: DataFrame, ports: DataFrame) -> DataFrame:
     """Every raw row occurrence silver does not keep, with the first rule it fails.
 
     Reasons, in order: invalid_weight, unknown_origin_port, unknown_dest_port, superseded.
-    Exactly one occurrence of each kept row survives; its exact repeats are superseded.
+    Invalid rows are classified row by row. Valid rows are counted per distinct content
+    (map-side combined) and compared with the row silver keeps for their shipment; every
+    copy except one kept copy is superseded and re-expanded to its number of occurrences.
+    No step gathers all rows of one shipment in one task.
     """
-    flagged = reference_flag(shipments, "origin_port", ports, "port_code", "__origin_ok")
+    flagged = reference_flag(shipments.select(*SHIPMENT_COLUMNS), "origin_port", ports,
+                             "port_code", "__origin_ok")
     flagged = reference_flag(flagged, "dest_port", ports, "port_code", "__dest_ok")
     weight_ok = F.coalesce(F.col("weight_kg") > 0, F.lit(False))
     valid = weight_ok & F.col("__origin_ok") & F.col("__dest_ok")
-    newest_first = Window.partitionBy("shipment_id", "__valid").orderBy(
-        F.col("updated_at").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in TIE_COLUMNS])
-    ranked = (flagged.withColumn("__valid", valid)
-                     .withColumn("__rank", F.row_number().over(newest_first)))
     reason = (F.when(~weight_ok, "invalid_weight")
                .when(~F.col("__origin_ok"), "unknown_origin_port")
-               .when(~F.col("__dest_ok"), "unknown_dest_port")
-               .when(F.col("__rank") > 1, "superseded"))
-    return (ranked.withColumn("reject_reason", reason)
-                  .filter(F.col("reject_reason").isNotNull())
-                  .select(*SHIPMENT_COLUMNS, "reject_reason"))
+               .otherwise("unknown_dest_port"))
+    invalid = flagged.filter(~valid).select(*SHIPMENT_COLUMNS, reason.alias("reject_reason"))
+
+    valid_rows = flagged.filter(valid).select(*SHIPMENT_COLUMNS)
+    kept = newest_versions(valid_rows).select(
+        F.col("shipment_id").alias("__sid"), F.struct(*SHIPMENT_COLUMNS).alias("__kept"))
+    copies = valid_rows.groupBy(*SHIPMENT_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    matched = copies.join(kept, copies["shipment_id"] == kept["__sid"], "left")
+    is_kept = F.struct(*SHIPMENT_COLUMNS).eqNullSafe(F.col("__kept"))
+    surplus = matched.select(*SHIPMENT_COLUMNS,
+                             (F.col("__n") - F.when(is_kept, 1).otherwise(0)).alias("__n"))
+    superseded = replicate_rows(surplus, "__n").withColumn("reject_reason", F.lit("superseded"))
+    return invalid.unionByName(superseded)
 
 
 TIE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_COLUMNS)

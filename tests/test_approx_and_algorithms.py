@@ -119,3 +119,31 @@ def test_shortest_hops_matches_breadth_first_search(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {(r.from_port, r.to_port): r.hops for r in shortest_hops(df).collect()}
     assert got == _bfs_all_pairs(edges)
+
+
+def test_replicate_rows_small_and_chunked(spark):
+    from freightlake.operators.replicate import replicate_rows
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", 25)], "k string, n long")
+    got = sorted(r.k for r in replicate_rows(df, "n", chunk=4).collect())
+    assert got == ["b"] + ["c"] * 3 + ["d"] * 25
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_consecutive_pairs_match_sorted_neighbours(spark, partitions):
+    from freightlake.operators.sequences import consecutive_pairs
+    rng = random.Random(5)
+    # One key far larger than the others, so it spans several range partitions.
+    rows = [("hot", i, rng.choice("ABC")) for i in range(300)]
+    rows += [(f"k{rng.randrange(40)}", rng.randrange(50), rng.choice("ABCD")) for _ in range(400)]
+    rows = list(set(rows))
+    df = spark.createDataFrame(rows, "key string, t int, v string")
+    got = sorted((r.key, r.from_v, r.to_v) for r in
+                 consecutive_pairs(df, "key", ["t", "v"], "v", partitions=partitions).collect())
+    by_key = defaultdict(list)
+    for k, t, v in rows:
+        by_key[k].append((t, v))
+    expected = []
+    for k, items in by_key.items():
+        items.sort()
+        expected += [(k, a[1], b[1]) for a, b in zip(items, items[1:])]
+    assert got == sorted(expected)

@@ -96,7 +96,9 @@ def test_lane_kpis(tables):
 
 
 def test_customer_monthly_kpis(tables):
-    got = {(r.customer_id, r.month): r for r in gold.customer_monthly_kpis(_enriched(tables)).collect()}
+    ports, customers, ships, _ = tables
+    kpis = gold.customer_monthly_kpis(silver.clean_shipments(ships, ports), customers)
+    got = {(r.customer_id, r.month): r for r in kpis.collect()}
     jan = got[("C1", dt.date(2025, 1, 1))]
     assert (jan.shipments, jan.total_spend_usd, jan.avg_shipment_cost_usd) == (2, 300.3, 150.15)
     assert (jan.on_time_rate, jan.delivered_rate) == (0.5, 0.5)
