@@ -96,7 +96,7 @@ def event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def archive_events_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events written partitioned by event date; returns rows per day of the written table."""
     raw, lake = _open(spark, source_dir)
-    archived = lake.write_table(event_plans.with_event_day(raw.events), "archive_events",
+    archived = lake.write_table(event_plans.archive_layout(raw.events), "archive_events",
                                 partition_by=["day"], dynamic_partitions=True)
     return archived.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -24,6 +24,16 @@ def with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn("day", F.col("event_ts").cast("date"))
 
 
+def archive_layout(events: DataFrame) -> DataFrame:
+    """Events with their day, range-partitioned on (day, shipment_id) for a partitioned write.
+
+    Each task then holds a contiguous run of days and writes few files, and a very busy day
+    is split over several tasks instead of landing in one.
+    """
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_event_day(events).repartitionByRange(partitions, "day", "shipment_id")
+
+
 def event_type_daily_counts(events: DataFrame) -> DataFrame:
     """Per event day and type as stored: event rows and distinct shipments."""
     return (events.groupBy(F.col("event_ts").cast("date").alias("day"), "event_type")

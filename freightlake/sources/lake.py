@@ -72,10 +72,3 @@ class Lake:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
-
-    def exists(self, name: str) -> bool:
-        try:
-            _ = self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:  # the path is absent or holds no Parquet files
-            return False

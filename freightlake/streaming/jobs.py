@@ -21,7 +21,20 @@ EVENT_STATUS_SCHEMA = ("shipment_id string, latest_event_ts timestamp_ntz, lates
                        "latest_event_location_port string, latest_event_notes string")
 
 
-def _run(query_builder, checkpoint: str, name: str) -> None:
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str, name: str) -> None:
+    """Run a query to the end of its available input.
+
+    State that grows with the number of shipments belongs in RocksDB, off the executor
+    heap; the provider is switched from the default heap store unless the session chose
+    one. A checkpoint keeps the provider it was started with.
+    """
+    if spark.conf.get(STATE_STORE_CONF, HEAP_PROVIDER) == HEAP_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     query = (query_builder.option("checkpointLocation", checkpoint)
                           .queryName(name).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -64,7 +77,7 @@ def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFra
                   .partitionBy("day", "epoch").parquet(sink))
         firsts.unpersist()
 
-    _run(events.writeStream.foreachBatch(process), checkpoint, "event_dedup")
+    _run(spark, events.writeStream.foreachBatch(process), checkpoint, "event_dedup")
     try:
         return spark.read.schema(schema).parquet(sink).select(*[c for c, _ in EVENT_FIELDS])
     except AnalysisException:
@@ -96,7 +109,7 @@ def stream_latest_event_status(events: DataFrame, table_path: str, checkpoint: s
         table.commit(upsert(current, updates, ["shipment_id"], validate=False), epoch + 1,
                      batch_id=epoch)
 
-    _run(newest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+    _run(spark, newest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "latest_event_status")
     return _current(table, EVENT_STATUS_SCHEMA)
 
@@ -119,7 +132,7 @@ def stream_port_hourly_events(events: DataFrame, table_path: str, checkpoint: st
         kept = current.join(batch.select(*keys), cond, "left_anti")
         table.commit(kept.unionByName(batch.select(*current.columns)), epoch + 1, batch_id=epoch)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "port_hourly_events")
     return _current(table, schema)
 
@@ -159,7 +172,7 @@ def stream_exception_alerts(events: DataFrame, table_path: str, alerts_path: str
         table.commit(upsert(current, updates, ["shipment_id"], validate=False), epoch + 1,
                      batch_id=epoch)
 
-    _run(summary.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+    _run(spark, summary.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "exception_alerts")
     return _current(table, ALERT_SCHEMA)
 
@@ -201,7 +214,7 @@ def stream_late_event_drop(events: DataFrame, sink: str, checkpoint: str,
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("epoch").parquet(sink))
 
-    _run(counted.writeStream.outputMode("append").foreachBatch(process), checkpoint,
+    _run(spark, counted.writeStream.outputMode("append").foreachBatch(process), checkpoint,
          "late_event_drop")
     try:
         return spark.read.parquet(sink).drop("epoch")
@@ -233,6 +246,6 @@ def stream_silver_upsert(changes: DataFrame, ports: DataFrame, start: DataFrame,
         table.commit(merge_newer(current, incoming, ["shipment_id"], ["updated_at"]), epoch + 1,
                      batch_id=epoch)
 
-    _run(changes.writeStream.foreachBatch(process), checkpoint, "silver_upsert")
+    _run(spark, changes.writeStream.foreachBatch(process), checkpoint, "silver_upsert")
     return table.read()
 
