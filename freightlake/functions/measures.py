@@ -96,3 +96,16 @@ def truncate_to_hour(c: str | Column) -> Column:
     """
     col = _col(c)
     return col - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col), F.extract(F.lit("SECOND"), col))
+
+
+def parse_timestamp(c: str | Column) -> Column:
+    """ISO text to a zone-less timestamp; NULL stays NULL."""
+    return F.to_timestamp_ntz(_col(c))
+
+
+def add_duration(ts: str | Column, days: int | Column = 0, hours: int | Column = 0,
+                 minutes: int | Column = 0) -> Column:
+    """A zone-less timestamp moved by whole days, hours and minutes (exact interval addition)."""
+    def lit(v):
+        return v if isinstance(v, Column) else F.lit(v)
+    return _col(ts) + F.make_dt_interval(lit(days), lit(hours), lit(minutes), F.lit(0))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.functions import measures, rating
+from freightlake.operators.preview import preview
 from freightlake.operators.references import reference_flag, require_reference
 from freightlake.operators.sequences import consecutive_pairs
 from freightlake.plans.enrich import enriched_sql
@@ -136,7 +137,7 @@ def freight_rating_check(silver: DataFrame) -> DataFrame:
 
 def preview_rows(silver: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` silver shipments by shipment code (a top-n, not a full sort)."""
-    return silver.orderBy(F.col("shipment_id").asc()).limit(n)
+    return preview(silver, n, ["shipment_id"])
 
 
 def shipments_without_events(silver: DataFrame, events: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class Lake:
         return f"{self.root}/{name}"
 
     def write_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                    dynamic_partitions: bool = False) -> DataFrame:
+                    dynamic_partitions: bool = False, format: str = "parquet") -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the table as read back.
 
         ``df`` must not read the table it replaces; cut its lineage first (for example
@@ -56,7 +56,7 @@ class Lake:
         partitions present in ``df`` are replaced.
         """
         path = self.path(name)
-        writer = df.write.mode("overwrite").format("parquet").option("path", path)
+        writer = df.write.mode("overwrite").format(format).option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if dynamic_partitions:
@@ -65,10 +65,14 @@ class Lake:
             writer.saveAsTable(name)
         else:
             writer.save()
-        return self.read_table(name, schema=df.schema if partition_by else None)
+        return self.read_table(name, schema=df.schema if partition_by else None, format=format)
 
-    def read_table(self, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read
+    def read_table(self, name: str, schema=None, format: str = "parquet") -> DataFrame:
+        reader = self.spark.read.format(format)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.load(self.path(name))
+
+    def replace_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Create or replace table ``name`` from a query, schema included."""
+        return self.write_table(df, name)

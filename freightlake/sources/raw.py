@@ -59,3 +59,29 @@ class RawTables:
     def change_batch_rows(self) -> DataFrame:
         """Change rows with their batch id, the 17 shipment columns first."""
         return self.changes.select(*SHIPMENT_COLUMNS, F.col("batch_id"), F.col("ingested_at"))
+
+
+def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
+    """Scan a catalog table by name, qualified by ``namespace`` (``catalog.schema``) if given."""
+    return spark.table(f"{namespace}.{name}" if namespace else name)
+
+
+def conform(df: DataFrame, fields: list[tuple[str, str]], optional: set[str] | frozenset = frozenset(),
+            table_name: str = "input") -> DataFrame:
+    """Bind rows to a declared schema: columns by name, in declared order, cast to type.
+
+    Every declared column not in ``optional`` is required; a NULL there fails the job when
+    the row is read (``raise_error``), so bad input never passes silently. A declared
+    column missing from ``df`` is an error at once.
+    """
+    missing = [name for name, _ in fields if name not in df.columns]
+    if missing:
+        raise ValueError(f"{table_name} lacks declared columns: {', '.join(missing)}")
+    out = []
+    for name, dtype in fields:
+        value = F.col(name).cast(dtype)
+        if name not in optional:
+            value = F.when(value.isNull(), F.raise_error(
+                F.lit(f"{table_name}.{name} is required but NULL")).cast(dtype)).otherwise(value)
+        out.append(value.alias(name))
+    return df.select(*out)
