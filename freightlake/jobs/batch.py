@@ -13,6 +13,7 @@ from freightlake.operators import quality
 from freightlake.plans import enrich, events as event_plans, gold, silver
 from freightlake.schemas import (CUSTOMER_KPI_FIELDS, EVENT_STATUS_FIELDS, LANE_KPI_FIELDS,
                                  RAW_TABLES)
+from freightlake.sources.concurrent import run_concurrently
 from freightlake.sources.csv import read_csv, write_csv
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables
@@ -127,7 +128,9 @@ def latest_event_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_bronze(raw: RawTables, lake: Lake) -> dict[str, DataFrame]:
     """Copy each raw table unchanged into its bronze table, replacing earlier contents."""
-    return {bronze: lake.write_table(raw.table(name), bronze) for name, bronze in BRONZE_TABLES.items()}
+    return run_concurrently({
+        bronze: (lambda name=name, bronze=bronze: lake.write_table(raw.table(name), bronze))
+        for name, bronze in BRONZE_TABLES.items()})
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,16 +160,18 @@ def multiset_comparison(expected: DataFrame, actual: DataFrame) -> DataFrame:
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each raw table as CSV and read it back against its declared schema."""
     raw, lake = _open(spark, source_dir)
-    parts = []
-    for name in ["raw_ports", "raw_customers", "raw_shipments", "raw_events"]:
+    names = ["raw_ports", "raw_customers", "raw_shipments", "raw_events"]
+
+    def round_trip(name: str) -> DataFrame:
         original = raw.table(name)
         path = lake.path(f"csv/{name}")
         write_csv(original, path)
         back = read_csv(spark, path, RAW_TABLES[name])
-        parts.append(multiset_comparison(original, back)
-                     .select(F.lit(name).alias("table_name"), "rows_written", "rows_read",
-                             "identical"))
-    return reduce(DataFrame.unionByName, parts)
+        return (multiset_comparison(original, back)
+                .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"))
+
+    checked = run_concurrently({name: (lambda name=name: round_trip(name)) for name in names})
+    return reduce(DataFrame.unionByName, [checked[name] for name in names])
 
 
 def quality_report(bronze_shipments: DataFrame, silver_shipments_df: DataFrame) -> DataFrame:
@@ -198,14 +203,15 @@ def gold_tables(lake: Lake, shipments: DataFrame, ports: DataFrame, customers: D
     """
     silver_df = lake.write_table(silver.clean_shipments(shipments, ports), "silver_shipments")
     enriched = enrich.enrich_shipments(silver_df, ports, customers)
-    return {
-        "silver_shipments": silver_df,
-        "gold_lane_kpis": lake.write_table(gold.lane_kpis(enriched), "gold_lane_kpis"),
-        "gold_customer_monthly_kpis": lake.write_table(
-            gold.customer_monthly_kpis(silver_df, customers), "gold_customer_monthly_kpis"),
-        "gold_latest_shipment_event_status": lake.write_table(
-            gold.latest_event_status(events), "gold_latest_shipment_event_status"),
+    plans = {
+        "gold_lane_kpis": gold.lane_kpis(enriched),
+        "gold_customer_monthly_kpis": gold.customer_monthly_kpis(silver_df, customers),
+        "gold_latest_shipment_event_status": gold.latest_event_status(events),
     }
+    written = {"silver_shipments": silver_df}
+    written.update(run_concurrently({
+        name: (lambda name=name, plan=plan: lake.write_table(plan, name)) for name, plan in plans.items()}))
+    return written
 
 
 def refresh_tables(raw: RawTables, lake: Lake) -> dict[str, DataFrame]:
@@ -235,11 +241,10 @@ def stage_root(lake: Lake) -> str:
 def export_gold(raw: RawTables, lake: Lake) -> dict[str, DataFrame]:
     """Recompute gold from the raw tables and export each gold table into its stage folder."""
     written = gold_tables(lake, raw.shipments, raw.ports, raw.customers, raw.events)
-    staged = {}
-    for stage, table in STAGES.items():
-        path = export_stage(written[table], stage_root(lake), stage)
-        staged[stage] = read_stage(lake.spark, path)
-    return staged
+    return run_concurrently({
+        stage: (lambda stage=stage, table=table: read_stage(
+            lake.spark, export_stage(written[table], stage_root(lake), stage)))
+        for stage, table in STAGES.items()})
 
 
 def export_gold_stages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,8 +336,8 @@ def reconcile_serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
     failed = result.filter(~F.col("matched")).collect()
     if failed:
         raise ValueError(f"serving load blocked, tables do not reconcile: {[r.asDict() for r in failed]}")
-    for stage, (table, _) in SERVING.items():
-        lake.write_table(loaded[stage], table)
+    run_concurrently({stage: (lambda stage=stage, table=table: lake.write_table(loaded[stage], table))
+                      for stage, (table, _) in SERVING.items()})
     return result
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from freightlake.jobs.batch import STAGES, silver_plan
 from freightlake.operators.merge import upsert
 from freightlake.plans import enrich, gold, incremental
+from freightlake.sources.concurrent import run_concurrently
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables
 from freightlake.sources.versioned import VersionedTable
@@ -109,10 +110,12 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, lake = _open(spark, source_dir)
     current = incremental_upsert(spark, source_dir)
     enriched = enrich.enrich_shipments(current, raw.ports, raw.customers)
-    lanes = lake.write_table(gold.lane_kpis(enriched), STAGES["lane"])
-    lake.write_table(gold.customer_monthly_kpis(current, raw.customers), STAGES["customer"])
-    lake.write_table(gold.latest_event_status(raw.events), STAGES["event"])
-    return lanes
+    plans = {STAGES["lane"]: gold.lane_kpis(enriched),
+             STAGES["customer"]: gold.customer_monthly_kpis(current, raw.customers),
+             STAGES["event"]: gold.latest_event_status(raw.events)}
+    written = run_concurrently({name: (lambda name=name, plan=plan: lake.write_table(plan, name))
+                                for name, plan in plans.items()})
+    return written[STAGES["lane"]]
 
 
 

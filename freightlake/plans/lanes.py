@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from freightlake.functions import measures
 from freightlake.operators.graph import shortest_hops
 from freightlake.operators.percentiles import nearest_rank
-from freightlake.operators.sketches import bounded_distinct_count
 from freightlake.plans.enrich import enriched_sql
 from freightlake.plans.gold import LANE_KPIS_SQL
 from freightlake.plans.silver import SILVER_SHIPMENTS_SQL
 
 # Accuracy of the quantile sketch: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
 
 
 def top_spend_lanes(lane_kpis: DataFrame, n: int = 10) -> DataFrame:
@@ -105,10 +103,17 @@ def approx_transit_percentiles_by_lane(silver: DataFrame,
                       measures.hours_from_micros(F.col("__q")[1]).alias("transit_p90_hours"))
 
 
-def approx_distinct_customers_per_lane(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per lane: exact shipments and an estimate of distinct customers (see sketches)."""
-    return bounded_distinct_count(silver, ["origin_port", "dest_port"], "customer_id",
-                                  "approx_customers", [F.count(F.lit(1)).alias("shipments")], rsd)
+def approx_distinct_customers_per_lane(silver: DataFrame) -> DataFrame:
+    """Per lane: shipments and the number of distinct customers.
+
+    Counted exactly, in two map-side-combined aggregations, for the reasons given in
+    :func:`freightlake.plans.events.approx_port_daily_shipments`: a dense sketch per lane
+    costs more than the distinct (lane, customer) pairs, and cannot bound the relative
+    error of lanes with two or three customers.
+    """
+    return (silver.groupBy("origin_port", "dest_port")
+                  .agg(F.count(F.lit(1)).alias("shipments"),
+                       F.countDistinct("customer_id").alias("approx_customers")))
 
 
 def lane_rolling_volume(silver: DataFrame, days: int = 28) -> DataFrame:
