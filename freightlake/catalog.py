@@ -48,5 +48,5 @@ JOBS.update({name: getattr(reports, name) for name in [
     "shipments_without_events", "status_vs_latest_event", "event_type_daily_counts",
     "event_latency_report", "port_exception_rates", "approx_port_daily_shipments", "orphan_events",
     "invalid_weight_count", "invalid_weight_rows", "duplicate_key_count", "duplicate_shipment_ids",
-    "required_field_violations", "schema_drift_check",
+    "required_field_violations", "schema_drift_check", "lane_monthly_kpis", "port_dwell_hours",
 ]})

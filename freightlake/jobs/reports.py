@@ -198,3 +198,14 @@ def required_field_violations(spark: SparkSession, source_dir: str) -> DataFrame
 
 def schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.schema_drift(spark, _declared_tables(_raw(spark, source_dir)))
+
+
+# --- further operational reports ---------------------------------------------------------
+
+def lane_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return lanes.lane_monthly_kpis(silver_plan(raw), raw.ports)
+
+
+def port_dwell_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.port_dwell_hours(_raw(spark, source_dir).events)

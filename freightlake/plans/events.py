@@ -129,3 +129,39 @@ SELECT e.shipment_id, CAST(count(*) AS BIGINT) AS events,
 FROM raw_events e
 WHERE NOT EXISTS (SELECT 1 FROM raw_shipments s WHERE s.shipment_id = e.shipment_id)
 GROUP BY e.shipment_id"""
+
+
+def port_dwell_hours(events: DataFrame) -> DataFrame:
+    """Per port: how long shipments wait between loading and departure there.
+
+    For each shipment and port, dwell is its first Departed scan minus its first Loaded
+    scan at that port (event types exactly as stored), in hours; pairs where the departure
+    scan precedes the loading scan are left out as clock or feed errors. Both firsts are
+    plain minimum aggregates, so no per-shipment ordering or window is needed.
+    """
+    firsts = (events.filter(F.col("event_location_port").isNotNull())
+                    .groupBy("shipment_id", "event_location_port")
+                    .agg(F.min(F.when(F.col("event_type") == "Loaded", F.col("event_ts"))).alias("__loaded"),
+                         F.min(F.when(F.col("event_type") == "Departed", F.col("event_ts"))).alias("__departed")))
+    dwell = (firsts.withColumn("__us", measures.micros_between("__loaded", "__departed"))
+                   .filter(F.col("__us") >= 0))
+    return (dwell.groupBy(F.col("event_location_port").alias("port_code"))
+                 .agg(F.count(F.lit(1)).alias("shipments"),
+                      measures.mean_hours("__us").alias("avg_dwell_hours"),
+                      measures.hours_from_micros(F.max("__us")).alias("max_dwell_hours")))
+
+
+PORT_DWELL_HOURS_SQL = """
+WITH f AS (
+  SELECT shipment_id, event_location_port,
+         min(event_ts) FILTER (WHERE event_type = 'Loaded') AS loaded,
+         min(event_ts) FILTER (WHERE event_type = 'Departed') AS departed
+  FROM raw_events WHERE event_location_port IS NOT NULL GROUP BY 1, 2
+), d AS (
+  SELECT event_location_port, epoch_us(departed) - epoch_us(loaded) AS us FROM f
+  WHERE epoch_us(departed) - epoch_us(loaded) >= 0
+)
+SELECT event_location_port AS port_code, CAST(count(*) AS BIGINT) AS shipments,
+       CAST(sum(us) AS DOUBLE) / count(us) / 3600000000.0::DOUBLE AS avg_dwell_hours,
+       max(us) / 3600000000.0::DOUBLE AS max_dwell_hours
+FROM d GROUP BY 1"""

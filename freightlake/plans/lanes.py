@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightlake.functions import measures
 from freightlake.operators.graph import shortest_hops
 from freightlake.operators.percentiles import nearest_rank
+from freightlake.operators.references import lookup
 from freightlake.plans.enrich import enriched_sql
 from freightlake.plans.gold import LANE_KPIS_SQL
 from freightlake.plans.silver import SILVER_SHIPMENTS_SQL
@@ -224,3 +225,35 @@ WITH RECURSIVE edges AS (
     AND p.from_port <> e.b
 )
 SELECT from_port, to_port, CAST(min(hops) AS INTEGER) AS hops FROM paths GROUP BY 1, 2"""
+
+
+def lane_monthly_kpis(silver: DataFrame, ports: DataFrame) -> DataFrame:
+    """Per directed lane, service level and month of planned departure: shipments,
+    mean transit hours, on-time rate and spend, to follow a lane's punctuality over time."""
+    monthly = (silver.withColumn("__transit_us", measures.transit_micros())
+                     .groupBy("origin_port", "dest_port", "service_level",
+                              measures.month_of("planned_departure_ts").alias("month"))
+                     .agg(F.count(F.lit(1)).alias("shipments"),
+                          measures.mean_hours("__transit_us").alias("avg_transit_hours"),
+                          measures.rate(measures.on_time_flag()).alias("on_time_rate"),
+                          measures.money_sum("total_cost_usd").alias("total_spend_usd")))
+    with_regions = lookup(monthly, "origin_port", ports, "port_code", {"region": "origin_region"})
+    with_regions = lookup(with_regions, "dest_port", ports, "port_code", {"region": "dest_region"})
+    return with_regions.select("origin_port", "origin_region", "dest_port", "dest_region",
+                               "service_level", "month", "shipments", "avg_transit_hours",
+                               "on_time_rate", "total_spend_usd")
+
+
+LANE_MONTHLY_KPIS_SQL = f"""
+WITH s AS ({SILVER_SHIPMENTS_SQL}), ports AS (SELECT DISTINCT port_code, region FROM raw_ports)
+SELECT s.origin_port, op.region AS origin_region, s.dest_port, dp.region AS dest_region,
+       s.service_level, CAST(date_trunc('month', s.planned_departure_ts) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS shipments,
+       CAST(sum(epoch_us(s.actual_arrival_ts) - epoch_us(s.actual_departure_ts)) AS DOUBLE)
+         / count(epoch_us(s.actual_arrival_ts) - epoch_us(s.actual_departure_ts))
+         / 3600000000.0::DOUBLE AS avg_transit_hours,
+       avg(CAST(s.actual_arrival_ts <= s.planned_arrival_ts AS INTEGER)) AS on_time_rate,
+       CAST(sum(CAST(s.total_cost_usd AS DECIMAL(18,2))) AS DOUBLE) AS total_spend_usd
+FROM s LEFT JOIN ports op ON op.port_code = s.origin_port
+       LEFT JOIN ports dp ON dp.port_code = s.dest_port
+GROUP BY 1, 2, 3, 4, 5, 6"""

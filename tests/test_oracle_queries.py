@@ -56,6 +56,8 @@ CASES = [
     (reports.duplicate_key_count, checks.DUPLICATE_KEY_COUNT_SQL),
     (reports.duplicate_shipment_ids, checks.DUPLICATE_SHIPMENT_IDS_SQL),
     (reports.required_field_violations, checks.REQUIRED_FIELD_VIOLATIONS_SQL),
+    (reports.lane_monthly_kpis, lanes.LANE_MONTHLY_KPIS_SQL),
+    (reports.port_dwell_hours, events.PORT_DWELL_HOURS_SQL),
 ]
 
 
