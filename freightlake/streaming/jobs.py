@@ -194,7 +194,9 @@ def stream_late_event_drop(events: DataFrame, sink: str, checkpoint: str,
     """Windowed event counts per port that discard events behind the event-time watermark.
 
     Windows are emitted once the watermark (greatest event time seen minus ``lateness``)
-    passes their end; events arriving for windows already behind it are dropped.
+    passes their end; events for windows already behind it are dropped. Spark filters late
+    rows with the previous batch's watermark, so a window can be emitted a second time with
+    rows that came in between; the returned table sums the emissions per window.
     """
     spark = events.sparkSession
     counted = (events.withColumn("__t", event_instant())
@@ -217,7 +219,9 @@ def stream_late_event_drop(events: DataFrame, sink: str, checkpoint: str,
     _run(spark, counted.writeStream.outputMode("append").foreachBatch(process), checkpoint,
          "late_event_drop")
     try:
-        return spark.read.parquet(sink).drop("epoch")
+        return (spark.read.parquet(sink)
+                     .groupBy("event_location_port", "window_start", "window_end")
+                     .agg(F.sum("events").alias("events")))
     except AnalysisException:
         return spark.createDataFrame([], "event_location_port string, window_start timestamp_ntz, "
                                          "window_end timestamp_ntz, events bigint")
