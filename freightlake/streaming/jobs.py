@@ -72,7 +72,10 @@ def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFra
                 fresh = firsts.join(seen, cond, "left_anti")
             except AnalysisException:
                 fresh = firsts
+            # Contiguous days per task: few files per micro-batch, and a busy day is split.
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
             (fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
+                  .repartitionByRange(partitions, "day", "shipment_id")
                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                   .partitionBy("day", "epoch").parquet(sink))
         firsts.unpersist()
