@@ -341,7 +341,7 @@ def reconcile_serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return result
 
 
-# --- reference SQL ---------------------------------------------------------------------
+# --- the same results in SQL ---------------------------------------------------------------------
 
 def _counts_sql(parts: list[tuple[str, str]], name_col: str = "table_name") -> str:
     return "\nUNION ALL\n".join(

@@ -60,7 +60,7 @@ def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
                                           silver_plan(raw), table, checkpoint)
 
 
-# --- reference SQL: what each stream holds once it has consumed the whole input ---------
+# --- in SQL: what each stream holds once it has consumed the whole input ---------
 
 STREAM_PORT_HOURLY_EVENTS_SQL = """
 SELECT event_location_port, date_trunc('hour', event_ts) AS window_start,

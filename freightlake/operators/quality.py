@@ -64,5 +64,5 @@ def schema_differences(spark: SparkSession, table_name: str, actual: Sequence[tu
 
 
 def type_name(dtype) -> str:
-    """A Spark data type written the way the contracts write it (string, int, ...)."""
+    """A Spark data type written the way declared schemas write it (string, int, ...)."""
     return dtype.simpleString()

@@ -101,7 +101,7 @@ def chunks(items: Sequence[int], size: int | None) -> list[list[int]]:
     return [items[i:i + size] for i in range(0, len(items), size)]
 
 
-# --- reference SQL ---------------------------------------------------------------------
+# --- the same results in SQL ---------------------------------------------------------------------
 
 _VALID_CHANGES = """
   SELECT * FROM shipment_changes

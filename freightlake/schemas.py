@@ -1,4 +1,4 @@
-"""Declared schemas of the raw inputs and the serving contracts.
+"""Declared schemas of the raw inputs and the typed serving tables.
 
 Every schema is written once, as an ordered list of (column, Spark SQL type) pairs, so that
 the same declaration drives conforming, CSV reads, drift checks and typed serving loads.
@@ -81,7 +81,7 @@ RAW_TABLES: dict[str, list[tuple[str, str]]] = {
     "shipment_changes": CHANGE_FIELDS,
 }
 
-# Raw table name -> declared schema (what the pipeline contracts on).
+# Raw table name -> declared schema (what the pipeline relies on).
 DECLARED_TABLES: dict[str, list[tuple[str, str]]] = {
     "raw_shipments": SHIPMENT_FIELDS,
     "raw_customers": CUSTOMER_FIELDS,
@@ -89,7 +89,7 @@ DECLARED_TABLES: dict[str, list[tuple[str, str]]] = {
     "raw_events": EVENT_DECLARED_FIELDS,
 }
 
-# Serving contracts: column -> type of the typed serving tables.
+# Serving schemas: column -> type of the typed serving tables.
 LANE_KPI_FIELDS: list[tuple[str, str]] = [
     ("origin_port", "string"),
     ("origin_region", "string"),

@@ -17,7 +17,7 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan one raw table with the schema stored in its files.
 
     The columns are reselected in declared order so that later unions by position and
-    the serving contracts never depend on the physical column order of the files.
+    the serving schemas never depend on the physical column order of the files.
     """
     df = spark.read.parquet(raw_path(source_dir, name))
     declared = [col for col, _ in RAW_TABLES.get(name, [])]

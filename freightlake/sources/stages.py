@@ -20,7 +20,7 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 
 def typed_select(df: DataFrame, fields: list[tuple[str, str]],
                  conversions: dict[str, Column] | None = None) -> DataFrame:
-    """Pick fields by name, cast them to the contract types and drop everything else.
+    """Pick fields by name, cast them to the serving types and drop everything else.
 
     A field missing from ``df`` is an error rather than a column of NULLs. ``conversions``
     replaces the plain cast for individual fields.

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB running a query's reference SQL."""
+"""Comparison of Spark results with DuckDB running the SQL form of a query."""
 
 from __future__ import annotations
 

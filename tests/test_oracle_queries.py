@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with DuckDB running that SQL over the same tables."""
+"""Every job with a SQL form agrees with DuckDB running that SQL over the same tables."""
 
 from __future__ import annotations
 
