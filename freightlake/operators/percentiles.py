@@ -40,3 +40,21 @@ def _fraction(q: float, den: int = 1_000_000) -> tuple[int, int]:
     num = round(q * den)
     g = math.gcd(num, den)
     return num // g, den // g
+
+
+def exact_median(df: DataFrame, value_col: str) -> DataFrame:
+    """One row, one column ``median``: the middle value, or the mean of the two middle values.
+
+    Computed from a histogram of distinct values, so the ordering step handles one row per
+    distinct value (bounded by the value domain), never all rows in one task.
+    """
+    hist = (df.filter(F.col(value_col).isNotNull())
+              .groupBy(value_col).agg(F.count(F.lit(1)).alias("__c")))
+    running = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (hist.withColumn("__cum", F.sum("__c").over(running))
+                  .withColumn("__n", F.sum("__c").over(Window.partitionBy())))
+    lower = F.floor((F.col("__n") + 1) / 2)
+    upper = F.floor((F.col("__n") + 2) / 2)
+    picked = ranked.agg(F.min(F.when(F.col("__cum") >= lower, F.col(value_col))).alias("__lo"),
+                        F.min(F.when(F.col("__cum") >= upper, F.col(value_col))).alias("__hi"))
+    return picked.select(((F.col("__lo") + F.col("__hi")) / 2).alias("median"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import measures
+from freightlake.operators.percentiles import exact_median
 
 CATEGORICAL = ["origin_port", "dest_port", "origin_region", "dest_region", "service_level",
                "container_type", "segment", "industry"]
@@ -89,11 +90,12 @@ def fit_delay_model(enriched: DataFrame, max_iter: int = 20, max_depth: int = 4,
     validation = training.filter(F.col("shipment_id").endswith("1"))
     fitting = training.filter(~F.col("shipment_id").endswith("1"))
 
-    median = training.agg(F.percentile_approx(LABEL, 0.5, 100_000)).first()[0]
+    median = exact_median(training, LABEL).first()[0]
     if median is None:
         return DelayModel(0.0, None, None, None, None, None)
     median = float(median)
-    fit_median = float(fitting.agg(F.percentile_approx(LABEL, 0.5, 100_000)).first()[0] or median)
+    fit_median = exact_median(fitting, LABEL).first()[0]
+    fit_median = median if fit_median is None else float(fit_median)
 
     pipeline = _pipeline(max_iter, max_depth, max_bins).fit(fitting)
     val_scored = pipeline.transform(validation).withColumn("__median", F.lit(fit_median))

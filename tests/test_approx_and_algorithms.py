@@ -147,3 +147,12 @@ def test_consecutive_pairs_match_sorted_neighbours(spark, partitions):
         items.sort()
         expected += [(k, a[1], b[1]) for a, b in zip(items, items[1:])]
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("values", [[3.0], [1.0, 4.0], [5.0, 1.0, 1.0, 9.0, 2.0], [2.0, 2.0, 7.0, 7.0, None]])
+def test_exact_median_matches_numpy(spark, values):
+    import numpy as np
+    from freightlake.operators.percentiles import exact_median
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    expected = float(np.median([v for v in values if v is not None]))
+    assert exact_median(df, "x").first()[0] == expected
