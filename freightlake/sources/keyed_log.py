@@ -1,0 +1,114 @@
+"""A keyed table for streaming upserts: a snapshot plus a log of per-epoch changes.
+
+Rewriting a whole table on every micro-batch costs O(table) per trigger. Here a micro-batch
+only appends the rows it changes, as its own epoch segment::
+
+    <path>/snapshot/            versioned snapshots (see VersionedTable); a commit records
+                                the last epoch folded into it
+    <path>/log/after=<v>/epoch=<e>/   rows changed by epoch e, on top of snapshot v
+
+Reading takes, per key, the greatest row by ``order_by`` over the snapshot and the open
+segments. Every ``compact_every`` epochs the open segments are folded into a new snapshot,
+so a micro-batch costs its own size plus, amortised, 1/``compact_every`` of a table rewrite.
+A replayed epoch overwrites its own segment, so replays never double an effect.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
+
+from freightlake.operators.latest import latest_per_key
+from freightlake.sources.versioned import VersionedTable
+
+EPOCH = "__epoch"
+
+
+class KeyedLogTable:
+    """Keyed rows under ``path``; the greatest row by ``order_by`` wins per key.
+
+    With ``order_by=None`` the row of the latest epoch wins (updates carry full values).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+                 order_by: Sequence[str] | None = None, compact_every: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.order_by = list(order_by) if order_by else None
+        self.compact_every = compact_every
+        self.snapshots = VersionedTable(spark, f"{self.path}/snapshot")
+        self.stored = StructType(list(schema.fields) + [StructField(EPOCH, LongType())])
+
+    def _snapshot(self) -> tuple[int, int, DataFrame]:
+        """(snapshot version, last epoch folded in, rows with their epoch)."""
+        latest = self.snapshots.latest_commit()
+        if latest is None:
+            empty = self.spark.createDataFrame([], self.stored)
+            return -1, -1, empty
+        folded = latest["batch_id"] if latest["batch_id"] is not None else -1
+        return latest["version"], folded, self.snapshots.read(latest["version"])
+
+    def _segments(self, version: int) -> DataFrame | None:
+        try:
+            log = self.spark.read.schema(self.stored).parquet(f"{self.path}/log/after={version}")
+        except AnalysisException:
+            return None
+        return log.select(*self.schema.fieldNames(), EPOCH)
+
+    def _merged(self, upto_epoch: int | None = None) -> tuple[DataFrame, int, int]:
+        version, folded, base = self._snapshot()
+        log = self._segments(version)
+        rows = base
+        if log is not None:
+            if upto_epoch is not None:
+                log = log.filter(F.col(EPOCH) <= upto_epoch)
+            rows = base.unionByName(log.filter(F.col(EPOCH) > folded))
+        fields = self.schema.fieldNames()
+        if self.order_by:
+            # The table's own order first; the epoch only separates exact repeats.
+            order = self.order_by
+            tie = [c for c in fields if c not in self.keys and c not in order] + [EPOCH]
+        else:
+            order = [EPOCH]
+            tie = [c for c in fields if c not in self.keys]
+        return latest_per_key(rows, self.keys, order, tie), version, folded
+
+    def keys_present(self) -> DataFrame:
+        """Distinct keys over the snapshot and its open segments (reads the key columns only)."""
+        version, folded, base = self._snapshot()
+        rows = base.select(*self.keys)
+        log = self._segments(version)
+        if log is not None:
+            rows = rows.unionByName(log.filter(F.col(EPOCH) > folded).select(*self.keys))
+        return rows.distinct()
+
+    def read(self) -> DataFrame:
+        """Current rows: the newest per key over the snapshot and its open segments."""
+        merged, _, _ = self._merged()
+        return merged.select(*self.schema.fieldNames())
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows`` the first snapshot, unless the table already has one."""
+        if self.snapshots.latest_commit() is None:
+            self.snapshots.commit(rows.select(*self.schema.fieldNames())
+                                      .withColumn(EPOCH, F.lit(-1).cast("long")), 0, batch_id=-1)
+
+    def append(self, changes: DataFrame, epoch: int) -> None:
+        """Record the rows changed by micro-batch ``epoch``; fold the log when it is long."""
+        version, folded, _ = self._snapshot()
+        (changes.select(*self.schema.fieldNames()).withColumn(EPOCH, F.lit(epoch).cast("long"))
+                .write.mode("overwrite").parquet(f"{self.path}/log/after={version}/epoch={epoch}"))
+        if epoch - folded >= self.compact_every:
+            self.compact(epoch)
+
+    def compact(self, epoch: int) -> None:
+        """Fold every segment up to ``epoch`` into a new snapshot."""
+        merged, version, _ = self._merged(upto_epoch=epoch)
+        self.snapshots.commit(merged.select(*self.schema.fieldNames(), EPOCH), version + 1,
+                              batch_id=epoch)

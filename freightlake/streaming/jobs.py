@@ -7,15 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from freightlake.functions import measures
-from freightlake.operators.merge import merge_newer, upsert
 from freightlake.plans.events import dedup_events
 from freightlake.plans.silver import TIE_COLUMNS, valid_shipment_rows
 from freightlake.operators.latest import latest_per_key
 from freightlake.schemas import EVENT_FIELDS, EVENT_IDENTITY, SHIPMENT_COLUMNS, struct_type
-from freightlake.sources.versioned import VersionedTable
+from freightlake.sources.keyed_log import KeyedLogTable
 
 EVENT_STATUS_SCHEMA = ("shipment_id string, latest_event_ts timestamp_ntz, latest_event_type string, "
                        "latest_event_location_port string, latest_event_notes string")
@@ -40,13 +40,6 @@ def _run(spark: SparkSession, query_builder, checkpoint: str, name: str) -> None
     query.awaitTermination()
 
 
-def _current(table: VersionedTable, empty_schema: str) -> DataFrame:
-    latest = table.latest_commit()
-    if latest is None:
-        return table.spark.createDataFrame([], empty_schema)
-    return table.read(latest["version"])
-
-
 # --- event dedup ---------------------------------------------------------------------
 
 def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -90,15 +83,15 @@ def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFra
 # --- latest event status ---------------------------------------------------------------
 
 def stream_latest_event_status(events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Keep the newest event per shipment in the state store; upsert changes per micro-batch.
+    """Keep the newest event per shipment in the state store; record changes per micro-batch.
 
     The state holds one struct per shipment, compared with the same tie rule as the batch
     job, so late events that are newer win, older ones never do, and re-sent copies are
-    no-ops. Updated rows carry their full current value, which makes the upsert into the
-    serving table idempotent on replay.
+    no-ops. Each micro-batch appends only the shipments it changed, with their full current
+    value, to a snapshot-plus-log table; the newest epoch wins per shipment on read.
     """
     spark = events.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = KeyedLogTable(spark, table_path, StructType.fromDDL(EVENT_STATUS_SCHEMA), ["shipment_id"])
     newest = events.groupBy("shipment_id").agg(F.max(F.struct(
         "event_ts", "event_type", "event_location_port", "event_notes")).alias("m"))
 
@@ -108,36 +101,35 @@ def stream_latest_event_status(events: DataFrame, table_path: str, checkpoint: s
                                F.col("m.event_type").alias("latest_event_type"),
                                F.col("m.event_location_port").alias("latest_event_location_port"),
                                F.col("m.event_notes").alias("latest_event_notes"))
-        current = _current(table, EVENT_STATUS_SCHEMA)
-        table.commit(upsert(current, updates, ["shipment_id"], validate=False), epoch + 1,
-                     batch_id=epoch)
+        table.append(updates, epoch)
 
     _run(spark, newest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "latest_event_status")
-    return _current(table, EVENT_STATUS_SCHEMA)
+    return table.read()
 
 
 # --- hourly port counts ------------------------------------------------------------------
 
 def stream_port_hourly_events(events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Events per port and hour of event_ts, late rows included (no watermark)."""
+    """Events per port and hour of event_ts, late rows included (no watermark).
+
+    The state store keeps the running count of every (port, hour); each micro-batch appends
+    the counts it changed, and the newest epoch wins per (port, hour) on read.
+    """
     spark = events.sparkSession
-    table = VersionedTable(spark, table_path)
     schema = "event_location_port string, window_start timestamp_ntz, events bigint"
+    table = KeyedLogTable(spark, table_path, StructType.fromDDL(schema),
+                          ["event_location_port", "window_start"])
     counts = (events.groupBy("event_location_port",
                              measures.truncate_to_hour("event_ts").alias("window_start"))
                     .agg(F.count(F.lit(1)).alias("events")))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        current = _current(table, schema)
-        keys = ["event_location_port", "window_start"]
-        cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-        kept = current.join(batch.select(*keys), cond, "left_anti")
-        table.commit(kept.unionByName(batch.select(*current.columns)), epoch + 1, batch_id=epoch)
+        table.append(batch, epoch)
 
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "port_hourly_events")
-    return _current(table, schema)
+    return table.read()
 
 
 # --- exception alerts ---------------------------------------------------------------------
@@ -151,10 +143,10 @@ def stream_exception_alerts(events: DataFrame, table_path: str, alerts_path: str
     """Per shipment: exception count, first and last exception time and last exception port.
 
     A shipment's first exception raises an alert row, written to ``alerts_path`` under the
-    micro-batch epoch; the running summary is upserted into ``table_path``.
+    micro-batch epoch; the running summaries go to a snapshot-plus-log table.
     """
     spark = events.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = KeyedLogTable(spark, table_path, StructType.fromDDL(ALERT_SCHEMA), ["shipment_id"])
     summary = (events.filter(F.col("event_type") == "Exception")
                      .groupBy("shipment_id")
                      .agg(F.count(F.lit(1)).alias("exceptions"),
@@ -165,19 +157,17 @@ def stream_exception_alerts(events: DataFrame, table_path: str, alerts_path: str
         updates = batch.select("shipment_id", "exceptions", "first_exception_ts",
                                F.col("__last.event_ts").alias("last_exception_ts"),
                                F.col("__last.event_location_port").alias("last_exception_port"))
-        current = _current(table, ALERT_SCHEMA)
-        known = current.select(F.col("shipment_id").alias("__sid"))
+        known = table.keys_present().select(F.col("shipment_id").alias("__sid"))
         alerts = updates.join(known, updates["shipment_id"] == known["__sid"], "left_anti")
         (alerts.select("shipment_id", F.col("first_exception_ts").alias("alert_ts"),
                        F.lit(epoch).cast("bigint").alias("epoch"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("epoch").parquet(alerts_path))
-        table.commit(upsert(current, updates, ["shipment_id"], validate=False), epoch + 1,
-                     batch_id=epoch)
+        table.append(updates, epoch)
 
     _run(spark, summary.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "exception_alerts")
-    return _current(table, ALERT_SCHEMA)
+    return table.read()
 
 
 # --- late-event drop ------------------------------------------------------------------------
@@ -236,23 +226,21 @@ def stream_silver_upsert(changes: DataFrame, ports: DataFrame, start: DataFrame,
                          checkpoint: str) -> DataFrame:
     """Keep silver current from the change feed with a recency test.
 
-    Version 0 of the table is ``start`` (silver from the raw shipments). Each micro-batch
-    keeps valid change rows, takes the newest per shipment, and merges it so that a row
-    replaces the current one only if it is newer by updated_at, or equal and greater by
-    the silver tie rule. The result is independent of batch order and micro-batch split.
+    The first snapshot is ``start`` (silver from the raw shipments). Each micro-batch keeps
+    valid change rows, reduces them to the newest per shipment and appends them to the
+    log; on read the silver order (updated_at, then the other columns, NULL lowest) picks
+    each shipment's row, so an older or equal-and-lesser version never replaces a newer
+    one. The result is independent of batch order and micro-batch split.
     """
     spark = changes.sparkSession
-    table = VersionedTable(spark, table_path)
-    if table.latest_commit() is None:
-        table.commit(start.select(*SHIPMENT_COLUMNS), 0)
+    table = KeyedLogTable(spark, table_path, start.select(*SHIPMENT_COLUMNS).schema,
+                          ["shipment_id"], order_by=["updated_at"])
+    table.start_from(start)
 
     def process(batch: DataFrame, epoch: int) -> None:
         incoming = latest_per_key(valid_shipment_rows(batch.select(*SHIPMENT_COLUMNS), ports),
                                   ["shipment_id"], ["updated_at"], TIE_COLUMNS)
-        current = table.read()
-        table.commit(merge_newer(current, incoming, ["shipment_id"], ["updated_at"]), epoch + 1,
-                     batch_id=epoch)
+        table.append(incoming, epoch)
 
     _run(spark, changes.writeStream.foreachBatch(process), checkpoint, "silver_upsert")
     return table.read()
-
