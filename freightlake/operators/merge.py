@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.operators.latest import latest_per_key
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "source") -> None:
@@ -39,14 +38,3 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     cond = [target[k] == source_keys[f"__src_{k}"] for k in keys]
     kept = target.join(source_keys, cond, "left_anti")
     return kept.unionByName(source_rows)
-
-
-def merge_newer(current: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                order_by: Sequence[str]) -> DataFrame:
-    """Per key, keep whichever of the current and incoming rows is newer.
-
-    Newer means greater on ``order_by``, then on the remaining columns (NULL lowest), so
-    an older or equal-and-lesser incoming row never replaces the current one.
-    """
-    both = current.unionByName(incoming.select(*current.columns))
-    return latest_per_key(both, keys, order_by)

@@ -51,3 +51,18 @@ def test_time_arithmetic_is_zone_free(spark):
                           hours_between(F.col("ts"), add_duration("ts", 0, 1, 30)).alias("h"))
     first = moved.first()
     assert first.m == dt.datetime(2025, 3, 10, 4, 33) and first.h == 1.5
+
+
+def test_rate_card_prices_in_cents(spark):
+    from freightlake.functions.rating import rate_shipments
+    df = spark.createDataFrame(
+        [("S1", 1000, "20GP", "Standard"), ("S2", 1000, "40GP", "Express"), ("S3", 333, "40HC", "express")],
+        "shipment_id string, distance_km int, container_type string, service_level string")
+    got = {r.shipment_id: (r.base_cost_usd, r.fuel_surcharge_usd, r.total_cost_usd)
+           for r in rate_shipments(df, 0.105).collect()}
+    # 1000 km x 0.55 = 550.00; fuel 10.5% = 57.75
+    assert got["S1"] == (550.0, 57.75, 607.75)
+    # 1000 km x 0.75 x 1.2 = 900.00; fuel 94.50
+    assert got["S2"] == (900.0, 94.5, 994.5)
+    # Lower-case 'express' is not the Express service: 333 x 0.75 = 249.75; fuel 26.22375 -> 26.22
+    assert got["S3"] == (249.75, 26.22, 275.97)
