@@ -17,6 +17,8 @@ from freightlake import __version__
 from freightlake.session import ensure_checkpoint_dir
 
 LAKE_DIR_CONF = "spark.freightlake.lake.dir"
+DATABASE_CONF = "spark.freightlake.database"
+DEFAULT_DATABASE = "freightlake"
 
 
 def _source_tag(source_dir: str) -> str:
@@ -33,6 +35,9 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        # Tables are registered in a database of their own, so replacing one never touches a
+        # table of the same name that belongs to someone else.
+        self.database = spark.conf.get(DATABASE_CONF, DEFAULT_DATABASE)
         ensure_checkpoint_dir(spark, f"{self.root}/_checkpoints")
 
     @classmethod
@@ -62,7 +67,8 @@ class Lake:
         if dynamic_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if self.register:
-            writer.saveAsTable(name)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            writer.saveAsTable(f"`{self.database}`.`{name}`")
         else:
             writer.save()
         return self.read_table(name, schema=df.schema if partition_by else None, format=format)
