@@ -39,7 +39,7 @@ def side_by_side(name_col: str, name: str, *one_row: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, name_col), keyed)
 
 
-def _row_counts(spark: SparkSession, tables: dict[str, DataFrame], name_col: str = "table_name",
+def _row_counts(tables: dict[str, DataFrame], name_col: str = "table_name",
                 count_col: str = "rows") -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias(count_col)).select(F.lit(name).alias(name_col), count_col)
              for name, df in tables.items()]
@@ -136,7 +136,7 @@ def write_bronze(raw: RawTables, lake: Lake) -> dict[str, DataFrame]:
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the four raw tables into bronze; one row per bronze table with its row count."""
     raw, lake = _open(spark, source_dir)
-    return _row_counts(spark, write_bronze(raw, lake))
+    return _row_counts(write_bronze(raw, lake))
 
 
 def multiset_comparison(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     written = refresh_tables(raw, lake)
     lake.write_table(quality_report(written["bronze_shipments"], written["silver_shipments"]),
                      "quality_checks")
-    return _row_counts(spark, written)
+    return _row_counts(written)
 
 
 # --- export and serving ------------------------------------------------------------------
@@ -251,7 +251,7 @@ def export_gold_stages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the three gold tables as Parquet stages; one row per stage with its rows."""
     raw, lake = _open(spark, source_dir)
     staged = export_gold(raw, lake)
-    return _row_counts(spark, staged, name_col="stage_name")
+    return _row_counts(staged, name_col="stage_name")
 
 
 def load_lane_kpis(spark: SparkSession, path: str) -> DataFrame:
