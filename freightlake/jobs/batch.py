@@ -49,10 +49,12 @@ def _row_counts(tables: dict[str, DataFrame], name_col: str = "table_name",
 # --- silver --------------------------------------------------------------------------
 
 def silver_plan(raw: RawTables) -> DataFrame:
+    """Silver shipments computed from the raw tables (not written)."""
     return silver.clean_shipments(raw.shipments, raw.ports)
 
 
 def enriched_plan(raw: RawTables, silver_df: DataFrame | None = None) -> DataFrame:
+    """Enriched silver shipments, from ``silver_df`` or from the raw tables (not written)."""
     base = silver_df if silver_df is not None else silver_plan(raw)
     return enrich.enrich_shipments(base, raw.ports, raw.customers)
 
@@ -235,6 +237,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- export and serving ------------------------------------------------------------------
 
 def stage_root(lake: Lake) -> str:
+    """Folder holding the stage folders of a lake."""
     return lake.path("stages")
 
 
