@@ -46,9 +46,14 @@ def last_batch_wins(changes: DataFrame, batch_ids: Sequence[int], ports: DataFra
 
 def apply_batches(silver: DataFrame, changes: DataFrame, batch_ids: Sequence[int],
                   ports: DataFrame) -> DataFrame:
-    """Silver after upserting ``batch_ids`` in ascending order, computed in one step."""
-    return upsert(silver, last_batch_wins(changes, batch_ids, ports), ["shipment_id"],
-                  validate=False)
+    """Silver after upserting ``batch_ids`` in ascending order, computed in one step.
+
+    The picked change rows (one per changed shipment) are checkpointed: the upsert reads
+    them twice, as keys for the anti join and as rows for the union, and their stored size
+    lets the adaptive planner broadcast the keys so silver is not shuffled.
+    """
+    picked = last_batch_wins(changes, batch_ids, ports).checkpoint()
+    return upsert(silver, picked, ["shipment_id"], validate=False)
 
 
 def valid_batch_maxima(changes: DataFrame, batch_ids: Sequence[int], ports: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def apply_batches_above_watermark(silver: DataFrame, changes: DataFrame,
                  .filter(F.col("__watermark").isNull() | (F.col("updated_at") > F.col("__watermark"))))
     picked = latest_per_key(above.select(*SHIPMENT_COLUMNS, "batch_id"), ["shipment_id"],
                             ["batch_id", "updated_at"], TIE_COLUMNS).select(*SHIPMENT_COLUMNS)
-    return upsert(silver, picked, ["shipment_id"], validate=False)
+    return upsert(silver, picked.checkpoint(), ["shipment_id"], validate=False)
 
 
 def chunks(items: Sequence[int], size: int | None) -> list[list[int]]:
