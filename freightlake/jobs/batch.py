@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from freightlake.functions import measures
 from freightlake.functions.convert import lenient_timestamp, strict_date
-from freightlake.operators import quality
 from freightlake.plans import enrich, events as event_plans, gold, silver
 from freightlake.schemas import (CUSTOMER_KPI_FIELDS, EVENT_STATUS_FIELDS, LANE_KPI_FIELDS,
                                  RAW_TABLES)
@@ -177,16 +176,23 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(bronze_shipments: DataFrame, silver_shipments_df: DataFrame) -> DataFrame:
-    """Invalid-weight and duplicate-key counts on bronze and silver shipments."""
+    """Invalid-weight and duplicate-key counts on bronze and silver shipments.
+
+    Both checks come from one grouped pass per table: rows and weight violations are
+    counted per shipment id (map-side combined), then summed.
+    """
     parts = []
     for table_name, df in [("bronze_shipments", bronze_shipments),
                            ("silver_shipments", silver_shipments_df)]:
-        weight = quality.count_violations(df, F.col("weight_kg") <= 0)
-        dups = quality.count_duplicate_keys(df, ["shipment_id"], "violations")
-        parts.append(weight.select(F.lit(table_name).alias("table_name"),
-                                   F.lit("invalid_weight").alias("check_name"), "violations"))
-        parts.append(dups.select(F.lit(table_name).alias("table_name"),
-                                 F.lit("duplicate_shipment_id").alias("check_name"), "violations"))
+        per_key = df.groupBy("shipment_id").agg(
+            F.count(F.lit(1)).alias("__rows"),
+            F.count_if(F.col("weight_kg") <= 0).alias("__invalid"))
+        totals = per_key.agg(
+            F.coalesce(F.sum("__invalid"), F.lit(0)).cast("bigint").alias("invalid_weight"),
+            F.count_if(F.col("__rows") > 1).cast("bigint").alias("duplicate_shipment_id"))
+        parts.append(totals.unpivot([], ["invalid_weight", "duplicate_shipment_id"],
+                                    "check_name", "violations")
+                           .select(F.lit(table_name).alias("table_name"), "check_name", "violations"))
     return reduce(DataFrame.unionByName, parts)
 
 
