@@ -34,7 +34,7 @@ class ChunkTable:
     chunks, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list], dtype=np.uint16, limit: int = 1_500_000):
+    def __init__(self, encode_new: Callable[[list[str]], list], dtype=np.uint16, limit: int = 400_000):
         self.encode_new, self.dtype, self.limit = encode_new, dtype, limit
         self._clear()
 

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from llm.batches import small_batches
 from llm.storage import checkpointed
 from llm.token_files import append_id
 from llm.tokenizing import WORD_VOCABULARY, vocabulary_path, word_encoder
@@ -66,7 +67,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, k
     """Pieces of all documents, numbered among the pieces of their length within each task."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker, taken = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = append_id(*word_encoder(tokenizer).encode(batch["text"]), end_id)
             totals = np.diff(offsets)
             rows, starts, lengths = cut_lengths(totals, capacity)
