@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BATCH_BYTES = 4 << 20
 
@@ -19,3 +20,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(batch)]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+def rows_where(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, whose texts `keep` marks as true."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield batch.filter(pa.array(keep(batch["text"])))
+
+    return docs.mapInArrow(choose, docs.schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.batches import small_batches
+from llm.batches import rows_where, small_batches
 from llm.labelled import held_out, training_texts
 from llm.text_features import text_features
 
@@ -132,6 +132,11 @@ def score_quality(docs: DataFrame, model: AdditiveModel, keep: float = 0.5) -> D
         .mapInArrow(score, SCORES)
 
 
+def keep_good(docs: DataFrame, model: AdditiveModel, keep: float = 0.5) -> DataFrame:
+    """The rows whose texts are good with a chance of at least `keep`, unchanged."""
+    return rows_where(docs, lambda texts: model.score(text_features(texts)) >= keep)
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document, by a model learnt from the labelled ones."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")

@@ -8,7 +8,7 @@ alone. Terms are words and their first letters, which stand for a word's other e
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.batches import small_batches
+from llm.batches import rows_where, small_batches
 from llm.chunks import ChunkTable
 from llm.labelled import held_out, training_texts
 
@@ -135,6 +135,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000
                                       np.repeat(np.arange(len(terms)), list(map(len, terms))), rows["label"].to_numpy(float))
 
 
+def text_scorer(model: FactorizationMachine) -> Callable[[pa.Array], np.ndarray]:
+    """Scores texts, looking up the terms of each distinct word once."""
+    known = set(model.vocabulary.tolist())
+    table = ChunkTable(lambda chunks: [[t for t in word_terms(c) if t in known] for c in chunks], np.int64)
+    return lambda texts: model.score(*text_terms(texts, table), len(texts))
+
+
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, reject: float = 0.7) -> DataFrame:
     """Chance that each document is toxic, and 1 in `predicted` if that is at least `reject`.
 
@@ -142,10 +149,9 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, reject: float =
     bias alone; other columns than doc_id and text are ignored.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = set(model.vocabulary.tolist())
-        table = ChunkTable(lambda chunks: [[t for t in word_terms(c) if t in known] for c in chunks], np.int64)
+        scorer = text_scorer(model)
         for batch in small_batches(batches):
-            scores = model.score(*text_terms(batch["text"], table), len(batch))
+            scores = scorer(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": scores,
                                    "predicted": (scores >= reject).astype(np.int32)})
 
@@ -153,6 +159,18 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, reject: float =
         .mapInArrow(score, SCORES)
 
 
+def drop_toxic(docs: DataFrame, model: FactorizationMachine, reject: float = 0.7) -> DataFrame:
+    """The rows whose texts are toxic with a chance below `reject`, unchanged."""
+    scorers: list[Callable[[pa.Array], np.ndarray]] = []  # made on the executor, at the first batch
+
+    def keep(texts: pa.Array) -> np.ndarray:
+        if not scorers:
+            scorers.append(text_scorer(model))
+        return scorers[0](texts) < reject
+
+    return rows_where(docs, keep)
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, by a model learnt from the labelled ones."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
