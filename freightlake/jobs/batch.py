@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from freightlake.functions import measures
 from freightlake.functions.convert import lenient_timestamp, strict_date
-from freightlake.plans import enrich, events as event_plans, gold, silver
-from freightlake.schemas import (CUSTOMER_KPI_FIELDS, EVENT_STATUS_FIELDS, LANE_KPI_FIELDS,
-                                 RAW_TABLES)
+from freightlake.plans import enrich, events as event_plans, gold, history, silver
+from freightlake.schemas import (CUSTOMER_KPI_FIELDS, DECLARED_TABLES, EVENT_STATUS_FIELDS, LANE_KPI_FIELDS,
+                                 OPTIONAL_COLUMNS)
 from freightlake.sources.concurrent import run_concurrently
 from freightlake.sources.csv import read_csv, write_csv
 from freightlake.sources.lake import Lake
-from freightlake.sources.raw import RawTables
+from freightlake.sources.raw import RawTables, conform
 from freightlake.sources.stages import export_stage, read_stage, typed_select
 
 BRONZE_TABLES = {
@@ -52,10 +52,9 @@ def silver_plan(raw: RawTables) -> DataFrame:
     return silver.clean_shipments(raw.shipments, raw.ports)
 
 
-def enriched_plan(raw: RawTables, silver_df: DataFrame | None = None) -> DataFrame:
-    """Enriched silver shipments, from ``silver_df`` or from the raw tables (not written)."""
-    base = silver_df if silver_df is not None else silver_plan(raw)
-    return enrich.enrich_shipments(base, raw.ports, raw.customers)
+def enriched_plan(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
+    """Silver shipments with regions and measures, and customer attributes if given (not written)."""
+    return enrich.enrich_shipments(silver_plan(raw), raw.ports, customers)
 
 
 def silver_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def silver_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
 def enriched_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver shipments with regions, customer attributes and derived measures."""
     raw, _ = _open(spark, source_dir)
-    return enriched_plan(raw)
+    return enriched_plan(raw, raw.customers)
 
 
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def archive_events_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events written partitioned by event date; returns rows per day of the written table."""
     raw, lake = _open(spark, source_dir)
     archived = lake.write_table(event_plans.archive_layout(raw.events), "archive_events",
-                                partition_by=["day"], dynamic_partitions=True)
+                                partition_by=["day"])
     return archived.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -165,9 +164,9 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def round_trip(name: str) -> DataFrame:
         original = raw.table(name)
-        path = lake.path(f"csv/{name}")
+        path = lake.new_folder(f"csv/{name}")
         write_csv(original, path)
-        back = read_csv(spark, path, RAW_TABLES[name])
+        back = read_csv(spark, path, original.dtypes)
         return (multiset_comparison(original, back)
                 .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"))
 
@@ -210,7 +209,7 @@ def gold_tables(lake: Lake, shipments: DataFrame, ports: DataFrame, customers: D
     columns instead of recomputing the cleaning.
     """
     silver_df = lake.write_table(silver.clean_shipments(shipments, ports), "silver_shipments")
-    enriched = enrich.enrich_shipments(silver_df, ports, customers)
+    enriched = enrich.enrich_shipments(silver_df, ports)
     plans = {
         "gold_lane_kpis": gold.lane_kpis(enriched),
         "gold_customer_monthly_kpis": gold.customer_monthly_kpis(silver_df, customers),
@@ -240,27 +239,57 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return _row_counts(written)
 
 
+def conform_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bind the raw tables to their declared schemas and quarantine rows that lack a required value.
+
+    Returns the rows per table and set of missing fields. All tables are written before the first one is
+    published, so input that does not conform replaces nothing.
+    """
+    raw, lake = _open(spark, source_dir)
+
+    def bind(name: str) -> DataFrame:
+        bound = conform(raw.table(name), DECLARED_TABLES[name], OPTIONAL_COLUMNS[name], name)
+        folder = lake.new_folder(f"checked/{name}")
+        bound.write.parquet(folder)
+        return spark.read.schema(bound.schema).parquet(folder)
+
+    bound = run_concurrently({name: (lambda name=name: bind(name)) for name in DECLARED_TABLES})
+    for name, rows in bound.items():
+        lake.write_table(rows.where("missing_fields = ''").drop("missing_fields"), name.replace("raw_", "conformed_"))
+        lake.write_table(rows.where("missing_fields <> ''"), name.replace("raw_", "quarantined_"))
+    counts = [rows.groupBy("missing_fields").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "missing_fields", "rows") for name, rows in bound.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def shipment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All valid versions of every shipment with their periods, written as silver_shipment_history."""
+    raw, lake = _open(spark, source_dir)
+    return lake.write_table(history.shipment_history(raw.shipments, raw.changes, raw.ports), "silver_shipment_history")
+
+
 # --- export and serving ------------------------------------------------------------------
 
-def stage_root(lake: Lake) -> str:
-    """Folder holding the stage folders of a lake."""
-    return lake.path("stages")
+def gold_plan(raw: RawTables, stage: str) -> DataFrame:
+    """The gold table behind one stage, computed from the raw tables it needs (not written)."""
+    if stage == "event":
+        return gold.latest_event_status(raw.events)
+    if stage == "customer":
+        return gold.customer_monthly_kpis(silver_plan(raw), raw.customers)
+    return gold.lane_kpis(enriched_plan(raw))
 
 
-def export_gold(raw: RawTables, lake: Lake) -> dict[str, DataFrame]:
-    """Recompute gold from the raw tables and export each gold table into its stage folder."""
-    written = gold_tables(lake, raw.shipments, raw.ports, raw.customers, raw.events)
-    return run_concurrently({
-        stage: (lambda stage=stage, table=table: read_stage(
-            lake.spark, export_stage(written[table], stage_root(lake), stage)))
-        for stage, table in STAGES.items()})
+def export_gold(raw: RawTables, lake: Lake, stage: str) -> tuple[DataFrame, str]:
+    """Write the gold table of one stage and export it; returns the table and its stage folder."""
+    table = lake.write_table(gold_plan(raw, stage), STAGES[stage])
+    return table, export_stage(table, lake.new_folder(f"stages/{stage}"))
 
 
 def export_gold_stages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the three gold tables as Parquet stages; one row per stage with its rows."""
     raw, lake = _open(spark, source_dir)
-    staged = export_gold(raw, lake)
-    return _row_counts(staged, name_col="stage_name")
+    staged = run_concurrently({stage: (lambda stage=stage: export_gold(raw, lake, stage)[1]) for stage in STAGES})
+    return _row_counts({stage: read_stage(spark, folder) for stage, folder in staged.items()}, name_col="stage_name")
 
 
 def load_lane_kpis(spark: SparkSession, path: str) -> DataFrame:
@@ -287,26 +316,24 @@ SERVING = {
 }
 
 
-def _serve(spark: SparkSession, source_dir: str, stage: str, export: bool = True) -> DataFrame:
+def _serve(spark: SparkSession, source_dir: str, stage: str) -> DataFrame:
     raw, lake = _open(spark, source_dir)
-    if export:
-        export_gold(raw, lake)
     table, loader = SERVING[stage]
-    return lake.write_table(loader(spark, f"{stage_root(lake)}/{stage}"), table)
+    return lake.write_table(loader(spark, export_gold(raw, lake, stage)[1]), table)
 
 
 def serve_lane_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export gold, then create or replace the typed lane serving table."""
+    """Export the lane KPIs, then create or replace their typed serving table."""
     return _serve(spark, source_dir, "lane")
 
 
 def serve_customer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export gold, then create or replace the typed customer serving table."""
+    """Export the customer KPIs, then create or replace their typed serving table."""
     return _serve(spark, source_dir, "customer")
 
 
 def serve_event_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export gold, then create or replace the typed event serving table."""
+    """Export the latest events, then create or replace their typed serving table."""
     return _serve(spark, source_dir, "event")
 
 
@@ -330,26 +357,32 @@ def reconcile(gold_tables: dict[str, DataFrame], serving_tables: dict[str, DataF
                           F.coalesce(spend_ok, F.lit(False)))
 
 
-def reconcile_serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export, load all three serving tables and reconcile them with gold.
-
-    The reconciliation is materialised first; a table that does not match blocks the
-    load with an error instead of being published.
-    """
-    raw, lake = _open(spark, source_dir)
-    export_gold(raw, lake)
-    gold_tables = {stage: lake.read_table(table) for stage, table in STAGES.items()}
-    loaded = {stage: loader(spark, f"{stage_root(lake)}/{stage}")
-              for stage, (_, loader) in SERVING.items()}
-    result = lake.write_table(reconcile(gold_tables, loaded), "serving_reconciliation")
+def publish_reconciled(lake: Lake, gold_tables: dict[str, DataFrame], folders: dict[str, str]) -> DataFrame:
+    """Compare written serving tables with gold; publish them only if every one matches."""
+    serving = {stage: lake.spark.read.parquet(folder) for stage, folder in folders.items()}
+    result = lake.write_table(reconcile(gold_tables, serving), "serving_reconciliation")
     failed = result.filter(~F.col("matched")).collect()
     if failed:
         raise ValueError(f"serving load blocked, tables do not reconcile: {[r.asDict() for r in failed]}")
-    run_concurrently({stage: (lambda stage=stage, table=table: lake.write_table(loaded[stage], table))
-                      for stage, (table, _) in SERVING.items()})
+    for stage, folder in folders.items():
+        lake.publish(SERVING[stage][0], folder)
     return result
 
 
+def reconcile_serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export gold, write the three serving tables, and publish them if they reconcile with gold."""
+    raw, lake = _open(spark, source_dir)
+
+    def load(stage: str) -> tuple[DataFrame, str]:
+        table, staged = export_gold(raw, lake, stage)
+        name, loader = SERVING[stage]
+        return table, export_stage(loader(spark, staged), lake.new_folder(name))
+
+    loaded = run_concurrently({stage: (lambda stage=stage: load(stage)) for stage in SERVING})
+    return publish_reconciled(lake, {stage: table for stage, (table, _) in loaded.items()},
+                              {stage: folder for stage, (_, folder) in loaded.items()})
+
+
 # --- the same results in SQL ---------------------------------------------------------------------
 
 def _counts_sql(parts: list[tuple[str, str]], name_col: str = "table_name") -> str:

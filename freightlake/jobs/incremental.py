@@ -1,22 +1,27 @@
 """Incremental jobs: single-batch upsert, restartable batch load, watermark load, gold refresh.
 
-State lives in versioned lake tables (see :mod:`freightlake.sources.versioned`): version 0
-is silver built from the raw shipments, and every later version records the last applied
-batch_id (and, for the watermark load, the watermark). A rerun resumes after the last
-committed batch; replaying a committed batch recomputes the same version.
+State lives in versioned lake tables (see :mod:`freightlake.sources.versioned`): a load starts from
+silver built from the raw shipments, and every later version records the last applied batch_id (and, for
+the watermark load, the watermark). A rerun resumes after the last committed batch. Commits also record
+which files they were made from: when the raw tables or change files already read were replaced, the load
+starts again from new silver. Each load publishes its result as the table ``silver_shipments``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.jobs.batch import STAGES, silver_plan
+from freightlake.functions import measures
+from freightlake.jobs.batch import STAGES, enriched_plan, quality_report, refresh_tables, silver_plan
 from freightlake.operators.merge import upsert
 from freightlake.plans import enrich, gold, incremental
 from freightlake.sources.concurrent import run_concurrently
 from freightlake.sources.lake import Lake
-from freightlake.sources.raw import RawTables
+from freightlake.sources.raw import CatalogTables, RawTables, file_state
+from freightlake.sources.stages import export_stage, read_stage
 from freightlake.sources.versioned import VersionedTable
 
 
@@ -30,14 +35,41 @@ def batch_ids(changes: DataFrame) -> list[int]:
                   if r[0] is not None)
 
 
-def _start(table: VersionedTable, raw: RawTables) -> tuple[int, int | None, object]:
-    """(version, last batch, watermark) of the newest commit, creating version 0 if needed."""
-    latest = table.latest_commit()
-    if latest is None:
-        base = table.write_version(silver_plan(raw), 0)
-        table.record_commit(0, batch_id=None, watermark=base.agg(F.max("updated_at")).first()[0])
-        latest = table.latest_commit()
-    return latest["version"], latest["batch_id"], latest["watermark"]
+class _Load:
+    """An incremental load of silver: where it stands, and how it commits its steps."""
+
+    def __init__(self, raw: RawTables, lake: Lake, name: str):
+        self.lake, self.table = lake, VersionedTable(lake.spark, lake.path(name))
+        self.source = file_state(lake.spark, raw.source_dir, ["raw_shipments", "raw_ports"])[0]
+        self.changes = file_state(lake.spark, raw.source_dir, ["shipment_changes"])
+        self.last = self.table.latest_commit(self.source)
+        if self.last is not None and self.last["changes_until"] is not None:
+            known = file_state(lake.spark, raw.source_dir, ["shipment_changes"], self.last["changes_until"])[0]
+            if known != self.last["changes"]:
+                self.last = None  # change files already applied were replaced
+        if self.last is None:
+            folder = self.table.write_version(silver_plan(raw))
+            mark = lake.spark.read.parquet(folder).agg(F.max("updated_at")).first()[0]
+            newest = self.table.latest_commit()
+            self.last = self.table.record_commit(folder, newest["version"] + 1 if newest else 0,
+                                                 watermark=mark, source=self.source)
+
+    def pending(self, changes: DataFrame) -> list[int]:
+        """Batches after the last committed one, in order."""
+        last = self.last["batch_id"]
+        return [b for b in batch_ids(changes) if last is None or b > last]
+
+    def current(self) -> DataFrame:
+        return self.table.read(self.last)
+
+    def commit(self, df: DataFrame, batch_id: int, watermark=None) -> None:
+        self.last = self.table.commit(df, self.last["version"] + 1, batch_id=batch_id, watermark=watermark,
+                                      source=self.source, changes=self.changes)
+
+    def publish(self) -> DataFrame:
+        """Make the last committed version the silver table."""
+        self.lake.publish("silver_shipments", self.last["folder"])
+        return self.current()
 
 
 def silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,13 +79,11 @@ def silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     inserted; nothing is deleted. The source must have unique, non-NULL keys.
     """
     raw, lake = _open(spark, source_dir)
-    target = lake.write_table(silver_plan(raw), "silver_shipments")
+    target = silver_plan(raw)
     first = raw.changes.agg(F.min("batch_id")).first()[0]
-    if first is None:
-        return target
-    source = incremental.clean_batch(raw.changes, first, raw.ports)
-    table = VersionedTable(spark, lake.path("silver_shipments_upserted"))
-    return table.commit(upsert(target, source, ["shipment_id"]), 1, batch_id=first)
+    if first is not None:
+        target = upsert(target, incremental.clean_batch(raw.changes, first, raw.ports), ["shipment_id"])
+    return lake.write_table(target, "silver_shipments")
 
 
 def incremental_upsert(spark: SparkSession, source_dir: str, batches_per_commit: int | None = None,
@@ -65,17 +95,10 @@ def incremental_upsert(spark: SparkSession, source_dir: str, batches_per_commit:
     ``stop_after_commits`` ends the run early, as a crash would.
     """
     raw, lake = _open(spark, source_dir)
-    table = VersionedTable(spark, lake.path("silver_incremental"))
-    version, last_batch, _ = _start(table, raw)
-    pending = [b for b in batch_ids(raw.changes) if last_batch is None or b > last_batch]
-    current = table.read(version)
-    for step, group in enumerate(incremental.chunks(pending, batches_per_commit)):
-        if stop_after_commits is not None and step >= stop_after_commits:
-            break
-        version += 1
-        current = table.commit(incremental.apply_batches(current, raw.changes, group, raw.ports),
-                               version, batch_id=group[-1])
-    return current
+    load = _Load(raw, lake, "silver_incremental")
+    for group in incremental.chunks(load.pending(raw.changes), batches_per_commit)[:stop_after_commits]:
+        load.commit(incremental.apply_batches(load.current(), raw.changes, group, raw.ports), group[-1])
+    return load.publish()
 
 
 def watermark_incremental_load(spark: SparkSession, source_dir: str,
@@ -87,29 +110,21 @@ def watermark_incremental_load(spark: SparkSession, source_dir: str,
     a restart resumes after the last committed batch with its stored watermark.
     """
     raw, lake = _open(spark, source_dir)
-    table = VersionedTable(spark, lake.path("silver_watermark"))
-    version, last_batch, watermark = _start(table, raw)
-    pending = [b for b in batch_ids(raw.changes) if last_batch is None or b > last_batch]
-    current = table.read(version)
-    for step, group in enumerate(incremental.chunks(pending, batches_per_commit)):
-        if stop_after_commits is not None and step >= stop_after_commits:
-            break
+    load = _Load(raw, lake, "silver_watermark")
+    for group in incremental.chunks(load.pending(raw.changes), batches_per_commit)[:stop_after_commits]:
         maxima = {r["batch_id"]: r["max_valid_updated_at"] for r in
                   incremental.valid_batch_maxima(raw.changes, group, raw.ports).collect()}
-        marks = incremental.running_watermarks(watermark, maxima, group)
-        version += 1
-        current = table.commit(
-            incremental.apply_batches_above_watermark(current, raw.changes, marks, raw.ports),
-            version, batch_id=group[-1], watermark=marks[-1][2])
-        watermark = marks[-1][2]
-    return current
+        marks = incremental.running_watermarks(load.last["watermark"], maxima, group)
+        load.commit(incremental.apply_batches_above_watermark(load.current(), raw.changes, marks, raw.ports),
+                    group[-1], marks[-1][2])
+    return load.publish()
 
 
 def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the incremental load, then fully recompute the three gold tables from it."""
     raw, lake = _open(spark, source_dir)
     current = incremental_upsert(spark, source_dir)
-    enriched = enrich.enrich_shipments(current, raw.ports, raw.customers)
+    enriched = enrich.enrich_shipments(current, raw.ports)
     plans = {STAGES["lane"]: gold.lane_kpis(enriched),
              STAGES["customer"]: gold.customer_monthly_kpis(current, raw.customers),
              STAGES["event"]: gold.latest_event_status(raw.events)}
@@ -118,5 +133,42 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return written[STAGES["lane"]]
 
 
+def export_changed_lane_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lane KPI rows that the incremental load added, changed or removed, exported as a delta."""
+    raw, lake = _open(spark, source_dir)
+    after = gold.lane_kpis(enrich.enrich_shipments(incremental_upsert(spark, source_dir), raw.ports))
+    delta = gold.changed_lane_kpis(gold.lane_kpis(enriched_plan(raw)), after)
+    return read_stage(spark, export_stage(delta, lake.new_folder("stages/changed_lane_kpis")))
+
+
+def catalog_refresh(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    """Nightly run over named catalog tables: full refresh, change feed into silver, gold from that silver.
+
+    Input tables are read by name; those missing from ``namespace`` (default: the lake's own database) are
+    first registered from the source folder. Returns rows and spend of every table written.
+    """
+    lake = Lake.for_source(spark, source_dir)
+    lake.database = namespace or lake.database
+    lake.create_database()
+    raw = CatalogTables(spark, lake.database, source_dir)
+    raw.register(["raw_shipments", "raw_customers", "raw_ports", "raw_events", "shipment_changes"])
+    tables = refresh_tables(raw, lake)
+    current = tables["silver_shipments"]
+    if batches := batch_ids(raw.changes):
+        current = lake.write_table(incremental.apply_batches(current, raw.changes, batches, raw.ports), "silver_shipments")
+    tables |= {"silver_shipments": current,
+               "gold_lane_kpis": lake.write_table(gold.lane_kpis(enrich.enrich_shipments(current, raw.ports)), "gold_lane_kpis"),
+               "gold_customer_monthly_kpis": lake.write_table(gold.customer_monthly_kpis(current, raw.customers),
+                                                              "gold_customer_monthly_kpis")}
+    lake.write_table(quality_report(tables["bronze_shipments"], current), "quality_checks")
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        spend = next((measures.money_sum(c) for c in ("total_cost_usd", "total_spend_usd") if c in table.columns),
+                     F.lit(None).cast("double"))
+        return table.agg(F.count(F.lit(1)).alias("rows"), spend.alias("spend_usd")).select(
+            F.lit(name).alias("table_name"), "rows", "spend_usd")
+
+    return reduce(DataFrame.unionByName, [totals(name, table) for name, table in tables.items()])
+
 
 INCREMENTAL_GOLD_REFRESH_SQL = gold.lane_kpis_sql(enrich.enriched_sql(incremental.INCREMENTAL_UPSERT_SQL))

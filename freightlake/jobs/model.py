@@ -14,7 +14,7 @@ def eta_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the delay model, record its held-out error next to the median baseline and
     write delay predictions for open shipments."""
     raw, lake = RawTables(spark, source_dir), Lake.for_source(spark, source_dir)
-    enriched = lake.write_table(enriched_plan(raw), "enriched_shipments")
+    enriched = lake.write_table(enriched_plan(raw, raw.customers), "enriched_shipments")
     model = fit_delay_model(enriched)
     metrics = spark.createDataFrame(
         [("trees" if model.pipeline is not None else "median", model.holdout_mae,

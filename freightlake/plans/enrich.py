@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightlake.functions import measures
+from freightlake.operators.latest import distinct_by_key
 from freightlake.operators.references import lookup
 from freightlake.plans.silver import SILVER_SHIPMENTS_SQL
 
@@ -13,22 +15,24 @@ ENRICHED_COLUMNS_ADDED = ["origin_region", "dest_region", "customer_name", "segm
                           "shipment_cost_usd", "shipment_date"]
 
 
-def enrich_shipments(silver: DataFrame, ports: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per silver row with regions, customer attributes and D1-style measures.
+def enrich_shipments(silver: DataFrame, ports: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """One row per silver row with port regions, derived measures and, if given, customer attributes.
 
-    The port dimension is tiny and fixed, so its lookups broadcast. The customer lookup is
-    a left join that Spark sizes at run time; a hot customer is split by adaptive
-    skew-join handling rather than landing in one task.
+    The port dimension is tiny and fixed, so its lookups broadcast. The customers are first cut to one row
+    per id and stored: a join with a stored table, unlike one with an aggregate, lets adaptive execution
+    split the rows of a hot customer over several tasks.
     """
     out = lookup(silver, "origin_port", ports, "port_code", {"region": "origin_region"})
     out = lookup(out, "dest_port", ports, "port_code", {"region": "dest_region"})
-    out = lookup(out, "customer_id", customers, "customer_id",
-                 ["customer_name", "segment", "industry"])
+    if customers is not None:
+        attributes = ["customer_name", "segment", "industry"]
+        stored = distinct_by_key(customers.select("customer_id", *attributes), ["customer_id"]).checkpoint()
+        out = out.join(stored, "customer_id", "left").select(*out.columns, *attributes)
     return out.withColumns({
         "transit_hours": measures.transit_hours(),
         "on_time_flag": measures.on_time_flag(),
         "delivered_flag": measures.delivered_flag(),
-        "shipment_cost_usd": out["total_cost_usd"],
+        "shipment_cost_usd": F.col("total_cost_usd"),
         "shipment_date": measures.shipment_date(),
     })
 

@@ -7,7 +7,7 @@ their rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import measures
@@ -29,6 +29,32 @@ def lane_kpis(enriched: DataFrame) -> DataFrame:
                          measures.money_sum("shipment_cost_usd").alias("total_spend_usd")))
 
 
+def changed_lane_kpis(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lanes whose KPIs were added, changed or removed between two states of the lane table.
+
+    Spend is compared to the cent and means to 1e-6. Removed lanes keep their regions and have no KPIs.
+    """
+    keys, kpis = ["origin_port", "dest_port", "service_level"], ["shipments", "avg_transit_hours", "on_time_rate", "total_spend_usd"]
+    row = F.struct("origin_region", "dest_region", *kpis)
+    sides = before.select(*keys, row.alias("old"), F.lit(None).cast(before.select(row).schema[0].dataType).alias("new")).union(
+        after.select(*keys, F.lit(None).cast(after.select(row).schema[0].dataType), row))
+    both = sides.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+
+    def rounded(side: str):
+        return F.struct(F.col(f"{side}.shipments"), F.round(f"{side}.total_spend_usd", 2))
+
+    def moved(column: str) -> Column:
+        old, new = F.col(f"old.{column}"), F.col(f"new.{column}")
+        return ~old.isNull().eqNullSafe(new.isNull()) | F.coalesce(F.abs(old - new) > 1e-6, F.lit(False))
+
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+               .when(~rounded("old").eqNullSafe(rounded("new")) | moved("avg_transit_hours") | moved("on_time_rate"), "changed"))
+    region = lambda name: F.when(F.col("new").isNull(), F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
+    return both.withColumn("change", change).where("change IS NOT NULL").select(
+        "origin_port", region("origin_region"), "dest_port", region("dest_region"), "service_level", "change",
+        *[F.col(f"new.{kpi}").alias(kpi) for kpi in kpis])
+
+
 def customer_month_totals(silver: DataFrame) -> DataFrame:
     """Additive totals per (customer_id, month of planned departure), straight from silver.
 

@@ -47,12 +47,12 @@ READ_ONLY_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as a folder of CSV files with a header, replacing earlier files.
+    """Write ``df`` as a folder of CSV files with a header; the folder must be new.
 
     ``single_file`` funnels the write through one task; use it only for small tables.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).options(**WRITE_ONLY_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).options(**WRITE_ONLY_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, fields: list[tuple[str, str]]) -> DataFrame:

@@ -52,7 +52,7 @@ class KeyedLogTable:
             empty = self.spark.createDataFrame([], self.stored)
             return -1, -1, empty
         folded = latest["batch_id"] if latest["batch_id"] is not None else -1
-        return latest["version"], folded, self.snapshots.read(latest["version"])
+        return latest["version"], folded, self.snapshots.read(latest)
 
     def _segments(self, version: int) -> DataFrame | None:
         try:
@@ -79,14 +79,14 @@ class KeyedLogTable:
             tie = [c for c in fields if c not in self.keys]
         return latest_per_key(rows, self.keys, order, tie), version, folded
 
-    def keys_present(self) -> DataFrame:
-        """Distinct keys over the snapshot and its open segments (reads the key columns only)."""
+    def keys_present(self, among: DataFrame) -> DataFrame:
+        """Those keys of ``among`` that the table holds (reads the key columns only)."""
         version, folded, base = self._snapshot()
         rows = base.select(*self.keys)
         log = self._segments(version)
         if log is not None:
             rows = rows.unionByName(log.filter(F.col(EPOCH) > folded).select(*self.keys))
-        return rows.distinct()
+        return rows.join(among.select(*self.keys), self.keys, "left_semi").distinct()
 
     def read(self) -> DataFrame:
         """Current rows: the newest per key over the snapshot and its open segments."""

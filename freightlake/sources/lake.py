@@ -1,8 +1,10 @@
-"""Lake tables: Parquet datasets under one root folder, registered in the session catalog.
+"""Lake tables: Parquet datasets under one root folder, published in the session catalog.
 
-Every job writes its tables below a lake root. The root is ``spark.freightlake.lake.dir`` when
-the session sets it; otherwise a folder below the session's warehouse directory, one per
-source folder and library version, so that runs over different inputs never share state.
+Every run writes a table into a folder of its own and then points the catalog table at it. A result
+that is still being read keeps its files, and runs side by side do not disturb each other; old folders
+are left for a retention job to remove. The root is ``spark.freightlake.lake.dir`` when the session sets
+it; otherwise a folder below the session's warehouse directory, one per source folder and library version,
+so that runs over different inputs never share state.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import threading
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +23,7 @@ from freightlake.session import ensure_checkpoint_dir
 LAKE_DIR_CONF = "spark.freightlake.lake.dir"
 DATABASE_CONF = "spark.freightlake.database"
 DEFAULT_DATABASE = "freightlake"
+_PUBLISHING = threading.Lock()
 
 
 def _source_tag(source_dir: str) -> str:
@@ -31,13 +36,13 @@ def _source_tag(source_dir: str) -> str:
 class Lake:
     """A root folder holding the bronze, silver, gold, stage and serving tables of a run."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.register = register
-        # Tables are registered in a database of their own, so replacing one never touches a
-        # table of the same name that belongs to someone else.
-        self.database = spark.conf.get(DATABASE_CONF, DEFAULT_DATABASE)
+        # Each lake has a database of its own, so publishing a table never replaces one of the
+        # same name that belongs to someone else.
+        prefix = spark.conf.get(DATABASE_CONF, DEFAULT_DATABASE)
+        self.database = re.sub(r"\W", "_", f"{prefix}_{os.path.basename(self.root)}").lower()
         ensure_checkpoint_dir(spark, f"{self.root}/_checkpoints")
 
     @classmethod
@@ -52,33 +57,31 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                    dynamic_partitions: bool = False, format: str = "parquet") -> DataFrame:
-        """Replace table ``name`` with the rows of ``df`` and return the table as read back.
-
-        ``df`` must not read the table it replaces; cut its lineage first (for example
-        with ``checkpoint()``) when it does. With ``dynamic_partitions`` only the
-        partitions present in ``df`` are replaced.
-        """
-        path = self.path(name)
-        writer = df.write.mode("overwrite").format(format).option("path", path)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if dynamic_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        if self.register:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-            writer.saveAsTable(f"`{self.database}`.`{name}`")
-        else:
-            writer.save()
-        return self.read_table(name, schema=df.schema if partition_by else None, format=format)
-
-    def read_table(self, name: str, schema=None, format: str = "parquet") -> DataFrame:
-        reader = self.spark.read.format(format)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.path(name))
-
-    def replace_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Create or replace table ``name`` from a query, schema included."""
-        return self.write_table(df, name)
+    def new_folder(self, name: str) -> str:
+        """A path below ``name`` that no other run uses."""
+        return self.path(f"{name}/run-{uuid4().hex}")
+
+    def write_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the new contents of table ``name``; returns the rows as written."""
+        folder = self.new_folder(name)
+        df.write.partitionBy(*(partition_by or [])).parquet(folder)
+        self.publish(name, folder, partitioned=bool(partition_by))
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def create_database(self) -> None:
+        """Make sure that the lake's catalog database exists."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+
+    def publish(self, name: str, folder: str, partitioned: bool = False) -> None:
+        """Make the Parquet files in ``folder`` the contents of the catalog table ``name``."""
+        table = f"`{self.database}`.`{name}`"
+        with _PUBLISHING:
+            self.create_database()
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its files stay
+            self.spark.catalog.createTable(table, path=folder, source="parquet")
+            if partitioned:
+                self.spark.catalog.recoverPartitions(table)
+
+    def read_table(self, name: str) -> DataFrame:
+        """The published contents of table ``name``."""
+        return self.spark.table(f"`{self.database}`.`{name}`")

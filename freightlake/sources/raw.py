@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.schemas import RAW_TABLES, SHIPMENT_COLUMNS
-
 
 def raw_path(source_dir: str, name: str) -> str:
     """Location of raw table ``name`` under ``source_dir``."""
@@ -14,16 +14,24 @@ def raw_path(source_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with the schema stored in its files.
+    """Scan one raw table as it is stored, undeclared columns included."""
+    return spark.read.parquet(raw_path(source_dir, name))
+
 
-    The columns are reselected in declared order so that later unions by position and
-    the serving schemas never depend on the physical column order of the files.
+def file_state(spark: SparkSession, source_dir: str, names: list[str],
+               until: dt.datetime | None = None) -> tuple[str, dt.datetime | None]:
+    """A hash over path, size and time of the tables' files, and the newest file's time.
+
+    Only the file listing is read. With ``until``, files written later are left out, which tells
+    whether a source has only gained files since then.
     """
-    df = spark.read.parquet(raw_path(source_dir, name))
-    declared = [col for col, _ in RAW_TABLES.get(name, [])]
-    if declared and all(col in df.columns for col in declared):
-        return df.select(*declared)
-    return df
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([raw_path(source_dir, name) for name in names]).select("path", "length", "modificationTime"))
+    if until is not None:
+        files = files.where(F.col("modificationTime") <= F.lit(until))
+    count, mixed, newest = files.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modificationTime))"),
+                                     F.max("modificationTime")).first()
+    return f"{count}-{(mixed or 0) & 0xFFFFFFFFFFFFFFFF:016x}", newest
 
 
 class RawTables:
@@ -56,10 +64,6 @@ class RawTables:
     def changes(self) -> DataFrame:
         return self.table("shipment_changes")
 
-    def change_batch_rows(self) -> DataFrame:
-        """Change rows with their batch id, the 17 shipment columns first."""
-        return self.changes.select(*SHIPMENT_COLUMNS, F.col("batch_id"), F.col("ingested_at"))
-
 
 def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Scan a catalog table by name, qualified by ``namespace`` (``catalog.schema``) if given."""
@@ -68,20 +72,33 @@ def read_table(spark: SparkSession, name: str, namespace: str | None = None) ->
 
 def conform(df: DataFrame, fields: list[tuple[str, str]], optional: set[str] | frozenset = frozenset(),
             table_name: str = "input") -> DataFrame:
-    """Bind rows to a declared schema: columns by name, in declared order, cast to type.
+    """Bind rows to a declared schema: the declared columns only, in order and type.
 
-    Every declared column not in ``optional`` is required; a NULL there fails the job when
-    the row is read (``raise_error``), so bad input never passes silently. A declared
-    column missing from ``df`` is an error at once.
+    Adds ``missing_fields``: the names of the row's required columns that are NULL, joined by commas, and
+    empty for a complete row. Columns not in ``optional`` are required. A declared column that is absent is
+    an error at once, a value that cannot be converted when it is read.
     """
     missing = [name for name, _ in fields if name not in df.columns]
     if missing:
         raise ValueError(f"{table_name} lacks declared columns: {', '.join(missing)}")
-    out = []
-    for name, dtype in fields:
-        value = F.col(name).cast(dtype)
-        if name not in optional:
-            value = F.when(value.isNull(), F.raise_error(
-                F.lit(f"{table_name}.{name} is required but NULL")).cast(dtype)).otherwise(value)
-        out.append(value.alias(name))
-    return df.select(*out)
+    gaps = [F.when(F.col(name).isNull(), F.lit(name)) for name, _ in fields if name not in optional]
+    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in fields],
+                     F.concat_ws(",", *gaps).alias("missing_fields"))
+
+
+class CatalogTables(RawTables):
+    """The five raw tables read by name from a catalog namespace."""
+
+    def __init__(self, spark: SparkSession, namespace: str, source_dir: str):
+        super().__init__(spark, source_dir)
+        self.namespace = namespace
+
+    def register(self, names: list[str]) -> None:
+        """Register the source folder's files under the names that the namespace lacks."""
+        for name in names:
+            if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+                self.spark.catalog.createTable(f"{self.namespace}.{name}", path=raw_path(self.source_dir, name), source="parquet")
+            self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, name, self.namespace)

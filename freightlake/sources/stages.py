@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def export_stage(df: DataFrame, stage_root: str, name: str) -> str:
-    """Write ``df`` as Parquet into stage folder ``name``, replacing earlier files."""
-    path = f"{stage_root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def export_stage(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as Parquet files into the new stage folder ``folder`` and return it."""
+    df.write.parquet(folder)
+    return folder
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:

@@ -1,26 +1,27 @@
 """Versioned Parquet tables with a commit log, for restartable incremental loads.
 
-Plain Parquet cannot be updated in place, so a table that is upserted again and again is
-kept as numbered, immutable versions::
+Plain Parquet cannot be updated in place, so a table that is upserted again and again is kept as a
+sequence of immutable versions::
 
-    <path>/version=<n>/         full table contents after commit n
-    <path>/_commits/version=<n>/  one row: version, batch_id, watermark, committed_at
+    <path>/data/<run>/      full table contents of one version
+    <path>/commits/<run>/   one row: version, folder, last batch, watermark, source state, time
 
-A version counts only once its commit row exists, and the commit row is written after the
-data, each by Spark's own output committer. A job that dies between the two leaves an
-uncommitted version folder that the next attempt overwrites. Readers always take the
-highest committed version. Concurrent writers are not supported.
+A version counts only once its commit row exists, which is written after the data. A job that dies
+between the two leaves a folder that nobody reads. Every write has a folder of its own, so writers never
+disturb readers or each other; when two runs commit the same version, the later one counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "version bigint, batch_id bigint, watermark timestamp_ntz, committed_at timestamp_ntz"
+COMMIT_SCHEMA = ("version bigint, folder string, batch_id bigint, watermark timestamp_ntz, source string, "
+                 "changes string, changes_until timestamp, committed_at timestamp_ntz")
 
 
 class VersionedTable:
@@ -30,52 +31,40 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/version={version:010d}"
-
     def commits(self) -> DataFrame:
-        """The commit log, one row per committed version (empty before the first)."""
+        """The commit log, one row per commit (empty before the first)."""
         try:
-            log = self.spark.read.parquet(f"{self.path}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits/*")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return log.select(F.col("version").cast("bigint").alias("version"),
-                          "batch_id", "watermark", "committed_at")
-
-    def latest_commit(self) -> Row | None:
-        """The newest commit row; the log has one small row per version."""
-        rows = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """Contents of ``version``, or of the newest committed version."""
-        if version is None:
-            latest = self.latest_commit()
-            if latest is None:
-                raise ValueError(f"no committed version under {self.path}")
-            version = latest["version"]
-        return self.spark.read.parquet(self.version_path(version))
-
-    def write_version(self, df: DataFrame, version: int) -> DataFrame:
-        """Write the data of ``version`` (not yet visible to readers) and return it."""
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        return self.spark.read.parquet(self.version_path(version))
-
-    def record_commit(self, version: int, batch_id: int | None = None,
-                      watermark: dt.datetime | None = None) -> None:
+
+    def latest_commit(self, source: str | None = None) -> Row | None:
+        """The newest commit, or the newest of those that started from this ``source`` state."""
+        log = self.commits() if source is None else self.commits().where(F.col("source") == source)
+        return log.orderBy(F.desc("version"), F.desc("committed_at")).first()
+
+    def read(self, commit: Row | None = None) -> DataFrame:
+        """Contents of ``commit``, or of the newest one."""
+        commit = commit or self.latest_commit()
+        if commit is None:
+            raise ValueError(f"no committed version under {self.path}")
+        return self.spark.read.parquet(commit["folder"])
+
+    def write_version(self, df: DataFrame) -> str:
+        """Write the data of a new version, not yet visible to readers; returns its folder."""
+        folder = f"{self.path}/data/{uuid4().hex}"
+        df.write.parquet(folder)
+        return folder
+
+    def record_commit(self, folder: str, version: int, batch_id: int | None = None,
+                      watermark: dt.datetime | None = None, source: str | None = None,
+                      changes: tuple[str | None, dt.datetime | None] = (None, None)) -> Row:
         """Make a written version visible by adding its commit row."""
-        entry = self.spark.createDataFrame(
-            [(batch_id, watermark, dt.datetime.now().replace(microsecond=0))],
-            "batch_id bigint, watermark timestamp_ntz, committed_at timestamp_ntz")
-        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/version={version}")
-
-    def commit(self, df: DataFrame, version: int, batch_id: int | None = None,
-               watermark: dt.datetime | None = None) -> DataFrame:
-        """Write ``df`` as ``version``, then record the commit; returns the new contents.
-
-        Re-committing an existing version number overwrites it, which makes a replayed
-        step idempotent as long as it recomputes the same rows.
-        """
-        written = self.write_version(df, version)
-        self.record_commit(version, batch_id, watermark)
-        return written
+        row = (version, folder, batch_id, watermark, source, *changes, dt.datetime.now())
+        entry = self.spark.createDataFrame([row], COMMIT_SCHEMA)
+        entry.coalesce(1).write.parquet(f"{self.path}/commits/{uuid4().hex}")
+        return entry.first()
+
+    def commit(self, df: DataFrame, version: int, **state) -> Row:
+        """Write ``df`` as ``version`` and commit it; ``state`` goes to :meth:`record_commit`."""
+        return self.record_commit(self.write_version(df), version, **state)

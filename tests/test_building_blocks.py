@@ -13,17 +13,14 @@ from freightlake.schemas import PORT_FIELDS
 from freightlake.sources.raw import conform, read_table
 
 
-def test_conform_casts_orders_and_requires(spark):
+def test_conform_orders_columns_and_names_gaps(spark):
     df = spark.createDataFrame([("EMEA", "Port 1", "P001", "Italy")],
                                "region string, port_name string, port_code string, country string")
     out = conform(df, PORT_FIELDS)
-    assert out.columns == [name for name, _ in PORT_FIELDS]
-    assert out.first().port_code == "P001"
-    with_null = spark.createDataFrame([("P002", "Port 2", None, None)],
-                                      "port_code string, port_name string, country string, region string")
-    assert conform(with_null, PORT_FIELDS, optional={"country", "region"}).count() == 1
-    with pytest.raises(Exception):
-        conform(with_null, PORT_FIELDS).collect()
+    assert out.columns == [name for name, _ in PORT_FIELDS] + ["missing_fields"]
+    with_null = df.withColumns({"country": F.lit(None).cast("string"), "region": F.lit(None).cast("string")})
+    assert {r.missing_fields for r in conform(with_null, PORT_FIELDS).collect()} == {"country,region"}
+    assert {r.missing_fields for r in conform(with_null, PORT_FIELDS, optional={"country", "region"}).collect()} == {""}
     with pytest.raises(ValueError):
         conform(df.drop("region"), PORT_FIELDS)
 

@@ -59,7 +59,7 @@ def test_versioned_table_commits(spark):
     table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="vt-"), "t"))
     assert table.latest_commit() is None
     table.commit(spark.range(3), 0, batch_id=None)
-    table.write_version(spark.range(10), 1)  # written but never committed
+    table.write_version(spark.range(10))  # written but never committed
     assert table.latest_commit()["version"] == 0
     assert table.read().count() == 3
     table.commit(spark.range(5), 1, batch_id=7)
@@ -106,7 +106,7 @@ def test_keyed_log_table_compaction_and_replay(spark):
     # Replaying an epoch that was already folded into a snapshot changes nothing.
     table.append(spark.createDataFrame([("k1", 40), ("n4", 4)], schema), 4)
     assert {r.k: r.v for r in table.read().collect()} == model
-    assert sorted(r.k for r in table.keys_present().collect()) == sorted(model)
+    assert {r.k for r in table.keys_present(spark.createDataFrame([("k1", 0), ("x", 0)], schema)).collect()} == {"k1"}
 
 
 def test_keyed_log_table_keeps_newer_rows_by_order(spark):
