@@ -1,7 +1,8 @@
 """Streaming jobs over the raw folder: the event file and the change file read as streams.
 
-Each job keeps its checkpoint and tables in the lake of the source folder, so a rerun
-resumes from the checkpoint and only processes files it has not seen.
+Each job keeps its checkpoint and tables in the lake of the source folder. A rerun over the same files
+resumes from the checkpoint; replaced files start the job afresh. For a landing folder that keeps gaining
+files, call the functions of :mod:`freightlake.streaming.jobs` with a checkpoint of your own.
 """
 
 from __future__ import annotations
@@ -10,20 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.jobs.batch import silver_plan
 from freightlake.sources.lake import Lake
-from freightlake.sources.raw import RawTables
+from freightlake.sources.raw import RawTables, file_state
 from freightlake.streaming import jobs as streaming
-from freightlake.streaming.sources import change_stream, event_stream
+from freightlake.streaming.sources import change_stream, event_stream, land_by_receipt
 
 
-def _paths(spark: SparkSession, source_dir: str, name: str) -> tuple[Lake, str, str]:
+def _paths(spark: SparkSession, source_dir: str, name: str, *inputs: str) -> tuple[Lake, str, str]:
     lake = Lake.for_source(spark, source_dir)
-    return lake, lake.path(f"streams/{name}/table"), lake.path(f"streams/{name}/checkpoint")
+    state = file_state(spark, source_dir, list(inputs) or ["raw_events"])[0]
+    return lake, lake.path(f"streams/{name}/{state}/table"), lake.path(f"streams/{name}/{state}/checkpoint")
 
 
 def stream_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop repeated and re-sent events from the event stream into silver_events."""
     lake, table, checkpoint = _paths(spark, source_dir, "silver_events")
-    return streaming.stream_event_dedup(event_stream(spark, source_dir), table, checkpoint)
+    passed = streaming.stream_event_dedup(event_stream(spark, source_dir), table, checkpoint)
+    if not passed.isEmpty():
+        lake.publish("silver_events", table, partitioned=True)
+    return passed
 
 
 def stream_latest_event_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,22 +47,29 @@ def stream_exception_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exception summaries per shipment from the event stream, alerting on the first one."""
     lake, table, checkpoint = _paths(spark, source_dir, "exception_alerts")
     return streaming.stream_exception_alerts(event_stream(spark, source_dir), table,
-                                             lake.path("streams/exception_alerts/alerts"),
+                                             f"{table}-alerts",
                                              checkpoint)
 
 
-def stream_late_event_drop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly port counts from the event stream, dropping events behind the watermark."""
-    lake, table, checkpoint = _paths(spark, source_dir, "late_event_drop")
-    return streaming.stream_late_event_drop(event_stream(spark, source_dir), table, checkpoint)
+def stream_late_event_drop(spark: SparkSession, source_dir: str, chunks: int = 12) -> DataFrame:
+    """Hourly port counts from the event stream, dropping events behind the watermark.
+
+    Events can only be late if the stream arrives in pieces, so the stored events are first laid out in
+    ``chunks`` pieces in their order of receipt.
+    """
+    run = Lake.for_source(spark, source_dir).new_folder("streams/late_event_drop")
+    land_by_receipt(RawTables(spark, source_dir).events, f"{run}/feed", chunks)
+    stream = event_stream(spark, f"{run}/feed/*", file_glob=None, max_files_per_trigger=1)
+    return streaming.stream_late_event_drop(stream, f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver kept current from the change feed, never letting an older version win."""
-    lake, table, checkpoint = _paths(spark, source_dir, "silver_shipments")
+    lake, table, checkpoint = _paths(spark, source_dir, "silver_shipments", "raw_shipments", "raw_ports",
+                                     "shipment_changes")
     raw = RawTables(spark, source_dir)
-    return streaming.stream_silver_upsert(change_stream(spark, source_dir), raw.ports,
-                                          silver_plan(raw), table, checkpoint)
+    return lake.write_table(streaming.stream_silver_upsert(
+        change_stream(spark, source_dir), raw.ports, silver_plan(raw), table, checkpoint), "silver_shipments")
 
 
 # --- in SQL: what each stream holds once it has consumed the whole input ---------

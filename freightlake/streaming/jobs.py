@@ -33,11 +33,15 @@ def _run(spark: SparkSession, query_builder, checkpoint: str, name: str) -> None
     heap; the provider is switched from the default heap store unless the session chose
     one. A checkpoint keeps the provider it was started with.
     """
-    if spark.conf.get(STATE_STORE_CONF, HEAP_PROVIDER) == HEAP_PROVIDER:
+    chosen = spark.conf.get(STATE_STORE_CONF, HEAP_PROVIDER)
+    if chosen == HEAP_PROVIDER:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-    query = (query_builder.option("checkpointLocation", checkpoint)
-                          .queryName(name).trigger(availableNow=True).start())
-    query.awaitTermination()
+    try:
+        query = (query_builder.option("checkpointLocation", checkpoint)
+                              .queryName(name).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, chosen)
 
 
 # --- event dedup ---------------------------------------------------------------------
@@ -157,7 +161,7 @@ def stream_exception_alerts(events: DataFrame, table_path: str, alerts_path: str
         updates = batch.select("shipment_id", "exceptions", "first_exception_ts",
                                F.col("__last.event_ts").alias("last_exception_ts"),
                                F.col("__last.event_location_port").alias("last_exception_port"))
-        known = table.keys_present().select(F.col("shipment_id").alias("__sid"))
+        known = table.keys_present(updates).select(F.col("shipment_id").alias("__sid"))
         alerts = updates.join(known, updates["shipment_id"] == known["__sid"], "left_anti")
         (alerts.select("shipment_id", F.col("first_exception_ts").alias("alert_ts"),
                        F.lit(epoch).cast("bigint").alias("epoch"))

@@ -1,31 +1,16 @@
-"""The late-event stream over a receipt-ordered feed matches a brute-force watermark replay."""
+"""The late-event stream over a feed in order of receipt matches a brute-force watermark replay."""
 
 from __future__ import annotations
 
 import datetime as dt
-import importlib
 import os
-import sys
 import tempfile
 from collections import Counter
 
-import pytest
-
-REPO = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, REPO)
-late_event_drop = importlib.import_module("_checks.streaming.late_event_drop")
-
-
-@pytest.fixture(scope="module")
-def spark():
-    from freightlake.session import build_session
-    scratch = tempfile.mkdtemp(prefix="late-drop-checks-")
-    session = build_session("local[4]", shuffle_partitions=4, conf={
-        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+from freightlake.jobs import streams
+from freightlake.sources.raw import RawTables
+from freightlake.streaming import jobs as streaming
+from freightlake.streaming.sources import event_stream, land_by_receipt
 
 
 def _replay(chunks, lateness):
@@ -56,27 +41,19 @@ def _replay(chunks, lateness):
     return dict(emitted)
 
 
-def test_matches_watermark_replay(spark):
-    from freightlake.sources.raw import RawTables
-    from freightlake.streaming import jobs as streaming
-    from freightlake.streaming.sources import event_stream
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_matches_watermark_replay(spark, sf_medium):
     run = tempfile.mkdtemp(prefix="late-drop-run-")
-    late_event_drop.land_feed(RawTables(spark, source).events, f"{run}/feed")
-    chunk_dirs = sorted(os.listdir(f"{run}/feed"))
+    land_by_receipt(RawTables(spark, sf_medium).events.coalesce(1), f"{run}/feed", 8)
     chunks = [[(r.event_location_port, r.event_ts) for r in
                spark.read.parquet(f"{run}/feed/{name}").select("event_location_port", "event_ts").collect()]
-              for name in chunk_dirs]
+              for name in sorted(os.listdir(f"{run}/feed"))]
+    assert sum(map(len, chunks)) == RawTables(spark, sf_medium).events.count()
     stream = event_stream(spark, f"{run}/feed/*", file_glob=None, max_files_per_trigger=1)
     out = streaming.stream_late_event_drop(stream, f"{run}/table", f"{run}/checkpoint")
     got = {(r.event_location_port, r.window_start): r.events for r in out.collect()}
-    expected = _replay(chunks, dt.timedelta(days=2))
-    assert got == expected
-    total = sum(len(c) for c in chunks)
-    assert sum(got.values()) < total
+    assert got == _replay(chunks, dt.timedelta(days=2))
+    assert sum(got.values()) < sum(map(len, chunks))
 
 
-def test_registered_query_runs(spark):
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    out = late_event_drop.stream_late_event_drop(spark, source)
-    assert out.count() > 0
+def test_job_lays_out_the_stored_events(spark, sf_small):
+    assert streams.stream_late_event_drop(spark, sf_small, chunks=3).count() > 0
