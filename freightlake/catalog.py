@@ -2,51 +2,16 @@
 
 from __future__ import annotations
 
+import inspect
+
 from freightlake.jobs import batch, incremental, model, reports, streams
 
-JOBS = {
-    "bronze_ingest": batch.bronze_ingest,
-    "csv_round_trip": batch.csv_round_trip,
-    "silver_shipments": batch.silver_shipments,
-    "enriched_shipments": batch.enriched_shipments,
-    "lane_kpis": batch.lane_kpis,
-    "customer_monthly_kpis": batch.customer_monthly_kpis,
-    "latest_event_status": batch.latest_event_status,
-    "full_refresh": batch.full_refresh,
-    "customer_dimension": batch.customer_dimension,
-    "port_dimension": batch.port_dimension,
-    "rejected_shipments": batch.rejected_shipments,
-    "event_dedup": batch.event_dedup,
-    "archive_events_by_day": batch.archive_events_by_day,
-    "quality_checks": batch.quality_checks,
-    "export_gold_stages": batch.export_gold_stages,
-    "serve_lane_kpis": batch.serve_lane_kpis,
-    "serve_customer_kpis": batch.serve_customer_kpis,
-    "serve_event_status": batch.serve_event_status,
-    "reconcile_serving_load": batch.reconcile_serving_load,
-    "silver_upsert": incremental.silver_upsert,
-    "incremental_upsert": incremental.incremental_upsert,
-    "watermark_incremental_load": incremental.watermark_incremental_load,
-    "incremental_gold_refresh": incremental.incremental_gold_refresh,
-    "stream_event_dedup": streams.stream_event_dedup,
-    "stream_latest_event_status": streams.stream_latest_event_status,
-    "stream_port_hourly_events": streams.stream_port_hourly_events,
-    "stream_exception_alerts": streams.stream_exception_alerts,
-    "stream_late_event_drop": streams.stream_late_event_drop,
-    "stream_silver_upsert": streams.stream_silver_upsert,
-    "eta_delay_model": model.eta_delay_model,
-}
-JOBS.update({name: getattr(reports, name) for name in [
-    "top_spend_lanes", "region_pair_kpis", "lane_kpi_rollup", "lane_unit_costs",
-    "arrival_delay_by_lane", "transit_percentiles_by_lane", "approx_transit_percentiles_by_lane",
-    "approx_distinct_customers_per_lane", "lane_rolling_volume", "lane_network_hops",
-    "customer_segment_monthly", "customer_lifetime_summary", "top_customers_by_spend",
-    "customer_spend_month_over_month", "unknown_customer_shipments",
-    "on_time_by_container_service", "port_throughput_daily", "status_distribution_monthly",
-    "overdue_shipments", "shipment_version_history", "status_transitions", "unknown_port_report",
-    "latest_shipment_versions", "known_port_shipments", "freight_rating_check", "preview_rows",
-    "shipments_without_events", "status_vs_latest_event", "event_type_daily_counts",
-    "event_latency_report", "port_exception_rates", "approx_port_daily_shipments", "orphan_events",
-    "invalid_weight_count", "invalid_weight_rows", "duplicate_key_count", "duplicate_shipment_ids",
-    "required_field_violations", "schema_drift_check", "lane_monthly_kpis", "port_dwell_hours",
-]})
+
+def _jobs(module) -> dict:
+    """The functions that a job module defines with the signature job(spark, source_dir)."""
+    return {name: job for name, job in inspect.getmembers(module, inspect.isfunction)
+            if job.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(job).parameters)[:2] == ["spark", "source_dir"]}
+
+
+JOBS = {name: job for module in (batch, incremental, model, reports, streams) for name, job in _jobs(module).items()}

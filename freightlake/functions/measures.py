@@ -83,9 +83,9 @@ def rate(flag: str | Column) -> Column:
     return F.avg(_col(flag))
 
 
-def two_place_sum(c: str | Column) -> Column:
-    """Exact sum of a quantity recorded with two decimals (money, kilograms), as a double."""
-    return money_sum(c)
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a quantity such as kilograms with up to six decimals, free of rounding, as a double."""
+    return F.sum(_col(c).cast("decimal(24,6)")).cast("double")
 
 
 def truncate_to_hour(c: str | Column) -> Column:
@@ -109,3 +109,11 @@ def add_duration(ts: str | Column, days: int | Column = 0, hours: int | Column =
     def lit(v):
         return v if isinstance(v, Column) else F.lit(v)
     return _col(ts) + F.make_dt_interval(lit(days), lit(hours), lit(minutes), F.lit(0))
+
+
+def approx_distinct(column: str, precision: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values, from a sketch that merges between tasks.
+
+    With 2^14 buckets the error stays near one percent, and small groups are counted exactly.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)), F.lit(0)).cast("bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.jobs.batch import enriched_plan, silver_plan
-from freightlake.plans import checks, customers, events, gold, lanes, shipments
+from freightlake.plans import checks, customers, events, gold, history, lanes, shipments
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables
 
@@ -250,3 +250,19 @@ def lane_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def port_dwell_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per port: mean and worst hours from a shipment's first Loaded to first Departed scan there."""
     return events.port_dwell_hours(_raw(spark, source_dir).events)
+
+
+def in_transit_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments and weight under way to each port on each day, to plan terminal capacity."""
+    return history.in_transit_daily(silver_plan(_raw(spark, source_dir)))
+
+
+def backfill_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment milestones completed from tracking scans, so that transit covers more shipments."""
+    raw = _raw(spark, source_dir)
+    return history.backfill_milestones(silver_plan(raw), raw.events)
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each starting month ship again later, and what they spend."""
+    return history.customer_retention_cohorts(silver_plan(_raw(spark, source_dir)))

@@ -5,28 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK = 100_000
+CHUNK = 100_000
 
 
-def replicate_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def replicate_rows(df: DataFrame, count_col: str, chunk: int = CHUNK) -> DataFrame:
     """Each row repeated ``count_col`` times (rows with a count of 0 or less vanish).
 
-    Counts up to ``chunk`` expand in place. Larger counts are first cut into chunks that a
-    round-robin shuffle spreads over tasks, so a row repeated a billion times is not
-    generated by a single task.
+    Counts are first cut into pieces of at most ``chunk``, which are then expanded one by one, so the
+    copies of a row are never held in one array.
     """
     cols = [c for c in df.columns if c != count_col]
-    n = F.col(count_col).cast("long")
-    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small = (df.filter(n <= chunk)
-               .select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("__copy"))
-               .drop("__copy"))
-    pieces = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
-    big = (df.filter(n > chunk)
-             .select(*cols, n.alias("__n"), F.explode(pieces).alias("__piece"))
-             .withColumn("__m", F.least(F.lit(chunk).cast("long"),
-                                        F.col("__n") - F.col("__piece") * chunk))
-             .repartition(spread)
-             .select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("__m").cast("int"))).alias("__copy"))
-             .drop("__copy"))
-    return small.unionByName(big)
+    starts = F.sequence(F.lit(0).cast("long"), F.col(count_col).cast("long") - 1, F.lit(chunk).cast("long"))
+    pieces = df.where(F.col(count_col) > 0).select(*cols, count_col, F.explode(starts).alias("__start"))
+    size = F.least(F.lit(chunk), F.col(count_col) - F.col("__start")).cast("int")
+    return pieces.select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("__copy")).drop("__copy")

@@ -57,20 +57,10 @@ def port_exception_rates(events: DataFrame) -> DataFrame:
 
 
 def approx_port_daily_shipments(events: DataFrame) -> DataFrame:
-    """Per port and event day: event rows and the number of distinct shipments scanned.
-
-    The count is exact, which is within any error allowance. A distinct-count sketch was
-    the first design, and measured worse on both counts: Spark's HyperLogLog++ keeps a
-    dense register array per group in every partial aggregate (2^14 registers at the
-    precision a 5% bound needs), so with many (port, day) groups per task the partial
-    aggregates outweigh the distinct (group, shipment) pairs they replace, and on groups of
-    two or three shipments one hash collision already breaks a relative bound. Spark plans
-    the exact count as two map-side-combined aggregations: first by (group, shipment),
-    then by group, so a hot port or day is never gathered in one task.
-    """
+    """Per port and event day: event rows and an estimate of the distinct shipments scanned."""
     return (events.groupBy("event_location_port", F.col("event_ts").cast("date").alias("day"))
                   .agg(F.count(F.lit(1)).alias("events"),
-                       F.countDistinct("shipment_id").alias("approx_shipments")))
+                       measures.approx_distinct("shipment_id").alias("approx_shipments")))
 
 
 def orphan_events(events: DataFrame, shipments: DataFrame, changes: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def lane_unit_costs(silver: DataFrame) -> DataFrame:
     """Per lane and container type: weight, spend, spend per tonne, mean cost per km."""
     return (silver.groupBy("origin_port", "dest_port", "container_type")
                   .agg(F.count(F.lit(1)).alias("shipments"),
-                       measures.two_place_sum("weight_kg").alias("total_weight_kg"),
+                       measures.exact_sum("weight_kg").alias("total_weight_kg"),
                        measures.money_sum("total_cost_usd").alias("total_spend_usd"),
                        F.avg(F.col("total_cost_usd") / F.col("distance_km")).alias("avg_cost_per_km_usd"))
                   .withColumn("spend_per_tonne_usd",
@@ -105,16 +105,10 @@ def approx_transit_percentiles_by_lane(silver: DataFrame,
 
 
 def approx_distinct_customers_per_lane(silver: DataFrame) -> DataFrame:
-    """Per lane: shipments and the number of distinct customers.
-
-    Counted exactly, in two map-side-combined aggregations, for the reasons given in
-    :func:`freightlake.plans.events.approx_port_daily_shipments`: a dense sketch per lane
-    costs more than the distinct (lane, customer) pairs, and cannot bound the relative
-    error of lanes with two or three customers.
-    """
+    """Per lane: shipments and an estimate of its distinct customers (mergeable HLL sketch)."""
     return (silver.groupBy("origin_port", "dest_port")
                   .agg(F.count(F.lit(1)).alias("shipments"),
-                       F.countDistinct("customer_id").alias("approx_customers")))
+                       measures.approx_distinct("customer_id").alias("approx_customers")))
 
 
 def lane_rolling_volume(silver: DataFrame, days: int = 28) -> DataFrame:

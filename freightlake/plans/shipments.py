@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from freightlake.functions import measures, rating
 from freightlake.operators.preview import preview
 from freightlake.operators.references import reference_flag, require_reference
-from freightlake.operators.sequences import consecutive_pairs
 from freightlake.plans.enrich import enriched_sql
 from freightlake.plans.gold import LATEST_EVENT_STATUS_SQL
 from freightlake.plans.silver import (SHIP_COLS_SQL, SILVER_SHIPMENTS_SQL, TIE_ORDER_SQL,
@@ -81,14 +80,16 @@ def shipment_version_history(shipments: DataFrame) -> DataFrame:
 def status_transitions(shipments: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive distinct (updated_at, status) versions.
 
-    Versions are ordered by updated_at, then status by code point; a shipment with a
-    single version contributes nothing. Pairs come from range-partitioned neighbours, so
-    a shipment with an enormous version history is not handled by one task.
+    Versions are ordered by updated_at, then status by code point; a shipment with a single version
+    contributes nothing. A shipment has only a few versions, so a window per shipment is small.
     """
     versions = shipments.select("shipment_id", "updated_at", "status").distinct()
-    pairs = consecutive_pairs(versions, "shipment_id", ["updated_at", "status"], "status")
-    return (pairs.groupBy(F.col("from_v").alias("from_status"), F.col("to_v").alias("to_status"))
-                 .agg(F.count(F.lit(1)).alias("transitions")))
+    in_order = Window.partitionBy("shipment_id").orderBy("updated_at", "status")
+    return (versions.where("shipment_id IS NOT NULL")
+                    .select(F.lag("status").over(in_order).alias("from_status"), F.col("status").alias("to_status"),
+                            F.row_number().over(in_order).alias("__number"))
+                    .where("__number > 1").groupBy("from_status", "to_status")
+                    .agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def unknown_port_report(shipments: DataFrame, ports: DataFrame) -> DataFrame:

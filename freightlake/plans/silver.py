@@ -55,32 +55,25 @@ def port_dimension(ports: DataFrame) -> DataFrame:
 def rejected_shipments(shipments: DataFrame, ports: DataFrame) -> DataFrame:
     """Every raw row occurrence silver does not keep, with the first rule it fails.
 
-    Reasons, in order: invalid_weight, unknown_origin_port, unknown_dest_port, superseded.
-    Invalid rows are classified row by row. Valid rows are counted per distinct content
-    (map-side combined) and compared with the row silver keeps for their shipment; every
-    copy except one kept copy is superseded and re-expanded to its number of occurrences.
-    No step gathers all rows of one shipment in one task.
+    Reasons, in order: invalid_weight, unknown_origin_port, unknown_dest_port, superseded. The raw rows are
+    read once and counted per distinct content. The row that silver keeps for a shipment is found among
+    these counts and taken off; what is left is expanded to its number of occurrences.
     """
     flagged = reference_flag(shipments.select(*SHIPMENT_COLUMNS), "origin_port", ports,
                              "port_code", "__origin_ok")
     flagged = reference_flag(flagged, "dest_port", ports, "port_code", "__dest_ok")
-    weight_ok = F.coalesce(F.col("weight_kg") > 0, F.lit(False))
-    valid = weight_ok & F.col("__origin_ok") & F.col("__dest_ok")
-    reason = (F.when(~weight_ok, "invalid_weight")
+    reason = (F.when(~F.coalesce(F.col("weight_kg") > 0, F.lit(False)), "invalid_weight")
                .when(~F.col("__origin_ok"), "unknown_origin_port")
-               .otherwise("unknown_dest_port"))
-    invalid = flagged.filter(~valid).select(*SHIPMENT_COLUMNS, reason.alias("reject_reason"))
-
-    valid_rows = flagged.filter(valid).select(*SHIPMENT_COLUMNS)
-    kept = newest_versions(valid_rows).select(
+               .when(~F.col("__dest_ok"), "unknown_dest_port"))
+    counted = (flagged.groupBy(*SHIPMENT_COLUMNS, reason.alias("reject_reason"))
+                      .agg(F.count(F.lit(1)).alias("__n")).checkpoint())
+    kept = newest_versions(counted.where("reject_reason IS NULL").select(*SHIPMENT_COLUMNS)).select(
         F.col("shipment_id").alias("__sid"), F.struct(*SHIPMENT_COLUMNS).alias("__kept"))
-    copies = valid_rows.groupBy(*SHIPMENT_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
-    matched = copies.join(kept, copies["shipment_id"] == kept["__sid"], "left")
-    is_kept = F.struct(*SHIPMENT_COLUMNS).eqNullSafe(F.col("__kept"))
-    surplus = matched.select(*SHIPMENT_COLUMNS,
+    matched = counted.join(kept, counted["shipment_id"].eqNullSafe(kept["__sid"]), "left")
+    is_kept = F.col("reject_reason").isNull() & F.struct(*SHIPMENT_COLUMNS).eqNullSafe(F.col("__kept"))
+    surplus = matched.select(*SHIPMENT_COLUMNS, F.coalesce("reject_reason", F.lit("superseded")).alias("reject_reason"),
                              (F.col("__n") - F.when(is_kept, 1).otherwise(0)).alias("__n"))
-    superseded = replicate_rows(surplus, "__n").withColumn("reject_reason", F.lit("superseded"))
-    return invalid.unionByName(superseded)
+    return replicate_rows(surplus, "__n")
 
 
 TIE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_COLUMNS)

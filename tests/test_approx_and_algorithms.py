@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from freightlake.jobs.batch import silver_plan
 from freightlake.functions import measures
 from freightlake.operators.graph import shortest_hops
 from freightlake.operators.percentiles import nearest_rank
+from freightlake.plans import shipments
 from freightlake.sources.raw import RawTables
 
 
@@ -128,25 +129,21 @@ def test_replicate_rows_small_and_chunked(spark):
     assert got == ["b"] + ["c"] * 3 + ["d"] * 25
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_consecutive_pairs_match_sorted_neighbours(spark, partitions):
-    from freightlake.operators.sequences import consecutive_pairs
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_status_transitions_follow_sorted_versions(spark, reuse):
     rng = random.Random(5)
-    # One key far larger than the others, so it spans several range partitions.
-    rows = [("hot", i, rng.choice("ABC")) for i in range(300)]
-    rows += [(f"k{rng.randrange(40)}", rng.randrange(50), rng.choice("ABCD")) for _ in range(400)]
-    rows = list(set(rows))
-    df = spark.createDataFrame(rows, "key string, t int, v string")
-    got = sorted((r.key, r.from_v, r.to_v) for r in
-                 consecutive_pairs(df, "key", ["t", "v"], "v", partitions=partitions).collect())
-    by_key = defaultdict(list)
-    for k, t, v in rows:
-        by_key[k].append((t, v))
-    expected = []
-    for k, items in by_key.items():
-        items.sort()
-        expected += [(k, a[1], b[1]) for a, b in zip(items, items[1:])]
-    assert got == sorted(expected)
+    rows = list({(f"k{rng.randrange(40)}", rng.randrange(50), rng.choice("ABCD")) for _ in range(400)})
+    df = spark.createDataFrame(rows, "shipment_id string, updated_at int, status string")
+    versions = defaultdict(list)
+    for key, t, status in rows:
+        versions[key].append((t, status))
+    expected = Counter((a[1], b[1]) for items in map(sorted, versions.values()) for a, b in zip(items, items[1:]))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {(r.from_status, r.to_status): r.transitions for r in shipments.status_transitions(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == dict(expected)
 
 
 @pytest.mark.parametrize("values", [[3.0], [1.0, 4.0], [5.0, 1.0, 1.0, 9.0, 2.0], [2.0, 2.0, 7.0, 7.0, None]])

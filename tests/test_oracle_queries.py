@@ -7,7 +7,8 @@ import os
 import pytest
 
 from freightlake.jobs import batch, reports
-from freightlake.plans import checks, customers, enrich, events, gold, lanes, shipments, silver
+from freightlake.plans import (checks, customers, enrich, events, gold, history, lanes, shipments,
+                               silver)
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -58,6 +59,10 @@ CASES = [
     (reports.required_field_violations, checks.REQUIRED_FIELD_VIOLATIONS_SQL),
     (reports.lane_monthly_kpis, lanes.LANE_MONTHLY_KPIS_SQL),
     (reports.port_dwell_hours, events.PORT_DWELL_HOURS_SQL),
+    (reports.in_transit_daily, history.IN_TRANSIT_DAILY_SQL),
+    (reports.backfill_milestones, history.BACKFILL_MILESTONES_SQL),
+    (reports.customer_retention_cohorts, history.CUSTOMER_RETENTION_COHORTS_SQL),
+    (batch.shipment_history, history.SHIPMENT_HISTORY_SQL),
 ]
 
 
