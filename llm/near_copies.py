@@ -28,6 +28,7 @@ from llm.storage import written
 WORDS = 5
 TREES, TREE_DEPTH, STEP = 16, 8, 4
 BLOCK_TEXTS = 400
+REMAINDERS = 1 << 20
 WHITE_SPACE = r"\s+"
 SIGNED = "doc_id bigint, text_key bigint, signature binary"
 SORTED = "tree int, path binary, text_key bigint"
@@ -154,7 +155,12 @@ def verified_links(docs: DataFrame, groups: DataFrame, threshold: float) -> Data
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n_blocks"))
     members = groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text_key"), "n_blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    texts = docs.join(members, ["doc_id", "text_key"]).dropDuplicates(["text_key"])
+    # Most texts have no partner. A short list of remainders, of bounded length whatever the input, keeps
+    # them out of the join that follows.
+    remainder = F.pmod("text_key", F.lit(REMAINDERS)).alias("remainder")
+    partners = F.broadcast(groups.select(remainder).distinct())
+    texts = (docs.withColumn("remainder", remainder).join(partners, "remainder", "left_semi")
+             .join(members.hint("merge"), ["doc_id", "text_key"]).dropDuplicates(["text_key"]))
     return (texts.withColumn("other", other).select(
         "root", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "text_key", "text")
         .groupBy("root", "left", "right").applyInArrow(compare, VERIFIED))
