@@ -44,9 +44,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def checked(values: np.ndarray) -> np.ndarray:
-    """Digests whose low 16 bits follow from the others, so that a mix of several is recognised."""
-    high = values >> np.uint64(16) << np.uint64(16)
-    return high | (scramble(high) >> np.uint64(48))
+    """Digests whose low 24 bits follow from the others, so that a mix of several is recognised."""
+    high = values >> np.uint64(24) << np.uint64(24)
+    return high | (scramble(high) >> np.uint64(40))
 
 
 def passage_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,7 @@ def peel(sums: np.ndarray, counts: np.ndarray, starts: np.ndarray, sizes: np.nda
     """
     tables = np.repeat(np.arange(len(sizes)), sizes)
     found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    while True:
+    for _ in range(int(sizes.max(initial=0))):  # a mix taken for a digest would come and go for ever
         single = np.flatnonzero((np.abs(counts) == 1) & (checked(sums) == sums))
         digests, owner, signs = sums[single], tables[single], counts[single]
         own = (cell_numbers(digests, sizes[owner]) + starts[owner] == single).any(0)
