@@ -49,10 +49,11 @@ class FactorizationMachine:
     """Binary classifier on sets of terms: bias, one weight per term, one vector per term."""
 
     factors: int = 8
-    epochs: int = 30
+    epochs: int = 100
     rate: float = 0.1
-    decay: float = 1e-4
+    decay: float = 1e-5
     most_terms: int = 4096
+    surprise: float = 3.0
     seed: int = 7
     vocabulary: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     bias: float = 0.0
@@ -67,7 +68,7 @@ class FactorizationMachine:
         share = labels.mean()
         surprise = (toxic - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
         strongest = np.argsort(-np.abs(surprise), kind="stable")[:self.most_terms]
-        self.vocabulary = np.sort(names[strongest[(np.abs(surprise) > 4)[strongest]]])
+        self.vocabulary = np.sort(names[strongest[(np.abs(surprise) > self.surprise)[strongest]]])
 
     def margin(self, rows: np.ndarray, docs: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of each text, and the sum of its terms' vectors."""
