@@ -85,8 +85,9 @@ class PageTree(HTMLParser):
         if not self.hidden:
             self.runs.append((self.open[-1], data))
 
-    def unknown_decl(self, data: str) -> None:
-        """Marked sections hold no page text."""
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a marked section up to its end mark, or to the page's end; it holds no page text."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def text(self, kept: np.ndarray) -> str:
         """Text of the kept elements: single spaces within blocks and between them."""

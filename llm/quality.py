@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from llm.batches import rows_where, small_batches
 from llm.labelled import held_out, training_texts
-from llm.text_features import text_features
+from llm.text_features import FEATURES, text_features
 
 SCORES = "doc_id bigint, held_out boolean, score double, predicted int"
 
@@ -112,8 +112,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 6000)
     sample = training_texts(docs, labels, "quality", per_class)
     rows = sample.mapInArrow(describe, "features array<double>, label int").toPandas()
     rows = rows.sort_values("label").reset_index(drop=True)
-    features = np.array(rows["features"].tolist(), float).reshape(len(rows), -1)
-    return AdditiveModel().fit(features if len(rows) else text_features(pa.array([""]))[:0], rows["label"].to_numpy(float))
+    features = np.array(rows["features"].tolist(), float).reshape(len(rows), len(FEATURES))
+    return AdditiveModel().fit(features, rows["label"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, keep: float = 0.5) -> DataFrame:
