@@ -213,8 +213,9 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     _, classes = text_classes(docs, threshold, recall)
     first = classes.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     chosen = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("text_key"))
-    return (keyed(docs).join(chosen, ["_id", "text_key"], "left_semi").dropDuplicates(["_id", "text_key"])
-            .select(docs.columns))
+    # the rows travel as one column, so that none of theirs can clash with the keys
+    rows = keyed(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("_id", "text_key", "row")
+    return rows.join(chosen, ["_id", "text_key"], "left_semi").dropDuplicates(["_id", "text_key"]).select("row.*")
 
 
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:

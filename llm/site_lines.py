@@ -28,26 +28,28 @@ def boilerplate_lines(docs: DataFrame, site: str, max_share: float, min_pages: i
               .groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
     return (counts.join(totals, "site").where(F.col("pages") > max_share * F.col("total"))
-            .groupBy("site").agg(F.collect_list("line").alias("_boilerplate")))
+            .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def drop_site_lines(docs: DataFrame, site: str = "source", max_share: float = 0.08, min_pages: int = 5) -> DataFrame:
     """The same rows and columns, with boilerplate lines taken out of `text`, and `n_chars` set anew.
 
-    Adds `lines_dropped`. A line must be on `min_pages` different pages of its site and on more than the
+    Adds `lines_dropped`, in the place of a column of that name. A line must be on `min_pages` different pages of its site and on more than the
     share `max_share` of them. Rows without a site form a site of their own. A null text stays null with
     n_chars 0; a text of boilerplate alone becomes empty; every other line stays as it is, blank ones too.
     """
     found = written(boilerplate_lines(docs, site, max_share, min_pages), "boilerplate-lines")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_boilerplate", line_hash(x)))
-    joined = docs.join(found.withColumnRenamed("site", "_site"),
-                       F.coalesce(docs[site].cast("string"), F.lit("")) == F.col("_site"), "left")
-    dropped = F.coalesce(F.size(lines) - F.size(kept), F.lit(0))
-    text = F.when(F.col("lines_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return (joined.withColumn("lines_dropped", F.when(F.col("_boilerplate").isNull() | F.col("text").isNull(), 0).otherwise(dropped))
-            .withColumn("text", text).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
-            .drop("_site", "_boilerplate"))
+    # the rows travel as one column, so that none of theirs can clash with those used here
+    rows = docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.split("text", "\n").alias("lines"),
+                       F.struct("*").alias("row"))
+    kept = F.filter("lines", lambda x: ~F.array_contains("boilerplate", line_hash(x)))
+    cleaned = rows.join(found, "site", "left").withColumn(
+        "kept", F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(kept))
+    dropped = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0))
+    text = F.when(dropped > 0, F.array_join("kept", "\n")).otherwise(F.col("row.text"))
+    new = {"text": text, "n_chars": F.coalesce(F.length(text), F.lit(0)).cast("bigint")}
+    others = [c for c in docs.columns if c != "lines_dropped"]
+    return cleaned.select(*[new.get(c, F.col("row")[c]).alias(c) for c in others], dropped.alias("lines_dropped"))
 
 
 def documents_without_site_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,6 +30,6 @@ def odd_documents(spark):
     """Odd texts, a very long one, repeated rows, a repeated id, a null id and clashing extra columns."""
     texts = ODD_TEXTS + [prose(60_000, 1), prose(300, 2), prose(300, 2), "twice", "twice"]
     ids = [*range(len(texts) - 3), len(texts) - 4, None, None]
-    extra = {name: "'x'" for name in ("label", "ids", "block", "root", "text_key_", "part", "length", "score", "kept", "site", "total")}
+    extra = {name: "'x'" for name in ("label", "ids", "block", "root", "text_key", "_id", "row", "lines", "part", "length", "score", "kept", "site", "total")}
     docs = documents(spark, texts, doc_id=ids)
     return docs.selectExpr("*", *[f"{value} AS {name}" for name, value in extra.items()]), texts
