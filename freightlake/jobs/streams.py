@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.jobs.batch import silver_plan
+from freightlake.plans.silver import SILVER_SHIPMENTS_SQL, TIE_ORDER_SQL
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables, file_state
 from freightlake.streaming import jobs as streaming
@@ -72,6 +73,14 @@ def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         change_stream(spark, source_dir), raw.ports, silver_plan(raw), table, checkpoint), "silver_shipments")
 
 
+def stream_event_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events with their shipment's customer and lane, held back until the shipment is known."""
+    _, table, _ = _paths(spark, source_dir, "event_enrichment", "raw_events", "raw_shipments", "raw_ports", "shipment_changes")
+    raw = RawTables(spark, source_dir)
+    return streaming.stream_event_enrichment(event_stream(spark, source_dir), change_stream(spark, source_dir),
+                                             raw.ports, silver_plan(raw), table)
+
+
 # --- in SQL: what each stream holds once it has consumed the whole input ---------
 
 STREAM_PORT_HOURLY_EVENTS_SQL = """
@@ -87,3 +96,14 @@ SELECT s.shipment_id, s.exceptions, s.first_exception_ts, s.last_exception_ts,
        (SELECT max(x.event_location_port) FROM x
         WHERE x.shipment_id = s.shipment_id AND x.event_ts = s.last_exception_ts) AS last_exception_port
 FROM s"""
+
+STREAM_EVENT_ENRICHMENT_SQL = f"""
+WITH valid AS (SELECT * FROM shipment_changes WHERE weight_kg > 0 AND origin_port IN (SELECT port_code FROM raw_ports)
+               AND dest_port IN (SELECT port_code FROM raw_ports)),
+changed AS (SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY batch_id, updated_at DESC, {TIE_ORDER_SQL}) AS n
+            FROM valid),
+silver AS ({SILVER_SHIPMENTS_SQL}),
+known AS (SELECT shipment_id, customer_id, origin_port, dest_port, service_level FROM silver
+          UNION ALL SELECT shipment_id, customer_id, origin_port, dest_port, service_level FROM changed
+          WHERE n = 1 AND shipment_id NOT IN (SELECT shipment_id FROM silver))
+SELECT e.*, k.customer_id, k.origin_port, k.dest_port, k.service_level FROM raw_events e JOIN known k USING (shipment_id)"""

@@ -248,3 +248,45 @@ def stream_silver_upsert(changes: DataFrame, ports: DataFrame, start: DataFrame,
 
     _run(spark, changes.writeStream.foreachBatch(process), checkpoint, "silver_upsert")
     return table.read()
+
+
+# --- events with shipment attributes -----------------------------------------------------------------
+
+ATTRIBUTES = ["customer_id", "origin_port", "dest_port", "service_level"]
+
+
+def stream_event_enrichment(events: DataFrame, changes: DataFrame, ports: DataFrame, start: DataFrame, folder: str) -> DataFrame:
+    """Attach customer and lane to each event; events of unknown shipments wait until a change brings them.
+
+    The attributes of a shipment come from ``start`` (silver) or from the first change batch with a valid row
+    for it, and never alter. They are appended once to a folder of files, which a second query joins with the
+    events as two streams: the join's state keeps waiting events across micro-batches and restarts, and the
+    file sink delivers each row once. Change batches must arrive whole and in order.
+    """
+    spark = events.sparkSession
+    known = f"{folder}/attributes"
+    schema = start.select("shipment_id", *ATTRIBUTES, F.lit(0).cast("bigint").alias("epoch")).schema
+
+    def attributes_before(epoch: int) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(known)
+        return rows.where(F.col("epoch") < epoch).select(F.col("shipment_id").alias("__known"))
+
+    def record(rows: DataFrame, epoch: int) -> None:
+        rows.select("shipment_id", *ATTRIBUTES).write.mode("overwrite").parquet(f"{known}/epoch={epoch}")
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        valid = valid_shipment_rows(batch, ports).where("shipment_id IS NOT NULL")
+        newest = latest_per_key(valid.select(*SHIPMENT_COLUMNS, "batch_id"), ["shipment_id", "batch_id"], ["updated_at"], TIE_COLUMNS)
+        first = newest.groupBy("shipment_id").agg(F.min_by(F.struct(*ATTRIBUTES), "batch_id").alias("a")).select("shipment_id", "a.*")
+        earlier = attributes_before(epoch)
+        record(first.join(earlier, first["shipment_id"] == earlier["__known"], "left_anti"), epoch)
+
+    try:
+        spark.read.parquet(f"{known}/epoch=-1")
+    except AnalysisException:
+        record(start.where("shipment_id IS NOT NULL"), -1)
+    _run(spark, changes.writeStream.foreachBatch(process), f"{folder}/changes-checkpoint", "shipment_attributes")
+    arriving = spark.readStream.schema(schema).parquet(known).drop("epoch")
+    joined = events.join(arriving, "shipment_id").select(*events.columns, *ATTRIBUTES)
+    _run(spark, joined.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/checkpoint", "event_enrichment")
+    return spark.read.schema(joined.schema).parquet(f"{folder}/table")

@@ -89,3 +89,22 @@ def test_silver_from_change_feed_is_order_independent(spark, source):
     start = clean_shipments(raw.shipments, raw.ports)
     out = streaming.stream_silver_upsert(stream, raw.ports, start, f"{work}/t", f"{work}/c")
     assert_matches_sql(out, source, STREAM_SILVER_UPSERT_SQL)
+
+
+def test_events_wait_for_their_shipment(spark, source, event_feed):
+    """Events first, changes in two runs: the result is that of both streams whole, each event once."""
+    raw = RawTables(spark, source)
+    work = tempfile.mkdtemp(prefix="stream-enrich-")
+    feed, landing = os.path.join(work, "feed"), os.path.join(work, "landing")
+    chunks = [raw.changes.where(F.col("batch_id") <= 5), raw.changes.where(F.col("batch_id") > 5)]
+    for number, chunk in enumerate(chunks):
+        chunk.coalesce(1).write.parquet(f"{feed}/chunk-{number}")
+    start = clean_shipments(raw.shipments, raw.ports)
+    counts = []
+    for number in range(2):
+        shutil.copytree(f"{feed}/chunk-{number}", f"{landing}/chunk-{number}")
+        changes = change_stream(spark, f"{landing}/*", file_glob=None, max_files_per_trigger=1)
+        out = streaming.stream_event_enrichment(_stream(spark, event_feed), changes, raw.ports, start, f"{work}/job")
+        counts.append(out.count())
+    assert counts[0] < counts[1]
+    assert_matches_sql(out, source, streams.STREAM_EVENT_ENRICHMENT_SQL)
