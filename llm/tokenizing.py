@@ -34,7 +34,7 @@ class WordEncoder:
         self.cores: dict[str, tuple[int, ...]] = {}
 
     def _encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        if len(self.cores) > self.parts.limit:
+        if len(self.cores) > self.parts.limit // 2:
             self.cores.clear()
         split, rest = [], set()
         for word in words:
