@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings that matter for every job in this package, whatever the cluster size.
@@ -17,7 +20,13 @@ DEFAULT_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "freightlake",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a SparkSession with adaptive execution on and the UI off."""
+    """Create or reuse a SparkSession with adaptive execution on and the UI off.
+
+    A local session gets one shuffle partition per core unless told otherwise: streams keep a state store
+    for each, and the usual 200 would take minutes for a small feed.
+    """
+    if shuffle_partitions is None and (cores := re.fullmatch(r"local\[(\d+|\*)\]", master)):
+        shuffle_partitions = os.cpu_count() if cores[1] == "*" else int(cores[1])
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
