@@ -53,7 +53,7 @@ class FactorizationMachine:
     rate: float = 0.1
     decay: float = 1e-5
     most_terms: int = 4096
-    surprise: float = 3.0
+    surprise: float = 4.0
     seed: int = 7
     vocabulary: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     bias: float = 0.0
