@@ -208,6 +208,12 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     return rows.join(known, "text_key").drop("text_key")
 
 
+def near_copy_roots(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """`text_key` and `root` of the texts that are near copies of the text with the key `root`."""
+    _, classes = text_classes(docs.select("doc_id", "text"), threshold, recall)
+    return classes.where("root != text_key").select("text_key", "root")
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """One row of each class of near copies, the one with the smallest doc_id, with all its columns."""
     _, classes = text_classes(docs, threshold, recall)

@@ -131,6 +131,21 @@ def test_copied_pages_are_no_boilerplate(spark):
     assert drop_site_lines(documents(spark, texts)).where("lines_dropped > 0").count() == 0
 
 
+def test_headers_of_a_minority_language_go(spark):
+    """Made-up site in two languages: the header of the rarer one is on 3% of its pages, a short sentence on 5%."""
+    pages = [f"{prose(40, i)}\n{'So it is.' if i % 20 == 0 else 'So be it ' + str(i)}\n{prose(40, 1000 + i)}" for i in range(400)]
+    headed = [("Zur Startseite\nKontakt\n" if i % 33 == 1 else "") + page for i, page in enumerate(pages)]
+    rows = {r.doc_id: r for r in drop_site_lines(documents(spark, headed)).collect()}
+    assert [rows[i].text for i in range(400)] == pages
+
+
+def test_lines_of_near_copies_stay(spark):
+    """Made-up pages: twelve versions of one page that differ in a word, among many other pages."""
+    start, end = prose(150, 1), prose(150, 2)
+    texts = [f"{start}\nversion{i}\n{end}" for i in range(12)] + [prose(60, 100 + i) for i in range(100)]
+    assert drop_site_lines(documents(spark, texts)).where("lines_dropped > 0").count() == 0
+
+
 def test_site_lines_of_odd_rows(spark):
     docs, texts = odd_documents(spark)
     docs = docs.withColumn("source", F.when(F.col("doc_id") % 2 == 0, F.col("source")))
