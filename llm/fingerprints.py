@@ -1,9 +1,11 @@
 """Document fingerprints that tell how much two versions share, and which passages differ.
 
 A fingerprint is an invertible Bloom lookup table of a text's passages. Each passage digest is added to
-three cells; a cell holds the XOR of its digests and their number. Subtracting two tables leaves only the
+three cells; a cell holds the XOR of its digests, the XOR of their check values and their number. Subtracting two tables leaves only the
 passages that differ, and cells with a single one left give it away, which frees further cells. When this
 peeling gets stuck, the tables were too small for the difference, and it starts again with larger ones.
+Equal digests in one text cancel out in tables of any size. So when tables with ample cells for
+all passages do not peel, the sorted digests are compared.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ CELLS = 24
 GROWTH = 4
 HASHES = 3
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Added to a digest before each of the hash functions that choose its cells.
-SHIFTS = np.arange(1, HASHES + 1, dtype=np.uint64) * MIX
+#: Added to a digest before each of the hash functions that choose its cells, and before the one of its check value.
+SHIFTS = np.arange(1, HASHES + 2, dtype=np.uint64) * MIX
 
 COMPARED = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
             "near_edited double, near_next double")
@@ -43,10 +45,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def checked(values: np.ndarray) -> np.ndarray:
-    """Digests whose low 24 bits follow from the others, so that a mix of several is recognised."""
-    high = values >> np.uint64(24) << np.uint64(24)
-    return high | (scramble(high) >> np.uint64(40))
+def check_values(digests: np.ndarray) -> np.ndarray:
+    """A value that follows from each digest, so that a mix of several is recognised."""
+    return (scramble(digests + SHIFTS[HASHES]) >> np.uint64(32)).astype(np.uint32)
 
 
 def passage_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +60,7 @@ def passage_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     begins = np.concatenate([[True], (plain[1:] != plain[:-1]) | (rows[1:] != rows[:-1])])[:len(rows)]
     starts = np.flatnonzero(begins)
     repeat = np.arange(len(rows)) - np.repeat(starts, np.diff(np.append(starts, len(rows))))
-    return checked(scramble(plain + repeat.astype(np.uint64) * MIX)), rows
+    return scramble(plain + repeat.astype(np.uint64) * MIX), rows
 
 
 def cell_numbers(digests: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -69,20 +70,22 @@ def cell_numbers(digests: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return np.stack(mixed).astype(np.int64)
 
 
-def build(digests: np.ndarray, tables: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of many tables, one after the other: XOR of the digests in each cell, and their number."""
+def build(digests: np.ndarray, tables: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells of many tables, one after the other: XOR of the digests in each, XOR of their check values, and their number."""
     total = int(sizes.sum())
     at = (cell_numbers(digests, sizes[tables]) + starts[tables]).ravel()
     order = np.argsort(at, kind="stable")
-    mixed, at = np.tile(digests, HASHES)[order], at[order]
-    sums = np.zeros(total, np.uint64)
+    mixed, values, at = np.tile(digests, HASHES)[order], np.tile(check_values(digests), HASHES)[order], at[order]
+    sums, checks = np.zeros(total, np.uint64), np.zeros(total, np.uint32)
     if len(at):
         begins = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         sums[at[begins]] = np.bitwise_xor.reduceat(mixed, begins)
-    return sums, np.bincount(at, minlength=total)
+        checks[at[begins]] = np.bitwise_xor.reduceat(values, begins)
+    return sums, checks, np.bincount(at, minlength=total)
 
 
-def peel(sums: np.ndarray, counts: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def peel(sums: np.ndarray, checks: np.ndarray, counts: np.ndarray, starts: np.ndarray,
+         sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Take the differing digests out of many subtracted tables at once.
 
     Returns the digests, the table of each, and which tables were emptied, which is success.
@@ -90,7 +93,8 @@ def peel(sums: np.ndarray, counts: np.ndarray, starts: np.ndarray, sizes: np.nda
     tables = np.repeat(np.arange(len(sizes)), sizes)
     found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for _ in range(int(sizes.max(initial=0))):  # a mix taken for a digest would come and go for ever
-        single = np.flatnonzero((np.abs(counts) == 1) & (checked(sums) == sums))
+        single = np.flatnonzero(np.abs(counts) == 1)
+        single = single[check_values(sums[single]) == checks[single]]
         digests, owner, signs = sums[single], tables[single], counts[single]
         own = (cell_numbers(digests, sizes[owner]) + starts[owner] == single).any(0)
         _, first = np.unique(np.stack([owner[own].astype(np.uint64), digests[own]]), axis=1, return_index=True)
@@ -101,17 +105,33 @@ def peel(sums: np.ndarray, counts: np.ndarray, starts: np.ndarray, sizes: np.nda
         owners.append(owner)
         at = (cell_numbers(digests, sizes[owner]) + starts[owner]).ravel()
         np.bitwise_xor.at(sums, at, np.tile(digests, HASHES))
+        np.bitwise_xor.at(checks, at, np.tile(check_values(digests), HASHES))
         np.subtract.at(counts, at, np.tile(signs, HASHES))
-    full = np.bincount(tables, (counts != 0) | (sums != 0), len(sizes)) > 0
+    full = np.bincount(tables, (counts != 0) | (sums != 0) | (checks != 0), len(sizes)) > 0
     return np.concatenate(found), np.concatenate(owners), ~full
 
 
+def differing_when_sorted(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray],
+                          chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same as `differing_passages` for the pairs marked in `chosen`, from the sorted digests themselves."""
+    (digests, rows), (other, others) = ((d[chosen[r]], r[chosen[r]]) for d, r in (left, right))
+    signs = np.repeat([1, -1], [len(digests), len(other)])
+    digests, rows = np.concatenate([digests, other]), np.concatenate([rows, others])
+    order = np.lexsort((digests, rows))
+    digests, rows = digests[order], rows[order]
+    begins = np.flatnonzero(np.concatenate([[True], (digests[1:] != digests[:-1]) | (rows[1:] != rows[:-1])])[:len(rows)])
+    surplus = np.abs(np.add.reduceat(signs[order], begins)) if len(begins) else begins
+    return np.repeat(digests[begins], surplus), np.repeat(rows[begins], surplus)
+
+
 def differing_passages(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], n: int,
                        cells: int = CELLS) -> tuple[np.ndarray, np.ndarray]:
     """Digests that only one of two texts has, for n pairs of texts, and the pair of each.
 
-    All pairs begin with tables of `cells` cells; those that do not peel go on with larger ones.
+    All pairs begin with tables of `cells` cells; those that do not peel go on with larger ones, up
+    to twice as many cells as the two texts have passages, which is ample for all of them.
     """
+    ample = 2 * (np.bincount(left[1], minlength=n) + np.bincount(right[1], minlength=n))
     found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     waiting = np.arange(n)
     while len(waiting):
@@ -119,13 +139,20 @@ def differing_passages(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndar
         number[waiting] = np.arange(len(waiting))
         sizes = np.full(len(waiting), cells)
         starts = np.cumsum(sizes) - sizes
-        (sums, counts), (other, others) = (
+        (sums, checks, counts), (other, other_checks, others) = (
             build(digests[number[rows] >= 0], number[rows][number[rows] >= 0], starts, sizes) for digests, rows in (left, right))
-        digests, tables, done = peel(sums ^ other, counts - others, starts, sizes)
+        digests, tables, done = peel(sums ^ other, checks ^ other_checks, counts - others, starts, sizes)
         keep = done[tables]
         found.append(digests[keep])
         owners.append(waiting[tables[keep]])
-        waiting, cells = waiting[~done], cells * GROWTH
+        waiting = waiting[~done]
+        stuck = np.zeros(n, bool)
+        stuck[waiting[ample[waiting] <= cells]] = True
+        if stuck.any():
+            digests, rows = differing_when_sorted(left, right, stuck)
+            found.append(digests)
+            owners.append(rows)
+        waiting, cells = waiting[~stuck[waiting]], cells * GROWTH
     return np.concatenate(found), np.concatenate(owners)
 
 
@@ -137,11 +164,11 @@ def likeness(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.nd
 
 
 def fingerprints(passages: tuple[np.ndarray, np.ndarray], n: int) -> list[bytes]:
-    """The smallest table of each text: its cells' digests, then their counts modulo 65,536."""
+    """The smallest table of each text: its cells' digests, then their check values and counts modulo 65,536."""
     sizes = np.full(n, CELLS)
-    sums, counts = build(*passages, np.cumsum(sizes) - sizes, sizes)
-    sums, counts = sums.astype("<u8").reshape(n, CELLS), counts.astype("<u2").reshape(n, CELLS)
-    return [a.tobytes() + b.tobytes() for a, b in zip(sums, counts)]
+    cells = [part.astype(kind).reshape(n, CELLS) for part, kind in
+             zip(build(*passages, np.cumsum(sizes) - sizes, sizes), ("<u8", "<u2", "<u2"))]
+    return [b"".join(part.tobytes() for part in parts) for parts in zip(*cells)]
 
 
 def edited(text: str, following: str) -> str:

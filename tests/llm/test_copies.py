@@ -96,6 +96,15 @@ def test_peeling_recovers_the_differing_passages():
     assert (likeness(left, left, len(texts)) == 1).all()
 
 
+def test_equal_digests_in_one_text_are_compared():
+    """Made-up digests: two passages of the first text share one, which tables of any size cannot give away."""
+    digests, rows = passage_digests([prose(200, 1), prose(300, 2)])
+    left = np.append(digests, digests[0]), np.append(rows, 0)
+    right = digests[1:], rows[1:]
+    found, owners = differing_passages(left, right, 2)
+    assert found.tolist() == [digests[0]] * 2 and owners.tolist() == [0, 0]
+
+
 def test_fingerprints_follow_descending_ids(spark):
     texts = [prose(n, n) for n in range(30, 90)] + ["", None, "ab"]
     rows = {r.doc_id: r for r in version_fingerprints(documents(spark, texts).repartition(5)).collect()}
