@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.ngram_blocks import Sequences, count_sequences, token_blocks, unpacked
+from llm.ngram_blocks import Sequences, count_sequences, hash_bits, token_blocks, unpacked
 
 #: Steps per doubling in which ratios of probabilities are told apart when the weights are learned.
 RATIO_STEPS = 4
@@ -47,12 +47,12 @@ def counted_blocks(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     return blocks.join(found, F.col("of") == F.col("block")).drop("of", "block")
 
 
-def rows_of(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[dict, Sequences, np.ndarray]]:
+def rows_of(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterator[tuple[dict, Sequences, np.ndarray]]:
     """Each block with its sequences and the positions that are no start mark."""
     for batch in batches:
         for number in range(len(batch)):
             row = {name: batch[name][number] for name in batch.schema.names}
-            sequences = Sequences(row["words"].as_py(), row["codes"].as_py(), row["lengths"].values.to_numpy(), order)
+            sequences = Sequences(row["words"].as_py(), row["codes"].as_py(), row["lengths"].values.to_numpy(), order, bits)
             scored = np.ones(sequences.index.shape[1], bool)
             scored[sequences.starts] = False
             yield row, sequences, scored
@@ -62,7 +62,7 @@ def joined(answers: pa.ListScalar, name: str) -> np.ndarray:
     return np.concatenate([unpacked(answer[name], np.int64) for answer in answers.as_py()])
 
 
-def held_out_cells(counted: DataFrame, order: int, n_tokens: int, n_words: int) -> pd.DataFrame:
+def held_out_cells(counted: DataFrame, order: int, bits: int, n_tokens: int, n_words: int) -> pd.DataFrame:
     """Tokens of the deleted blocks, counted by bucket and by rounded ratios of their probabilities.
 
     The probabilities leave these blocks' own counts out. Rounding bounds the number of cells whatever the
@@ -72,7 +72,7 @@ def held_out_cells(counted: DataFrame, order: int, n_tokens: int, n_words: int)
     steps = [f"step{length}" for length in range(2, order + 1)]
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, sequences, scored in rows_of(batches, order):
+        for row, sequences, scored in rows_of(batches, order, bits):
             counts = joined(row["answers"], "total") - joined(row["answers"], "held")
             bucket, chances = estimates(counts, sequences, n_tokens, n_words)
             part = pd.DataFrame({"bucket": bucket[scored]})
@@ -123,15 +123,16 @@ def interpolated_scores(docs: DataFrame, trained: Column, deleted: Column, order
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", trained.alias("trained"), (trained & deleted).alias("deleted"))
     blocks = token_blocks(rows)
-    answers = count_sequences(blocks, order)
+    bits, range_bits = hash_bits(blocks, order)
+    answers = count_sequences(blocks, order, bits, range_bits)
     learned = F.expr("aggregate(zip_with(lengths, trained, (n, used) -> if(used, n - 1, 0L)), 0L, (a, n) -> a + n)")
     n_tokens = blocks.agg(F.sum(learned)).first()[0] or 0
     n_words = answers.agg(F.sum("n_words")).first()[0] or 0
     counted = counted_blocks(blocks, answers)
-    weights = learn_weights(held_out_cells(counted, order, n_tokens, n_words), order)
+    weights = learn_weights(held_out_cells(counted, order, bits, n_tokens, n_words), order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, sequences, scored in rows_of(batches, order):
+        for row, sequences, scored in rows_of(batches, order, bits):
             counts = joined(row["answers"], "total")
             bucket, chances = estimates(counts, sequences, n_tokens, n_words)
             mixed = (weights.T[:, bucket] * chances).sum(0)

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from llm.batches import small_batches
 from llm.storage import written
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 #: Sequences counted together in one task, on average.
 RANGE_KEYS = 2_000_000
+#: Bits of a sequence's hash beyond those that number all sequences: one in 2^24 shares its hash with another.
+SPARE_BITS = 24
 BLOCKS = "deleted boolean, doc_ids array<bigint>, trained array<boolean>, lengths array<bigint>, words binary, codes binary"
 #: Odd constants that mix two 64-bit hashes into one.
 MIX = [np.uint64(value) for value in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
@@ -56,7 +58,8 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[words.indices.to_numpy()], np.bincount(rows.filter(full).to_numpy(), minlength=len(texts))
 
 
-START, END = np.uint64(2), np.uint64(1)
+#: Hashes of the marks around a text; the start mark is even, as it is no word.
+START, END = np.uint64(0x5851F42D4C957F2C), np.uint64(0x14057B7EF767814F)
 
 
 def token_blocks(docs: DataFrame) -> DataFrame:
@@ -80,12 +83,15 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 
     def block(parts: list[tuple], deleted: bool) -> pa.RecordBatch:
         doc_ids, trained, lengths, tokens = zip(*parts)
-        words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+        words, codes, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")  # frequent words get small codes, which take less room
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
         return pa.record_batch({
             "deleted": [deleted], "doc_ids": pa.array([pa.concat_arrays(doc_ids)], pa.list_(pa.int64())),
             "trained": pa.array([pa.concat_arrays(trained)], pa.list_(pa.bool_())),
             "lengths": pa.array([np.concatenate(lengths)], pa.list_(pa.int64())),
-            "words": [packed(words)], "codes": [packed(codes.astype(np.uint32))]})
+            "words": [packed(words[order])], "codes": [packed(rank[codes])]})
 
     rows = docs.select("doc_id", "trained", "text")
     kept = rows.where(~docs["deleted"]).mapInArrow(lambda batches: blocks(batches, False), BLOCKS)
@@ -96,7 +102,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 class Sequences:
     """The word sequences of one block, up to `order` words, that end at each of its tokens."""
 
-    def __init__(self, words: bytes, codes: bytes, lengths: np.ndarray, order: int):
+    def __init__(self, words: bytes, codes: bytes, lengths: np.ndarray, order: int, bits: int):
         tokens = unpacked(words, np.uint64)[unpacked(codes, np.uint32)]
         self.starts = np.cumsum(lengths) - lengths
         keys = [tokens]
@@ -104,29 +110,39 @@ class Sequences:
             longer = mixed(np.roll(keys[-1], 1), tokens)
             longer[self.starts] = START * np.uint64(length)  # nothing comes before a text
             keys.append(longer)
+        hashes = np.concatenate(keys)
+        hashes = (hashes >> np.uint64(64 - bits)) & ~ONE | hashes & ONE
         #: different sequences in ascending order, and which of them ends at each token, by length
-        self.keys, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        self.keys, inverse = np.unique(hashes, return_inverse=True)
         self.index = inverse.reshape(order, -1)
 
 
-def count_sequences(blocks: DataFrame, order: int) -> DataFrame:
+def hash_bits(blocks: DataFrame, order: int) -> tuple[int, int]:
+    """How many bits tell the blocks' sequences apart, and how many of them vary within a range of hashes.
+
+    Shorter hashes make smaller shuffles.
+    """
+    tokens = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
+    number = (order * tokens).bit_length()
+    bits = min(number + SPARE_BITS, 63)
+    return bits, bits - max(number - RANGE_KEYS.bit_length(), 0)
+
+
+def count_sequences(blocks: DataFrame, order: int, bits: int, range_bits: int) -> DataFrame:
     """The blocks with `answers`: per hash range, how often their sequences occur in texts to learn from.
 
     `total` counts all those texts and `held` the deleted ones (deleted blocks only). `n_words` is the number
     of different words of the range that occur in them, on one answer of each range.
     """
-    keys = order * (blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0)
-    bits = min(max(keys // RANGE_KEYS, 1).bit_length() - 1, 30)
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 found = {name: batch[name][row] for name in batch.schema.names}
                 lengths = found["lengths"].values.to_numpy()
-                sequences = Sequences(found["words"].as_py(), found["codes"].as_py(), lengths, order)
+                sequences = Sequences(found["words"].as_py(), found["codes"].as_py(), lengths, order, bits)
                 learned = np.repeat(found["trained"].values.to_numpy(zero_copy_only=False), lengths)
                 counts = sum(np.bincount(index[learned], minlength=len(sequences.keys)) for index in sequences.index)
-                ranges = (sequences.keys >> np.uint64(33)) >> np.uint64(31 - bits)
+                ranges = sequences.keys >> np.uint64(range_bits)
                 cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(ranges)]
                 for a, b in zip(cuts, cuts[1:]):
                     yield pa.record_batch({
