@@ -39,8 +39,9 @@ class WordEncoder:
         split, rest = [], set()
         for word in words:
             core = word.rstrip(PUNCTUATION)
-            # lower() writes a capital sigma at a word's end in another way than the tokenizer
-            if core.isalpha() and "Σ" not in core:
+            # lower() writes a capital sigma at a word's end in another way than the tokenizer, and a dotted capital I
+            # ends in a combining dot, which the tokenizer joins with the punctuation after it
+            if core.isalpha() and "Σ" not in core and "İ" not in core:
                 pair = core.lower(), word[len(core):]
             else:
                 pair = word, ""

@@ -28,7 +28,7 @@ def words():
 
 def random_texts(n: int) -> list[str]:
     pick = random.Random(4)
-    parts = ["a", "b ", "  ", " ", "▁", "th", "\n", "é", "漢", "\t", "The", "\x00", "</s>", "'s", "Σ", "9", "!", "<|endoftext|>"]
+    parts = ["a", "b ", "  ", " ", "▁", "th", "\n", "é", "漢", "\t", "The", "\x00", "</s>", "'s", "Σ", "İ", "İ", "9", "!", ".", "),", "<|endoftext|>"]
     return ["".join(pick.choice(parts) for _ in range(pick.randrange(30))) for _ in range(n)]
 
 
