@@ -14,6 +14,7 @@ from freightlake.plans.silver import SILVER_SHIPMENTS_SQL, TIE_ORDER_SQL
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables, file_state
 from freightlake.streaming import jobs as streaming
+from freightlake.streaming import silence
 from freightlake.streaming.sources import change_stream, event_stream, land_by_receipt
 
 
@@ -81,6 +82,12 @@ def stream_event_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
                                              raw.ports, silver_plan(raw), table)
 
 
+def stream_silence_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undelivered shipments that were not heard of for over 21 days, one row per silence."""
+    _, table, checkpoint = _paths(spark, source_dir, "silence_alerts")
+    return silence.stream_silence_alerts(event_stream(spark, source_dir), table, checkpoint)
+
+
 # --- in SQL: what each stream holds once it has consumed the whole input ---------
 
 STREAM_PORT_HOURLY_EVENTS_SQL = """
@@ -107,3 +114,12 @@ known AS (SELECT shipment_id, customer_id, origin_port, dest_port, service_level
           UNION ALL SELECT shipment_id, customer_id, origin_port, dest_port, service_level FROM changed
           WHERE n = 1 AND shipment_id NOT IN (SELECT shipment_id FROM silver))
 SELECT e.*, k.customer_id, k.origin_port, k.dest_port, k.service_level FROM raw_events e JOIN known k USING (shipment_id)"""
+
+STREAM_SILENCE_ALERTS_SQL = """
+WITH heard AS (SELECT shipment_id, lower(event_type) = 'delivered' AS delivered, min(received_at) AS received_at
+               FROM raw_events GROUP BY shipment_id, event_ts, event_type, event_location_port, event_notes),
+gaps AS (SELECT shipment_id, received_at, lead(received_at) OVER later AS next_received_at,
+                bool_or(delivered) OVER (PARTITION BY shipment_id ORDER BY received_at) AS delivered
+         FROM heard WINDOW later AS (PARTITION BY shipment_id ORDER BY received_at))
+SELECT shipment_id, received_at AS last_received_at, received_at + INTERVAL 21 DAY AS alert_at FROM gaps
+WHERE NOT delivered AND coalesce(next_received_at, (SELECT max(received_at) FROM raw_events)) > received_at + INTERVAL 21 DAY"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freightlake.functions import measures
 from freightlake.operators.latest import latest_per_key
+from freightlake.operators.ordered import as_of_join
 from freightlake.plans.silver import (SHIP_COLS_SQL, SILVER_SHIPMENTS_SQL, TIE_COLUMNS, TIE_ORDER_SQL,
                                       valid_shipment_rows)
 from freightlake.schemas import SHIPMENT_COLUMNS
@@ -24,6 +25,12 @@ def shipment_history(shipments: DataFrame, changes: DataFrame, ports: DataFrame)
     return versions.withColumn("valid_to", later).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def event_shipment_state(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Each tracking event with the shipment version that was valid when it happened, without hindsight."""
+    values = ["updated_at", "status", "planned_arrival_ts", "total_cost_usd"]
+    return as_of_join(events, history, "shipment_id", "event_ts", "updated_at", {name: f"version_{name}" for name in values})
+
+
 def in_transit_daily(silver: DataFrame, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
     """Per destination port and day: shipments and weight under way to it.
 
@@ -87,6 +94,12 @@ ended AS (SELECT {SHIP_COLS_SQL}, lead(updated_at) OVER (PARTITION BY shipment_i
           FROM valid WHERE n = 1)
 SELECT *, valid_to IS NULL AS is_current FROM ended"""
 
+EVENT_SHIPMENT_STATE_SQL = f"""
+SELECT e.*, v.updated_at AS version_updated_at, v.status AS version_status, v.planned_arrival_ts AS version_planned_arrival_ts,
+       v.total_cost_usd AS version_total_cost_usd
+FROM raw_events e LEFT JOIN ({SHIPMENT_HISTORY_SQL}) v
+  ON v.shipment_id = e.shipment_id AND v.updated_at <= e.event_ts AND (v.valid_to IS NULL OR e.event_ts < v.valid_to)"""
+
 IN_TRANSIT_DAILY_SQL = f"""
 WITH days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day)
 SELECT s.dest_port, d.day, CAST(count(*) AS BIGINT) AS shipments,

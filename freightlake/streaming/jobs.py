@@ -26,7 +26,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def _run(spark: SparkSession, query_builder, checkpoint: str, name: str) -> None:
+def run_to_end(spark: SparkSession, query_builder, checkpoint: str, name: str) -> None:
     """Run a query to the end of its available input.
 
     State that grows with the number of shipments belongs in RocksDB, off the executor
@@ -77,7 +77,7 @@ def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFra
                   .partitionBy("day", "epoch").parquet(sink))
         firsts.unpersist()
 
-    _run(spark, events.writeStream.foreachBatch(process), checkpoint, "event_dedup")
+    run_to_end(spark, events.writeStream.foreachBatch(process), checkpoint, "event_dedup")
     try:
         return spark.read.schema(schema).parquet(sink).select(*[c for c, _ in EVENT_FIELDS])
     except AnalysisException:
@@ -107,7 +107,7 @@ def stream_latest_event_status(events: DataFrame, table_path: str, checkpoint: s
                                F.col("m.event_notes").alias("latest_event_notes"))
         table.append(updates, epoch)
 
-    _run(spark, newest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+    run_to_end(spark, newest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "latest_event_status")
     return table.read()
 
@@ -131,7 +131,7 @@ def stream_port_hourly_events(events: DataFrame, table_path: str, checkpoint: st
     def process(batch: DataFrame, epoch: int) -> None:
         table.append(batch, epoch)
 
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+    run_to_end(spark, counts.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "port_hourly_events")
     return table.read()
 
@@ -169,7 +169,7 @@ def stream_exception_alerts(events: DataFrame, table_path: str, alerts_path: str
                .partitionBy("epoch").parquet(alerts_path))
         table.append(updates, epoch)
 
-    _run(spark, summary.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+    run_to_end(spark, summary.writeStream.outputMode("update").foreachBatch(process), checkpoint,
          "exception_alerts")
     return table.read()
 
@@ -213,7 +213,7 @@ def stream_late_event_drop(events: DataFrame, sink: str, checkpoint: str,
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("epoch").parquet(sink))
 
-    _run(spark, counted.writeStream.outputMode("append").foreachBatch(process), checkpoint,
+    run_to_end(spark, counted.writeStream.outputMode("append").foreachBatch(process), checkpoint,
          "late_event_drop")
     try:
         return (spark.read.parquet(sink)
@@ -246,7 +246,7 @@ def stream_silver_upsert(changes: DataFrame, ports: DataFrame, start: DataFrame,
                                   ["shipment_id"], ["updated_at"], TIE_COLUMNS)
         table.append(incoming, epoch)
 
-    _run(spark, changes.writeStream.foreachBatch(process), checkpoint, "silver_upsert")
+    run_to_end(spark, changes.writeStream.foreachBatch(process), checkpoint, "silver_upsert")
     return table.read()
 
 
@@ -285,8 +285,8 @@ def stream_event_enrichment(events: DataFrame, changes: DataFrame, ports: DataFr
         spark.read.parquet(f"{known}/epoch=-1")
     except AnalysisException:
         record(start.where("shipment_id IS NOT NULL"), -1)
-    _run(spark, changes.writeStream.foreachBatch(process), f"{folder}/changes-checkpoint", "shipment_attributes")
+    run_to_end(spark, changes.writeStream.foreachBatch(process), f"{folder}/changes-checkpoint", "shipment_attributes")
     arriving = spark.readStream.schema(schema).parquet(known).drop("epoch")
     joined = events.join(arriving, "shipment_id").select(*events.columns, *ATTRIBUTES)
-    _run(spark, joined.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/checkpoint", "event_enrichment")
+    run_to_end(spark, joined.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/checkpoint", "event_enrichment")
     return spark.read.schema(joined.schema).parquet(f"{folder}/table")

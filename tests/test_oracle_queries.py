@@ -6,9 +6,10 @@ import os
 
 import pytest
 
-from freightlake.jobs import batch, reports
+from freightlake.jobs import batch, reports, scans, streams
 from freightlake.plans import (checks, customers, enrich, events, gold, history, lanes, shipments,
                                silver)
+from freightlake.plans import scans as scan_plans
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -63,6 +64,10 @@ CASES = [
     (reports.backfill_milestones, history.BACKFILL_MILESTONES_SQL),
     (reports.customer_retention_cohorts, history.CUSTOMER_RETENTION_COHORTS_SQL),
     (batch.shipment_history, history.SHIPMENT_HISTORY_SQL),
+    (scans.scan_order_violations, scan_plans.SCAN_ORDER_VIOLATIONS_SQL),
+    (scans.exception_exposure, scan_plans.EXCEPTION_EXPOSURE_SQL),
+    (scans.event_shipment_state, history.EVENT_SHIPMENT_STATE_SQL),
+    (streams.stream_silence_alerts, streams.STREAM_SILENCE_ALERTS_SQL),
 ]
 
 
