@@ -3,21 +3,23 @@
 State lives in versioned lake tables (see :mod:`freightlake.sources.versioned`): a load starts from
 silver built from the raw shipments, and every later version records the last applied batch_id (and, for
 the watermark load, the watermark). A rerun resumes after the last committed batch. Commits also record
-which files they were made from: when the raw tables or change files already read were replaced, the load
-starts again from new silver. Each load publishes its result as the table ``silver_shipments``.
+which files they were made from: when raw tables or change files already read were replaced, the load starts
+again from new silver, and when rows of an applied batch arrive in a later file, from the version before it. Each load publishes its result as the table ``silver_shipments``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.functions import measures
-from freightlake.jobs.batch import STAGES, enriched_plan, quality_report, refresh_tables, silver_plan
+from freightlake.jobs.batch import SERVING, STAGES, enriched_plan, gold_plan, quality_report, refresh_tables, silver_plan
 from freightlake.operators.merge import upsert
-from freightlake.plans import enrich, gold, incremental
+from freightlake.plans import enrich, gold, incremental, loads, maintained
+from freightlake.plans.silver import SHIP_COLS_SQL, SILVER_SHIPMENTS_SQL, TIE_ORDER_SQL
 from freightlake.sources.concurrent import run_concurrently
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import CatalogTables, RawTables, file_state
@@ -36,23 +38,49 @@ def batch_ids(changes: DataFrame) -> list[int]:
 
 
 class _Load:
-    """An incremental load of silver: where it stands, and how it commits its steps."""
+    """An incremental load of silver: where it stands, and how it commits its steps.
 
-    def __init__(self, raw: RawTables, lake: Lake, name: str):
-        self.lake, self.table = lake, VersionedTable(lake.spark, lake.path(name))
+    A load goes on from its newest version that is still right: no file that the version was made from was
+    replaced, and no file that came later holds rows of a batch that the version has already applied.
+    `beside` derives further tables from the first version; they are committed with it.
+    """
+
+    def __init__(self, raw: RawTables, lake: Lake, name: str,
+                 beside: Callable[[DataFrame], dict[str, DataFrame]] = lambda silver: {}):
+        self.raw, self.lake, self.table = raw, lake, VersionedTable(lake.spark, lake.path(name))
         self.source = file_state(lake.spark, raw.source_dir, ["raw_shipments", "raw_ports"])[0]
         self.changes = file_state(lake.spark, raw.source_dir, ["shipment_changes"])
-        self.last = self.table.latest_commit(self.source)
-        if self.last is not None and self.last["changes_until"] is not None:
-            known = file_state(lake.spark, raw.source_dir, ["shipment_changes"], self.last["changes_until"])[0]
-            if known != self.last["changes"]:
-                self.last = None  # change files already applied were replaced
+        log = self.table.commits().orderBy(F.desc("version"), F.desc("committed_at")).collect()
+        self.next_version = log[0]["version"] + 1 if log else 0
+        self.made: list[str] = []
+        self.log = [commit for commit in log if commit["source"] == self.source]
+        self.last = next((commit for commit in self.log if self._holds(commit) and self.table.has_data(commit)), None)
         if self.last is None:
-            folder = self.table.write_version(silver_plan(raw))
-            mark = lake.spark.read.parquet(folder).agg(F.max("updated_at")).first()[0]
-            newest = self.table.latest_commit()
-            self.last = self.table.record_commit(folder, newest["version"] + 1 if newest else 0,
-                                                 watermark=mark, source=self.source)
+            folder = self._write(silver_plan(raw))
+            silver = lake.spark.read.parquet(folder)
+            mark = silver.agg(F.max("updated_at")).first()[0]
+            self._record(folder, beside(silver), watermark=mark)
+
+    def _holds(self, commit: Row) -> bool:
+        until = commit["changes_until"]
+        if until is None or (commit["changes"], until) == self.changes:
+            return True
+        if file_state(self.lake.spark, self.raw.source_dir, ["shipment_changes"], until)[0] != commit["changes"]:
+            return False
+        later = self.raw.changes.where(F.col("_metadata.file_modification_time") > F.lit(until))
+        lowest = later.agg(F.min("batch_id")).first()[0]
+        return lowest is None or lowest > commit["batch_id"]
+
+    def _write(self, df: DataFrame) -> str:
+        self.made.append(self.table.write_version(df))
+        return self.made[-1]
+
+    def _record(self, folder: str, beside: dict[str, DataFrame], **state) -> None:
+        for name, table in beside.items():
+            table.write.parquet(f"{folder}-{name}")
+        self.last = self.table.record_commit(folder, self.next_version, source=self.source, **state)
+        self.log.insert(0, self.last)
+        self.next_version += 1
 
     def pending(self, changes: DataFrame) -> list[int]:
         """Batches after the last committed one, in order."""
@@ -62,9 +90,24 @@ class _Load:
     def current(self) -> DataFrame:
         return self.table.read(self.last)
 
-    def commit(self, df: DataFrame, batch_id: int, watermark=None) -> None:
-        self.last = self.table.commit(df, self.last["version"] + 1, batch_id=batch_id, watermark=watermark,
-                                      source=self.source, changes=self.changes)
+    def beside(self, name: str) -> DataFrame:
+        """A table that was committed with the current version."""
+        return self.lake.spark.read.parquet(f"{self.last['folder']}-{name}")
+
+    def commit(self, df: DataFrame, batch_id: int, watermark=None, beside: dict[str, DataFrame] | None = None) -> None:
+        self._record(self._write(df), beside or {}, batch_id=batch_id, watermark=watermark, changes=self.changes)
+
+    def expire(self, keep: int) -> list[Row]:
+        """The newest `keep` versions that led to the current one; the data of all others that this run wrote is deleted."""
+        kept: list[Row] = []
+        for commit in self.log[self.log.index(self.last):]:
+            # an older commit of the same or a later batch was replaced when late rows arrived
+            if len(kept) < keep and (not kept or (kept[-1]["batch_id"] is not None and (commit["batch_id"] or -1) < kept[-1]["batch_id"])):
+                if self.table.has_data(commit):
+                    kept.append(commit)
+        for folder in set(self.made) - {commit["folder"] for commit in kept}:
+            self.table.remove_data(folder)
+        return kept
 
     def publish(self) -> DataFrame:
         """Make the last committed version the silver table."""
@@ -133,6 +176,72 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return written[STAGES["lane"]]
 
 
+def maintain_gold_kpis(spark: SparkSession, source_dir: str, batches_per_commit: int | None = None,
+                       stop_after_commits: int | None = None) -> DataFrame:
+    """Run the incremental load and keep both KPI tables current from what the changed shipments add and take away.
+
+    The totals behind the KPIs are committed with silver. Returns the customer KPIs, each with the last batch
+    that touched it.
+    """
+    raw, lake = _open(spark, source_dir)
+    load = _Load(raw, lake, "silver_with_totals", maintained.first_totals)
+    for group in incremental.chunks(load.pending(raw.changes), batches_per_commit)[:stop_after_commits]:
+        silver = load.current()
+        moves = maintained.shipment_moves(silver, raw.changes, group, raw.ports).checkpoint()
+        totals = {name: maintained.updated_totals(load.beside(name), moves, name) for name in maintained.GROUPS}
+        load.commit(incremental.apply_batches(silver, raw.changes, group, raw.ports), group[-1], beside=totals)
+    load.publish()
+    lake.write_table(maintained.lane_kpis(load.beside("lanes"), raw.ports), "gold_lane_kpis")
+    return lake.write_table(maintained.customer_monthly_kpis(load.beside("customers"), raw.customers), "gold_customer_monthly_kpis")
+
+
+def expire_silver_versions(spark: SparkSession, source_dir: str, keep: int = 3) -> DataFrame:
+    """Run the incremental load with one version of silver per batch, and keep the newest `keep` readable.
+
+    Batches whose versions would expire at once are applied in one step. Versions that earlier runs wrote are no
+    longer listed once newer ones replace them, but their files are left to whoever owns the storage.
+    """
+    raw, lake = _open(spark, source_dir)
+    load = _Load(raw, lake, "silver_versions")
+    pending = load.pending(raw.changes)
+    expiring = max(len(pending) - keep + 1, 0)
+    for group in [pending[:expiring]] * (expiring > 0) + [[batch] for batch in pending[expiring:]]:
+        load.commit(incremental.apply_batches(load.current(), raw.changes, group, raw.ports), group[-1])
+    load.publish()
+    versions = [load.table.read(commit).agg(F.count(F.lit(1)).alias("shipments"), measures.money_sum("total_cost_usd").alias("total_spend_usd"))
+                .select(F.lit(commit["batch_id"]).cast("bigint").alias("batch_id"), "*", F.lit(commit == load.last).alias("is_current"))
+                for commit in load.expire(keep)]
+    return reduce(DataFrame.unionByName, versions)
+
+
+def monitor_stage_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the serving tables after the full refresh and again after the incremental load, and log both loads.
+
+    The log table serving_load_log keeps the entries of earlier runs.
+    """
+    raw, lake = _open(spark, source_dir)
+    current = incremental_upsert(spark, source_dir)
+    refreshed = {stage: gold_plan(raw, stage) for stage in STAGES}
+    updated = refreshed | {"lane": gold.lane_kpis(enrich.enrich_shipments(current, raw.ports)),
+                           "customer": gold.customer_monthly_kpis(current, raw.customers)}
+    before: dict[str, DataFrame] = {}
+    entries = []
+    for number, tables in enumerate((refreshed, updated), 1):
+        for stage, table in tables.items():
+            staged = export_stage(table, lake.new_folder(f"stages/{stage}"))
+            name, loader = SERVING[stage]
+            served = lake.write_table(loader(spark, staged), name)
+            entries.append(loads.load_entry(number, stage, read_stage(spark, staged), served, before.get(stage)))
+            before[stage] = served
+    folder = lake.new_folder("serving_load_entries")
+    reduce(DataFrame.unionByName, entries).write.parquet(folder)
+    entries = spark.read.parquet(folder)
+    log = lake.path("serving_load_log")
+    entries.withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log)
+    lake.publish("serving_load_log", log)
+    return entries
+
+
 def export_changed_lane_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lane KPI rows that the incremental load added, changed or removed, exported as a delta."""
     raw, lake = _open(spark, source_dir)
@@ -171,4 +280,20 @@ def catalog_refresh(spark: SparkSession, source_dir: str, namespace: str | None
     return reduce(DataFrame.unionByName, [totals(name, table) for name, table in tables.items()])
 
 
+EXPIRE_SILVER_VERSIONS_SQL = f"""
+WITH silver AS ({SILVER_SHIPMENTS_SQL}),
+rows AS (SELECT {SHIP_COLS_SQL}, CAST(-1 AS BIGINT) AS batch_id FROM silver UNION ALL SELECT {SHIP_COLS_SQL}, batch_id FROM ({incremental.VALID_CHANGES_SQL}) v),
+versions AS (SELECT DISTINCT batch_id AS version FROM shipment_changes WHERE batch_id IS NOT NULL UNION ALL SELECT -1 ORDER BY version DESC LIMIT 3),
+picked AS (SELECT *, row_number() OVER (PARTITION BY version, shipment_id ORDER BY batch_id DESC, updated_at DESC, {TIE_ORDER_SQL}) AS n
+           FROM rows JOIN versions ON batch_id <= version)
+SELECT CASE WHEN version >= 0 THEN version END AS batch_id, CAST(count(*) AS BIGINT) AS shipments,
+       CAST(sum(CAST(total_cost_usd AS DECIMAL(18,2))) AS DOUBLE) AS total_spend_usd, version = (SELECT max(version) FROM versions) AS is_current
+FROM picked WHERE n = 1 GROUP BY version"""
+
+MONITOR_STAGE_LOADS_SQL = "\nUNION ALL\n".join(loads.load_entry_sql(table, keys, before, after) for table, keys, before, after in [
+    ("lane", loads.KEYS["lane"], gold.LANE_KPIS_SQL, gold.lane_kpis_sql(enrich.enriched_sql(incremental.INCREMENTAL_UPSERT_SQL))),
+    ("customer", loads.KEYS["customer"], gold.CUSTOMER_MONTHLY_KPIS_SQL,
+     gold.customer_monthly_kpis_sql(enrich.enriched_sql(incremental.INCREMENTAL_UPSERT_SQL))),
+    ("event", loads.KEYS["event"], gold.LATEST_EVENT_STATUS_SQL, gold.LATEST_EVENT_STATUS_SQL)])
+
 INCREMENTAL_GOLD_REFRESH_SQL = gold.lane_kpis_sql(enrich.enriched_sql(incremental.INCREMENTAL_UPSERT_SQL))

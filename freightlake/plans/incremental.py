@@ -108,7 +108,7 @@ def chunks(items: Sequence[int], size: int | None) -> list[list[int]]:
 
 # --- the same results in SQL ---------------------------------------------------------------------
 
-_VALID_CHANGES = """
+VALID_CHANGES_SQL = """
   SELECT * FROM shipment_changes
   WHERE weight_kg > 0
     AND origin_port IN (SELECT port_code FROM raw_ports)
@@ -131,13 +131,13 @@ SELECT * FROM silver s WHERE NOT EXISTS (SELECT 1 FROM picked p WHERE p.shipment
 
 
 SILVER_UPSERT_SQL = _merge_sql(
-    f"SELECT * FROM ({_VALID_CHANGES}) c "
+    f"SELECT * FROM ({VALID_CHANGES_SQL}) c "
     "WHERE batch_id = (SELECT min(batch_id) FROM shipment_changes)")
 
-INCREMENTAL_UPSERT_SQL = _merge_sql(_VALID_CHANGES)
+INCREMENTAL_UPSERT_SQL = _merge_sql(VALID_CHANGES_SQL)
 
 WATERMARK_INCREMENTAL_LOAD_SQL = _merge_sql(f"""
-  WITH valid AS ({_VALID_CHANGES}),
+  WITH valid AS ({VALID_CHANGES_SQL}),
   start AS (SELECT max(updated_at) AS w FROM ({SILVER_SHIPMENTS_SQL}) s),
   maxima AS (SELECT batch_id, max(updated_at) AS m FROM valid GROUP BY 1),
   marks AS (

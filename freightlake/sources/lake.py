@@ -73,11 +73,22 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def publish(self, name: str, folder: str, partitioned: bool = False) -> None:
-        """Make the Parquet files in ``folder`` the contents of the catalog table ``name``."""
+        """Make the Parquet files in ``folder`` the contents of the catalog table ``name``.
+
+        A table of the same columns is pointed at the new files in one step, so readers always find it. Only a
+        partitioned table, or one with other columns, is dropped and created anew, and a managed one never is.
+        """
         table = f"`{self.database}`.`{name}`"
         with _PUBLISHING:
             self.create_database()
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its files stay
+            if self.spark.catalog.tableExists(table):
+                if not partitioned and self.spark.table(table).schema == self.spark.read.parquet(folder).schema:
+                    self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                    self.spark.catalog.refreshTable(table)
+                    return
+                if self.spark.catalog.getTable(table).tableType == "MANAGED":
+                    raise ValueError(f"{table} has other columns and its own files; drop it first")
+                self.spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
             self.spark.catalog.createTable(table, path=folder, source="parquet")
             if partitioned:
                 self.spark.catalog.recoverPartitions(table)

@@ -68,3 +68,13 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int, **state) -> Row:
         """Write ``df`` as ``version`` and commit it; ``state`` goes to :meth:`record_commit`."""
         return self.record_commit(self.write_version(df), version, **state)
+
+    def has_data(self, commit: Row) -> bool:
+        """Whether the version's files are still there; expired versions lose them."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(commit["folder"])
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def remove_data(self, folder: str) -> None:
+        """Delete the files of a version that this run has written."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
