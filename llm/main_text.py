@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html as markup
 import random
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ EXTRACTED = "page_id bigint, url string, text string, n_chars bigint"
 MARK = "data-main"
 
 
+NAME = re.compile(r' (?:class|id)="[^"]*"')
+
+
 class LayoutMaker:
     """Writes pages in varying layouts from given paragraphs; data-main marks what is main text."""
 
@@ -42,9 +46,17 @@ class LayoutMaker:
         items = [f'<a href="/">{self.words(3)}</a>' for _ in range(self.random.randint(2, 9))]
         return self.some("<ul><li>" + "</li><li>".join(items) + "</li></ul>", " ".join(items))
 
+    def unnamed(self, block: str) -> str:
+        """The same block with names that tell nothing."""
+        return NAME.sub(lambda _: f' class="c{self.random.randrange(40)}"', block)
+
     def aside(self) -> str:
-        """Something that is not main text, wherever it stands."""
+        """Something that is not main text, wherever it stands; lists of links and comments may lack a telling name."""
         kind = self.some("nav", "side", "note", "ad", "form", "talk", "share")
+        block = self.named_aside(kind)
+        return self.unnamed(block) if kind in ("nav", "share", "talk") and self.random.random() < 0.4 else block
+
+    def named_aside(self, kind: str) -> str:
         if kind == "nav":
             return self.some(f"<nav>{self.links()}</nav>", f'<div class="{self.some("menu", "navbar", "breadcrumbs", "nav-links")}">{self.links()}</div>')
         if kind == "side":
@@ -61,6 +73,10 @@ class LayoutMaker:
         talk = "".join(f'<div class="comment"><p>{self.words(60)}</p></div>' for _ in range(self.random.randint(1, 6)))
         return f'<{(tag := self.some("section", "div"))} {self.some("id", "class")}="{self.some("comments", "replies", "discussion")}">{talk}</{tag}>'
 
+    def table(self) -> str:
+        rows = [f"<tr {MARK}>" + "".join(f"<td {MARK}>{self.words(4)}</td>" for _ in range(3)) + "</tr>" for _ in range(self.random.randint(2, 6))]
+        return f"<table {MARK}>{''.join(rows)}</table>"
+
     def article(self) -> str:
         blocks = [f"<h1 {MARK}>{self.words(12)}</h1>"]
         for _ in range(self.random.choice([0, 1, 1, 2, 3, 5, 8, 14])):
@@ -68,7 +84,7 @@ class LayoutMaker:
             blocks.append(self.some(f"<p {MARK}>{text}</p>", f"<p {MARK}>{text}", f"<p {MARK}><b {MARK}>{text}</b><br></p>",
                                     f"<p {MARK}>{text} <a {MARK} href='/'>{self.words(3)}</a> {self.words(9)}</p>",
                                     f"<ul {MARK}><li {MARK}>{self.words(12)}</li><li {MARK}>{self.words(12)}</li></ul>",
-                                    f"<blockquote {MARK}>{text}</blockquote>", f"<h2 {MARK}>{self.words(6)}</h2>"))
+                                    f"<blockquote {MARK}>{text}</blockquote>", self.table(), f"<h2 {MARK}>{self.words(6)}</h2>"))
         if self.random.random() < 0.3:
             blocks.insert(self.random.randrange(1, len(blocks) + 1), self.aside())
         inner = "".join(blocks)
@@ -81,7 +97,8 @@ class LayoutMaker:
         top = self.some("", f"<header>{self.words(5)}{self.links()}</header>", f'<div class="header"><h2>{self.words(4)}</h2></div>')
         end = self.some("", f"<footer>&copy; {self.words(12)}</footer>", f'<div id="footer"><p>{self.words(15)}</p>{self.links()}</div>')
         middle = "".join([*before, self.article(), *after])
-        middle = self.some(middle, f'<div class="{self.some("wrapper", "container", "page", "row")}">{middle}</div>')
+        wrapper = self.some("wrapper", "container", "page", "row", "has-sidebar", "content-with-sidebar", "header-fixed", "with-menu layout", "c7")
+        middle = self.some(middle, f'<div class="{wrapper}">{middle}</div>', f'<div id="{wrapper}"><div>{middle}</div></div>')
         return f"<html><head><title>{self.words(8)}</title></head><body>{top}{middle}{end}</body></html>"
 
 
@@ -99,9 +116,12 @@ class MarkedTree(PageTree):
             self.marked[known] = any(k == MARK for k, _ in attrs)
 
 
-def fit_element_model(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -> BoostedTrees:
-    """Learn to judge elements from `layouts` written pages with the texts of `sample_pages` pages."""
-    rows = pages.select(F.substring("html", 1, 50_000).alias("html")).where("html is not null").limit(sample_pages).collect()
+def fit_element_model(pages: DataFrame, sample_pages: int = 200, layouts: int = 1600) -> BoostedTrees:
+    """Learn to judge elements from `layouts` written pages with the texts of `sample_pages` pages.
+
+    A hash of the page chooses them, so the order of the rows does not matter.
+    """
+    rows = pages.select("html").where("html is not null").orderBy(F.xxhash64("html")).limit(sample_pages).collect()
     runs = {run.strip() for row in rows for node, run in PageTree(row.html).runs if node >= 0}
     maker = LayoutMaker(sorted(run for run in runs if run) or ["text"])
     trees = [MarkedTree(maker.page()) for _ in range(layouts)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,8 +25,11 @@ OTHER_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice notification pager pagination popup privacy promo promoted recommended related "
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar top widget".split())
 
+#: `other_*` describe the nearest element, itself or above, whose name says that it is no main text: a wrapper called
+#: `has-sidebar` holds most of the page and its title. `title_*` tell where the page's title is, seen from the element.
 FEATURES = ["log_chars", "link_share", "log_chars_per_tag", "page_share", "depth", "log_siblings", "place", "stops_per_char",
-            "named_content", "named_other", "above_content", "above_other", "paragraph_share", "fields", "sibling_share", "heading"]
+            "named_content", "above_content", "other_up", "other_share", "other_title", "paragraph_share", "fields", "sibling_share",
+            "heading", "title_up", "title_before", "log_like_siblings"]
 
 
 class PageTree(HTMLParser):
@@ -39,6 +43,7 @@ class PageTree(HTMLParser):
         self.tags, self.parents, self.depths, self.names = ["page"], [-1], [0], [()]
         self.runs: list[tuple[int, str]] = []
         self.open, self.hidden = [0], 0
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in `open` the elements of each tag are
         self.feed(html)
         self.close()
 
@@ -52,7 +57,9 @@ class PageTree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.depths.append(len(self.open))
-        self.names.append((tag, *WORD.findall(" ".join([v for k, v in attrs if k in NAMED and v]).lower())) if attrs else (tag,))
+        named = attrs and tag not in ("html", "body")  # their names describe the layout
+        self.names.append((tag, *WORD.findall(" ".join([v for k, v in attrs if k in NAMED and v]).lower())) if named else (tag,))
+        self.places[tag].append(len(self.open))
         self.open.append(node)
         self.hidden += tag in HIDDEN
 
@@ -62,24 +69,24 @@ class PageTree(HTMLParser):
         group, limits = CLOSED_BY.get(tag, ({"p"}, {"td", "th", "button", "table"}))
         self._pop_to(group, limits)
 
+    def _innermost(self, tags: set[str]) -> int:
+        return max([places[-1] for tag in tags if (places := self.places.get(tag))], default=0)
+
     def _pop_to(self, group: set[str], limits: set[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[at]]
-            if tag in group:
-                self._pop(at)
-            elif tag in limits:
-                return
+        while (at := self._innermost(group)) > self._innermost(limits):
+            self._pop(at)
 
     def _pop(self, at: int) -> None:
-        self.hidden -= sum(self.tags[node] in HIDDEN for node in self.open[at:])
+        for node in self.open[at:]:
+            self.places[self.tags[node]].pop()
+            self.hidden -= self.tags[node] in HIDDEN
         del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.runs.append((-1, " "))
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[at]] == tag:
-                return self._pop(at)
+        if at := self._innermost({tag}):
+            self._pop(at)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -96,22 +103,26 @@ class PageTree(HTMLParser):
     def features(self) -> np.ndarray:
         """One row per element with the values named in FEATURES."""
         n, parents, tags = len(self.tags), np.array(self.parents), np.array(self.tags)
-        rows = self.parents
+        rows, depths = self.parents, np.array(self.depths)
         chars, stops = np.zeros(n), np.zeros(n)
         for node, run in self.runs:
             if node >= 0 and (size := len(run.strip())):
                 chars[node] += size
-                stops[node] += run.count(". ") + run.endswith(".")
+                stops[node] += run.count(". ") + run.count("\u3002") + run.endswith(".")
         content, other = (np.array([not names.isdisjoint(found) for found in self.names]) for names in (CONTENT_NAMES, OTHER_NAMES))
         content &= tags != "body"
-        within = np.column_stack([content, other, tags == "p", tags == "a"])  # the element or one above it
+        within = np.column_stack([content, tags == "p", tags == "a"])  # the element or one above it
         for node in range(1, n):  # parents come before their children
             within[node] |= within[rows[node]]
-        whole = np.column_stack([chars, chars * within[:, 3], stops, chars * within[:, 2], np.ones(n),
+        titles = np.flatnonzero(tags == "h1")
+        titles = titles if len(titles) else np.flatnonzero(tags == "h2")[:1]
+        title = np.isin(np.arange(n), titles)
+        whole = np.column_stack([chars, chars * within[:, 2], stops, chars * within[:, 1], np.ones(n),
                                  np.isin(tags, ["form", "label", "select", "textarea", "button", "input"]),
-                                 np.isin(tags, ["h1", "h2", "h3"])])
+                                 np.isin(tags, ["h1", "h2", "h3"]), title])
         for node in range(n - 1, 0, -1):
             whole[rows[node]] += whole[node]
+        marked, titled = (self._nearest(flags) for flags in (other, whole[:, 7] > 0))
         chars, up = whole[:, 0], np.maximum(parents, 0)
         siblings = np.bincount(up[1:], minlength=n)
         numbers = np.zeros(n)
@@ -119,7 +130,19 @@ class PageTree(HTMLParser):
         firsts = np.cumsum(siblings) - siblings
         numbers[order] = np.arange(n - 1) - firsts[up[order]]
         some = np.maximum(chars, 1)
+        _, kinds, alike = np.unique(np.char.add(np.char.add(up.astype(str), " "), tags), return_inverse=True, return_counts=True)
+        by_name = marked >= 0
         return np.column_stack([
-            np.log1p(chars), whole[:, 1] / some, np.log1p(chars / whole[:, 4]), chars / some[0], self.depths,
-            np.log1p(siblings[up]), numbers / np.maximum(siblings[up], 1), whole[:, 2] / some, content, other, within[up, :2],
-            whole[:, 3] / some, whole[:, 5], chars / some[up], whole[:, 6]])
+            np.log1p(chars), whole[:, 1] / some, np.log1p(chars / whole[:, 4]), chars / some[0], depths,
+            np.log1p(siblings[up]), numbers / np.maximum(siblings[up], 1), whole[:, 2] / some, content, within[up, 0],
+            np.where(by_name, depths - depths[marked], -1), np.where(by_name, chars[marked] / some[0], -1), by_name * whole[marked, 7],
+            whole[:, 3] / some, whole[:, 5], chars / some[up], whole[:, 6], np.where(titled >= 0, depths - depths[titled], -1),
+            np.searchsorted(titles, np.arange(n), "right") > 0, np.log1p(alike[kinds])])
+
+    def _nearest(self, flags: np.ndarray) -> np.ndarray:
+        """Per element, the nearest one that is flagged, itself or above; -1 if there is none."""
+        found = np.where(flags, np.arange(len(flags)), -1).tolist()
+        for node in range(1, len(found)):
+            if found[node] < 0:
+                found[node] = found[self.parents[node]]
+        return np.array(found)
