@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -135,6 +135,31 @@ def test_site_lines(spark):
     assert rows[20].text == pages[20] and rows[22].text is None and rows[23].text == ""
 
 
+def test_a_site_that_is_mostly_menu(spark):
+    """Made-up pages of twelve menu lines and one line of their own, which makes them near copies of each other."""
+    menu = [f"Menu entry number {i} of this site" for i in range(12)]
+    pages = ["\n".join([*menu[:6], f"Own line {i}", *menu[6:]]) for i in range(60)]
+    assert [r.text for r in drop_site_lines(documents(spark, pages)).orderBy("doc_id").collect()] == [f"Own line {i}" for i in range(60)]
+
+
+def test_dropped_lines_equal_a_plain_count(spark):
+    """Pages that are no near copies: shares of lines counted in plain Python."""
+    pick = random.Random(3)
+    stock = [f"stock line {i}" for i in range(12)]
+    pages = []
+    for i in range(300):
+        body = prose(60, i).replace("\n", " ").split(". ")
+        for n, line in enumerate(stock):
+            if pick.random() < 0.02 * (n + 1):
+                body.insert(pick.randrange(1, len(body)) if len(body) > 1 else 0, line)
+        pages.append("\n".join(["first " + str(i), *body, "last " + str(i)]))
+    count = Counter(line for page in pages for line in set(map(str.strip, page.split("\n"))))
+    dropped = {line for line, n in count.items() if n >= 5 and n > 0.08 * len(pages)}
+    assert 3 < len(dropped) < 12
+    expected = ["\n".join(line for line in page.split("\n") if line.strip() not in dropped) for page in pages]
+    assert [r.text for r in drop_site_lines(documents(spark, pages)).orderBy("doc_id").collect()] == expected
+
+
 def test_copied_pages_are_no_boilerplate(spark):
     texts = ["copied page\nits second line"] * 50 + [f"page {i}" for i in range(30)]
     assert drop_site_lines(documents(spark, texts)).where("lines_dropped > 0").count() == 0
