@@ -60,8 +60,8 @@ def stream_late_event_drop(spark: SparkSession, source_dir: str, chunks: int = 1
     ``chunks`` pieces in their order of receipt.
     """
     run = Lake.for_source(spark, source_dir).new_folder("streams/late_event_drop")
-    land_by_receipt(RawTables(spark, source_dir).events, f"{run}/feed", chunks)
-    stream = event_stream(spark, f"{run}/feed/*", file_glob=None, max_files_per_trigger=1)
+    files = land_by_receipt(RawTables(spark, source_dir).events, f"{run}/feed", chunks)
+    stream = event_stream(spark, f"{run}/feed/*", file_glob=None, max_files_per_trigger=files)
     return streaming.stream_late_event_drop(stream, f"{run}/table", f"{run}/checkpoint")
 
 

@@ -2,8 +2,9 @@
 
 Only attributes known at booking are features: ports, regions, service level, container,
 weight, distance, planned times and customer attributes; never status, actual times or
-updated_at. Training runs on Spark ML (gradient-boosted trees with absolute loss, which
-estimates a conditional median). Labelled shipments whose id ends in 0 are held out of
+updated_at. Ports enter as the mean delay that they showed in training, so their number does
+not matter. Training runs on Spark ML (gradient-boosted trees with absolute loss, which
+estimates a conditional median) over at most `max_rows` shipments, chosen by a hash of the id. Labelled shipments whose id ends in 0 are held out of
 training altogether; a further slice of the training rows (ids ending in 1) chooses
 between the trees and the plain training median, so the model never does worse than
 that baseline on data it has not seen.
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from freightlake.functions import measures
 from freightlake.operators.percentiles import exact_median
 
-CATEGORICAL = ["origin_port", "dest_port", "origin_region", "dest_region", "service_level",
+PORTS = ["origin_port", "dest_port"]
+CATEGORICAL = ["origin_region", "dest_region", "service_level",
                "container_type", "segment", "industry"]
 NUMERIC = ["weight_kg", "distance_km", "planned_transit_hours", "departure_month",
            "departure_weekday", "departure_hour"]
@@ -34,6 +36,7 @@ class DelayModel:
     """A fitted model: trees, or the constant median when the trees do not beat it."""
     median: float
     pipeline: PipelineModel | None
+    port_delays: dict[str, DataFrame]
     holdout_mae: float | None
     holdout_median_mae: float | None
     validation_mae: float | None
@@ -42,7 +45,14 @@ class DelayModel:
     def predict(self, features: DataFrame) -> DataFrame:
         if self.pipeline is None:
             return features.withColumn("prediction", F.lit(self.median))
-        return self.pipeline.transform(features)
+        return self.pipeline.transform(with_port_delays(features, self.port_delays, self.median))
+
+
+def with_port_delays(features: DataFrame, port_delays: dict[str, DataFrame], default: float) -> DataFrame:
+    """The features with each port's mean delay in training; ports unknown there get the default."""
+    for port, means in port_delays.items():
+        features = features.join(means, port, "left").withColumn(f"{port}_delay", F.coalesce(f"{port}_delay", F.lit(default)))
+    return features
 
 
 def booking_features(enriched: DataFrame) -> DataFrame:
@@ -66,48 +76,48 @@ def labelled(enriched: DataFrame) -> DataFrame:
             .withColumn(LABEL, measures.hours_between("planned_arrival_ts", "actual_arrival_ts")))
 
 
-def _pipeline(max_iter: int, max_depth: int, max_bins: int) -> Pipeline:
+def _pipeline(max_iter: int, max_depth: int) -> Pipeline:
     indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + NUMERIC,
+    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + [f"{c}_delay" for c in PORTS] + NUMERIC,
                                 outputCol="features", handleInvalid="keep")
     trees = GBTRegressor(featuresCol="features", labelCol=LABEL, lossType="absolute",
-                         maxIter=max_iter, maxDepth=max_depth, maxBins=max_bins, stepSize=0.3,
+                         maxIter=max_iter, maxDepth=max_depth, stepSize=0.3,
                          seed=7)
     return Pipeline(stages=indexers + [assembler, trees])
 
 
-def _mae(df: DataFrame, prediction: str = "prediction") -> float | None:
-    return df.agg(F.avg(F.abs(F.col(LABEL) - F.col(prediction)))).first()[0]
+def _errors(scored: DataFrame, median: float) -> tuple[float | None, float | None]:
+    """Mean absolute error of the predictions, and of always predicting the median."""
+    error = lambda predicted: F.avg(F.abs(F.col(LABEL) - predicted))
+    return tuple(scored.agg(error(F.col("prediction")), error(F.lit(median))).first())
 
 
-def fit_delay_model(enriched: DataFrame, max_iter: int = 20, max_depth: int = 4,
-                    max_bins: int = 256) -> DelayModel:
+def fit_delay_model(enriched: DataFrame, max_iter: int = 20, max_depth: int = 4, max_rows: int = 200_000) -> DelayModel:
     """Train on labelled rows except the held-out ones; pick trees or the median by validation."""
     rows = labelled(enriched)
     holdout = rows.filter(F.col("shipment_id").endswith("0"))
     training = rows.filter(~F.col("shipment_id").endswith("0"))
-    validation = training.filter(F.col("shipment_id").endswith("1"))
-    fitting = training.filter(~F.col("shipment_id").endswith("1"))
-
     median = exact_median(training, LABEL).first()[0]
     if median is None:
-        return DelayModel(0.0, None, None, None, None, None)
+        return DelayModel(0.0, None, {}, None, None, None, None)
     median = float(median)
-    fit_median = exact_median(fitting, LABEL).first()[0]
-    fit_median = median if fit_median is None else float(fit_median)
-
-    pipeline = _pipeline(max_iter, max_depth, max_bins).fit(fitting)
-    val_scored = pipeline.transform(validation).withColumn("__median", F.lit(fit_median))
-    val_mae = _mae(val_scored)
-    val_median_mae = _mae(val_scored, "__median")
-    use_trees = val_mae is not None and val_median_mae is not None and val_mae < val_median_mae
-    chosen = _pipeline(max_iter, max_depth, max_bins).fit(training) if use_trees else None
-
-    model = DelayModel(median, chosen, None, None, val_mae, val_median_mae)
-    scored = model.predict(holdout).withColumn("__median", F.lit(median))
-    model.holdout_mae = _mae(scored)
-    model.holdout_median_mae = _mae(scored, "__median")
+
+    share = min(max_rows / training.count(), 1.0)
+    chosen = training.filter(F.pmod(F.xxhash64("shipment_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    validation = chosen.filter(F.col("shipment_id").endswith("1"))
+    fitting = chosen.filter(~F.col("shipment_id").endswith("1"))
+    port_delays = {port: fitting.groupBy(port).agg(F.avg(LABEL).alias(f"{port}_delay")).checkpoint() for port in PORTS}
+    model = DelayModel(median, None, port_delays, None, None, None, None)
+    features = with_port_delays(fitting, port_delays, median).checkpoint()  # every round of training reads them
+    if features.isEmpty():
+        return model
+
+    model.pipeline = _pipeline(max_iter, max_depth).fit(features)
+    model.validation_mae, model.validation_median_mae = _errors(model.predict(validation), median)
+    if model.validation_mae is None or model.validation_mae >= model.validation_median_mae:
+        model.pipeline = None
+    model.holdout_mae, model.holdout_median_mae = _errors(model.predict(holdout), median)
     return model
 
 

@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlake.jobs import batch, model
+from freightlake.plans.model import fit_delay_model
 from freightlake.schemas import EVENT_FIELDS, LANE_KPI_FIELDS, struct_type
 from freightlake.sources.csv import read_csv, write_csv
 from freightlake.sources.lake import Lake
 from freightlake.sources.stages import typed_select
 from freightlake.sources.versioned import VersionedTable
+from tests.builders import ts
 
 
 def test_csv_round_trip_keeps_awkward_values(spark):
@@ -120,3 +122,15 @@ def test_keyed_log_table_keeps_newer_rows_by_order(spark):
     table.append(spark.createDataFrame([("a", 5, "tie-greater"), ("b", 2, "a-tie-lesser")], schema), 1)
     got = {r.k: (r.version, r.note) for r in table.read().collect()}
     assert got == {"a": (5, "tie-greater"), "b": (2, "newer")}
+
+
+def test_delay_model_takes_any_number_of_ports(spark):
+    """Made-up shipments between 600 ports, late by the number of their origin."""
+    start = ts("2025-01-01")
+    rows = [(f"S{i:05d}", f"P{i // 10:03d}", f"P{i * 7 % 600:03d}", start, start + dt.timedelta(days=9),
+             start + dt.timedelta(days=9, hours=i // 100), "Delivered") for i in range(6000)]
+    enriched = spark.createDataFrame(rows, "shipment_id string, origin_port string, dest_port string, planned_departure_ts timestamp_ntz, "
+                                           "planned_arrival_ts timestamp_ntz, actual_arrival_ts timestamp_ntz, status string")
+    other = {name: F.lit("x") for name in ("origin_region", "dest_region", "service_level", "container_type", "segment", "industry")}
+    model = fit_delay_model(enriched.withColumns(other | {"weight_kg": F.lit(1.0), "distance_km": F.lit(5)}), max_iter=5)
+    assert model.pipeline is not None and model.holdout_mae < 0.5 * model.holdout_median_mae
