@@ -16,9 +16,11 @@ def held_out(doc_id: Column) -> Column:
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Text and label of at most `per_class` documents of each class, chosen by a hash of the id.
 
-    Rows without a label are left out. The chosen ids are few by construction, so they are broadcast.
+    Rows without a label are left out. The chosen ids are few by construction, so they are broadcast. Of rows that
+    repeat an id, one counts.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(~held_out(F.col("doc_id")))
     chosen = reduce(DataFrame.union, [
         known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (0, 1)])
-    return docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").select("text", "label")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")

@@ -119,9 +119,11 @@ class MarkedTree(PageTree):
 def fit_element_model(pages: DataFrame, sample_pages: int = 200, layouts: int = 1600) -> BoostedTrees:
     """Learn to judge elements from `layouts` written pages with the texts of `sample_pages` pages.
 
-    A hash of the page chooses them, so the order of the rows does not matter.
+    A hash of the page chooses them, so neither the order of the rows nor copies of a page matter.
     """
-    rows = pages.select("html").where("html is not null").orderBy(F.xxhash64("html")).limit(sample_pages).collect()
+    pages = pages.where("html is not null").select(F.xxhash64("html").alias("key"), "html")
+    keys = [row.key for row in pages.select("key").distinct().orderBy("key").limit(sample_pages).collect()]
+    rows = pages.where(F.col("key").isin(keys)).groupBy("key").agg(F.first("html").alias("html")).orderBy("key").collect()
     runs = {run.strip() for row in rows for node, run in PageTree(row.html).runs if node >= 0}
     maker = LayoutMaker(sorted(run for run in runs if run) or ["text"])
     trees = [MarkedTree(maker.page()) for _ in range(layouts)]

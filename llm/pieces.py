@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 str
 
 def unused_character(texts: pa.Array) -> str:
     """A private-use character that none of the texts holds."""
-    return next(c for c in map(chr, range(0xE000, 0xF900)) if not pc.any(pc.match_substring(texts, c)).as_py())
+    private = chain(range(0xE000, 0xF900), range(0xF0000, 0xFFFFE), range(0x100000, 0x10FFFE))
+    return next(c for c in map(chr, private) if not pc.any(pc.match_substring(texts, c)).as_py())
 
 
 class PieceEncoder:

@@ -45,6 +45,13 @@ def test_piece_ids_equal_the_library():
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [model.encode(text or "") for text in texts]
 
 
+def test_texts_that_hold_every_usual_private_character():
+    model = SentencePieceProcessor(model_file=vocabulary_path(PIECE_MODEL))
+    text = "a b " + "".join(map(chr, range(0xE000, 0xF900)))
+    ids, _ = piece_encoder(vocabulary_path(PIECE_MODEL)).encode(pa.array([text]))
+    assert ids.tolist() == model.encode(text)
+
+
 def test_piece_digests_and_decoding(spark):
     model = SentencePieceProcessor(model_file=vocabulary_path(PIECE_MODEL))
     docs, texts = odd_documents(spark)
