@@ -1,13 +1,15 @@
 """Streaming jobs over the raw folder: the event file and the change file read as streams.
 
-Each job keeps its checkpoint and tables in the lake of the source folder. A rerun over the same files
-resumes from the checkpoint; replaced files start the job afresh. For a landing folder that keeps gaining
-files, call the functions of :mod:`freightlake.streaming.jobs` with a checkpoint of your own.
+Each job keeps its checkpoint and tables in the lake of the source folder. A rerun resumes from the
+checkpoint and reads only files that were added to the tables; replaced or removed files start the job afresh.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlake.jobs.batch import silver_plan
 from freightlake.plans.silver import SILVER_SHIPMENTS_SQL, TIE_ORDER_SQL
@@ -15,13 +17,31 @@ from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables, file_state
 from freightlake.streaming import jobs as streaming
 from freightlake.streaming import silence
+from freightlake.streaming.epochs import read_epochs
 from freightlake.streaming.sources import change_stream, event_stream, land_by_receipt
 
 
-def _paths(spark: SparkSession, source_dir: str, name: str, *inputs: str) -> tuple[Lake, str, str]:
+RUNS = "folder string, fixed string, files string, files_until timestamp, started_at timestamp_ntz"
+
+
+def _paths(spark: SparkSession, source_dir: str, name: str, feeds: tuple[str, ...] = ("raw_events",),
+           fixed: tuple[str, ...] = ()) -> tuple[Lake, str, str]:
+    """The lake, table folder and checkpoint of a stream: those of its last run if they still hold.
+
+    They hold while every file of the `feeds` read by then is unchanged, and all files of the `fixed` tables are.
+    """
     lake = Lake.for_source(spark, source_dir)
-    state = file_state(spark, source_dir, list(inputs) or ["raw_events"])[0]
-    return lake, lake.path(f"streams/{name}/{state}/table"), lake.path(f"streams/{name}/{state}/checkpoint")
+    log = lake.path(f"streams/{name}/runs")
+    base = file_state(spark, source_dir, list(fixed))[0] if fixed else ""
+    files, until = file_state(spark, source_dir, list(feeds))
+    last = read_epochs(spark, log, RUNS).orderBy(F.desc("started_at")).first()
+    resumes = last is not None and last["fixed"] == base and (
+        last["files"] == files or file_state(spark, source_dir, list(feeds), last["files_until"])[0] == last["files"])
+    folder = last["folder"] if resumes else lake.new_folder(f"streams/{name}")
+    if not resumes or last["files"] != files:
+        run = spark.createDataFrame([(folder, base, files, until, dt.datetime.now())], RUNS)
+        run.coalesce(1).write.mode("append").parquet(log)
+    return lake, f"{folder}/table", f"{folder}/checkpoint"
 
 
 def stream_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,14 +81,14 @@ def stream_late_event_drop(spark: SparkSession, source_dir: str, chunks: int = 1
     """
     run = Lake.for_source(spark, source_dir).new_folder("streams/late_event_drop")
     files = land_by_receipt(RawTables(spark, source_dir).events, f"{run}/feed", chunks)
-    stream = event_stream(spark, f"{run}/feed/*", file_glob=None, max_files_per_trigger=files)
+    stream = event_stream(spark, f"{run}/feed/*", table=None, max_files_per_trigger=files)
     return streaming.stream_late_event_drop(stream, f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver kept current from the change feed, never letting an older version win."""
-    lake, table, checkpoint = _paths(spark, source_dir, "silver_shipments", "raw_shipments", "raw_ports",
-                                     "shipment_changes")
+    lake, table, checkpoint = _paths(spark, source_dir, "silver_shipments", feeds=("shipment_changes",),
+                                     fixed=("raw_shipments", "raw_ports"))
     raw = RawTables(spark, source_dir)
     return lake.write_table(streaming.stream_silver_upsert(
         change_stream(spark, source_dir), raw.ports, silver_plan(raw), table, checkpoint), "silver_shipments")
@@ -76,7 +96,8 @@ def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_event_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events with their shipment's customer and lane, held back until the shipment is known."""
-    _, table, _ = _paths(spark, source_dir, "event_enrichment", "raw_events", "raw_shipments", "raw_ports", "shipment_changes")
+    _, table, _ = _paths(spark, source_dir, "event_enrichment", feeds=("raw_events", "shipment_changes"),
+                         fixed=("raw_shipments", "raw_ports"))
     raw = RawTables(spark, source_dir)
     return streaming.stream_event_enrichment(event_stream(spark, source_dir), change_stream(spark, source_dir),
                                              raw.ports, silver_plan(raw), table)

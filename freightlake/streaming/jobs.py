@@ -7,20 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from freightlake.functions import measures
 from freightlake.plans.events import dedup_events
 from freightlake.plans.silver import TIE_COLUMNS, valid_shipment_rows
 from freightlake.operators.latest import latest_per_key
 from freightlake.schemas import EVENT_FIELDS, EVENT_IDENTITY, SHIPMENT_COLUMNS, struct_type
-from freightlake.sources.keyed_log import KeyedLogTable
+from freightlake.streaming.epochs import append_epoch, has_epoch, read_epochs
 
 EVENT_STATUS_SCHEMA = ("shipment_id string, latest_event_ts timestamp_ntz, latest_event_type string, "
                        "latest_event_location_port string, latest_event_notes string")
 
-
+#: Number of the entry that a table starts from, before those of the micro-batches.
+START = -1
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -61,14 +60,10 @@ def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFra
         firsts = dedup_events(batch).withColumn("day", F.col("event_ts").cast("date")).persist()
         days = [r[0] for r in firsts.select("day").distinct().collect()]
         if days:
-            try:
-                seen = (spark.read.schema(schema).parquet(sink)
-                             .filter(F.col("day").isin(days) & (F.col("epoch") < epoch))
-                             .select(*EVENT_IDENTITY))
-                cond = [firsts[c].eqNullSafe(seen[c]) for c in EVENT_IDENTITY]
-                fresh = firsts.join(seen, cond, "left_anti")
-            except AnalysisException:
-                fresh = firsts
+            seen = (read_epochs(spark, sink, schema)
+                    .filter(F.col("day").isin(days) & (F.col("epoch") < epoch))
+                    .select(*EVENT_IDENTITY))
+            fresh = firsts.join(seen, [firsts[c].eqNullSafe(seen[c]) for c in EVENT_IDENTITY], "left_anti")
             # Contiguous days per task: few files per micro-batch, and a busy day is split.
             partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
             (fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
@@ -78,24 +73,24 @@ def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFra
         firsts.unpersist()
 
     run_to_end(spark, events.writeStream.foreachBatch(process), checkpoint, "event_dedup")
-    try:
-        return spark.read.schema(schema).parquet(sink).select(*[c for c, _ in EVENT_FIELDS])
-    except AnalysisException:
-        return spark.createDataFrame([], struct_type(EVENT_FIELDS))
+    return read_epochs(spark, sink, schema).select(*[c for c, _ in EVENT_FIELDS])
 
 
 # --- latest event status ---------------------------------------------------------------
 
+def newest_values(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
+    """The last value that the micro-batches wrote for each key."""
+    return latest_per_key(read_epochs(spark, folder, f"{schema}, epoch bigint"), keys, ["epoch"]).drop("epoch")
+
+
 def stream_latest_event_status(events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep the newest event per shipment in the state store; record changes per micro-batch.
 
     The state holds one struct per shipment, compared with the same tie rule as the batch
     job, so late events that are newer win, older ones never do, and re-sent copies are
     no-ops. Each micro-batch appends only the shipments it changed, with their full current
-    value, to a snapshot-plus-log table; the newest epoch wins per shipment on read.
+    value, and the row of the newest micro-batch counts on reading.
     """
-    spark = events.sparkSession
-    table = KeyedLogTable(spark, table_path, StructType.fromDDL(EVENT_STATUS_SCHEMA), ["shipment_id"])
     newest = events.groupBy("shipment_id").agg(F.max(F.struct(
         "event_ts", "event_type", "event_location_port", "event_notes")).alias("m"))
 
@@ -105,11 +100,11 @@ def stream_latest_event_status(events: DataFrame, table_path: str, checkpoint: s
                                F.col("m.event_type").alias("latest_event_type"),
                                F.col("m.event_location_port").alias("latest_event_location_port"),
                                F.col("m.event_notes").alias("latest_event_notes"))
-        table.append(updates, epoch)
+        append_epoch(updates, table_path, epoch)
 
-    run_to_end(spark, newest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
-         "latest_event_status")
-    return table.read()
+    run_to_end(events.sparkSession, newest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+               "latest_event_status")
+    return newest_values(events.sparkSession, table_path, EVENT_STATUS_SCHEMA, ["shipment_id"])
 
 
 # --- hourly port counts ------------------------------------------------------------------
@@ -120,20 +115,17 @@ def stream_port_hourly_events(events: DataFrame, table_path: str, checkpoint: st
     The state store keeps the running count of every (port, hour); each micro-batch appends
     the counts it changed, and the newest epoch wins per (port, hour) on read.
     """
-    spark = events.sparkSession
     schema = "event_location_port string, window_start timestamp_ntz, events bigint"
-    table = KeyedLogTable(spark, table_path, StructType.fromDDL(schema),
-                          ["event_location_port", "window_start"])
     counts = (events.groupBy("event_location_port",
                              measures.truncate_to_hour("event_ts").alias("window_start"))
                     .agg(F.count(F.lit(1)).alias("events")))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        table.append(batch, epoch)
+        append_epoch(batch, table_path, epoch)
 
-    run_to_end(spark, counts.writeStream.outputMode("update").foreachBatch(process), checkpoint,
-         "port_hourly_events")
-    return table.read()
+    run_to_end(events.sparkSession, counts.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+               "port_hourly_events")
+    return newest_values(events.sparkSession, table_path, schema, ["event_location_port", "window_start"])
 
 
 # --- exception alerts ---------------------------------------------------------------------
@@ -147,10 +139,10 @@ def stream_exception_alerts(events: DataFrame, table_path: str, alerts_path: str
     """Per shipment: exception count, first and last exception time and last exception port.
 
     A shipment's first exception raises an alert row, written to ``alerts_path`` under the
-    micro-batch epoch; the running summaries go to a snapshot-plus-log table.
+    micro-batch epoch. The running summaries are kept by Spark's state, and the changed ones
+    are appended to ``table_path``.
     """
     spark = events.sparkSession
-    table = KeyedLogTable(spark, table_path, StructType.fromDDL(ALERT_SCHEMA), ["shipment_id"])
     summary = (events.filter(F.col("event_type") == "Exception")
                      .groupBy("shipment_id")
                      .agg(F.count(F.lit(1)).alias("exceptions"),
@@ -161,17 +153,15 @@ def stream_exception_alerts(events: DataFrame, table_path: str, alerts_path: str
         updates = batch.select("shipment_id", "exceptions", "first_exception_ts",
                                F.col("__last.event_ts").alias("last_exception_ts"),
                                F.col("__last.event_location_port").alias("last_exception_port"))
-        known = table.keys_present(updates).select(F.col("shipment_id").alias("__sid"))
-        alerts = updates.join(known, updates["shipment_id"] == known["__sid"], "left_anti")
-        (alerts.select("shipment_id", F.col("first_exception_ts").alias("alert_ts"),
-                       F.lit(epoch).cast("bigint").alias("epoch"))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("epoch").parquet(alerts_path))
-        table.append(updates, epoch)
+        earlier = (read_epochs(spark, alerts_path, "shipment_id string, alert_ts timestamp_ntz, epoch bigint")
+                   .where(F.col("epoch") < epoch).select("shipment_id"))
+        alerts = updates.join(earlier, updates["shipment_id"].eqNullSafe(earlier["shipment_id"]), "left_anti")
+        append_epoch(alerts.select("shipment_id", F.col("first_exception_ts").alias("alert_ts")), alerts_path, epoch)
+        append_epoch(updates, table_path, epoch)
 
     run_to_end(spark, summary.writeStream.outputMode("update").foreachBatch(process), checkpoint,
-         "exception_alerts")
-    return table.read()
+               "exception_alerts")
+    return newest_values(spark, table_path, ALERT_SCHEMA, ["shipment_id"])
 
 
 # --- late-event drop ------------------------------------------------------------------------
@@ -207,21 +197,15 @@ def stream_late_event_drop(events: DataFrame, sink: str, checkpoint: str,
                                            (F.unix_micros(c) / 1_000_000).cast("decimal(18,6)"))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        (batch.select("event_location_port", wall(F.col("__w.start")).alias("window_start"),
-                      wall(F.col("__w.end")).alias("window_end"), "events",
-                      F.lit(epoch).cast("bigint").alias("epoch"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("epoch").parquet(sink))
+        append_epoch(batch.select("event_location_port", wall(F.col("__w.start")).alias("window_start"),
+                                  wall(F.col("__w.end")).alias("window_end"), "events"), sink, epoch)
 
     run_to_end(spark, counted.writeStream.outputMode("append").foreachBatch(process), checkpoint,
-         "late_event_drop")
-    try:
-        return (spark.read.parquet(sink)
-                     .groupBy("event_location_port", "window_start", "window_end")
-                     .agg(F.sum("events").alias("events")))
-    except AnalysisException:
-        return spark.createDataFrame([], "event_location_port string, window_start timestamp_ntz, "
-                                         "window_end timestamp_ntz, events bigint")
+               "late_event_drop")
+    schema = ("event_location_port string, window_start timestamp_ntz, window_end timestamp_ntz, "
+              "events bigint, epoch bigint")
+    return (read_epochs(spark, sink, schema).groupBy("event_location_port", "window_start", "window_end")
+            .agg(F.sum("events").alias("events")))
 
 
 # --- silver from the change feed ----------------------------------------------------------------
@@ -230,24 +214,25 @@ def stream_silver_upsert(changes: DataFrame, ports: DataFrame, start: DataFrame,
                          checkpoint: str) -> DataFrame:
     """Keep silver current from the change feed with a recency test.
 
-    The first snapshot is ``start`` (silver from the raw shipments). Each micro-batch keeps
-    valid change rows, reduces them to the newest per shipment and appends them to the
-    log; on read the silver order (updated_at, then the other columns, NULL lowest) picks
-    each shipment's row, so an older or equal-and-lesser version never replaces a newer
-    one. The result is independent of batch order and micro-batch split.
+    ``start`` (silver from the raw shipments) is the first entry. Each micro-batch keeps valid
+    change rows, reduces them to the newest per shipment and appends them; on reading, the
+    silver order (updated_at, then the other columns, NULL lowest) picks each shipment's row,
+    so an older or equal-and-lesser version never replaces a newer one. The result is
+    independent of batch order and micro-batch split.
     """
     spark = changes.sparkSession
-    table = KeyedLogTable(spark, table_path, start.select(*SHIPMENT_COLUMNS).schema,
-                          ["shipment_id"], order_by=["updated_at"])
-    table.start_from(start)
+    start = start.select(*SHIPMENT_COLUMNS)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.select(*SHIPMENT_COLUMNS), ["shipment_id"], ["updated_at"], TIE_COLUMNS)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        incoming = latest_per_key(valid_shipment_rows(batch.select(*SHIPMENT_COLUMNS), ports),
-                                  ["shipment_id"], ["updated_at"], TIE_COLUMNS)
-        table.append(incoming, epoch)
+        append_epoch(newest(valid_shipment_rows(batch, ports)), table_path, epoch)
 
+    if not has_epoch(spark, table_path, START):
+        append_epoch(start, table_path, START)
     run_to_end(spark, changes.writeStream.foreachBatch(process), checkpoint, "silver_upsert")
-    return table.read()
+    return newest(read_epochs(spark, table_path, start.schema))
 
 
 # --- events with shipment attributes -----------------------------------------------------------------
@@ -268,11 +253,10 @@ def stream_event_enrichment(events: DataFrame, changes: DataFrame, ports: DataFr
     schema = start.select("shipment_id", *ATTRIBUTES, F.lit(0).cast("bigint").alias("epoch")).schema
 
     def attributes_before(epoch: int) -> DataFrame:
-        rows = spark.read.schema(schema).parquet(known)
-        return rows.where(F.col("epoch") < epoch).select(F.col("shipment_id").alias("__known"))
+        return read_epochs(spark, known, schema).where(F.col("epoch") < epoch).select(F.col("shipment_id").alias("__known"))
 
     def record(rows: DataFrame, epoch: int) -> None:
-        rows.select("shipment_id", *ATTRIBUTES).write.mode("overwrite").parquet(f"{known}/epoch={epoch}")
+        append_epoch(rows.select("shipment_id", *ATTRIBUTES), known, epoch)
 
     def process(batch: DataFrame, epoch: int) -> None:
         valid = valid_shipment_rows(batch, ports).where("shipment_id IS NOT NULL")
@@ -281,10 +265,8 @@ def stream_event_enrichment(events: DataFrame, changes: DataFrame, ports: DataFr
         earlier = attributes_before(epoch)
         record(first.join(earlier, first["shipment_id"] == earlier["__known"], "left_anti"), epoch)
 
-    try:
-        spark.read.parquet(f"{known}/epoch=-1")
-    except AnalysisException:
-        record(start.where("shipment_id IS NOT NULL"), -1)
+    if not has_epoch(spark, known, START):
+        record(start.where("shipment_id IS NOT NULL"), START)
     run_to_end(spark, changes.writeStream.foreachBatch(process), f"{folder}/changes-checkpoint", "shipment_attributes")
     arriving = spark.readStream.schema(schema).parquet(known).drop("epoch")
     joined = events.join(arriving, "shipment_id").select(*events.columns, *ATTRIBUTES)

@@ -11,21 +11,20 @@ from freightlake.functions import measures
 from freightlake.schemas import CHANGE_FIELDS, EVENT_FIELDS, struct_type
 
 
-def file_stream(spark: SparkSession, folder: str, fields, file_glob: str | None = None,
+def file_stream(spark: SparkSession, folder: str, fields, table: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only those matching ``file_glob``)."""
+    """Stream the Parquet files of ``folder``, or only those of ``table`` in it, a single file or a folder of files."""
     reader = spark.readStream.schema(struct_type(fields))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # a stream takes a single file only by a pattern
+    return reader.parquet(f"{folder}/{{{table}}}" if table else folder)
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str | None = "raw_events.parquet",
+def event_stream(spark: SparkSession, folder: str, table: str | None = "raw_events.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Tracking events as a stream, in file order (the feed writes in received_at order)."""
-    return file_stream(spark, folder, EVENT_FIELDS, file_glob, max_files_per_trigger)
+    return file_stream(spark, folder, EVENT_FIELDS, table, max_files_per_trigger)
 
 
 def land_by_receipt(events: DataFrame, folder: str, chunks: int, rows_per_file: int = 2_000_000) -> int:
@@ -49,7 +48,7 @@ def land_by_receipt(events: DataFrame, folder: str, chunks: int, rows_per_file:
     return files
 
 
-def change_stream(spark: SparkSession, folder: str, file_glob: str | None = "shipment_changes.parquet",
+def change_stream(spark: SparkSession, folder: str, table: str | None = "shipment_changes.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Shipment change rows as a stream."""
-    return file_stream(spark, folder, CHANGE_FIELDS, file_glob, max_files_per_trigger)
+    return file_stream(spark, folder, CHANGE_FIELDS, table, max_files_per_trigger)

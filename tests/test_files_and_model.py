@@ -92,38 +92,6 @@ def test_delay_model_beats_or_equals_median(spark, data_root):
     assert len(rows) == expected
 
 
-def test_keyed_log_table_compaction_and_replay(spark):
-    from pyspark.sql.types import StructType
-    from freightlake.sources.keyed_log import KeyedLogTable
-    schema = StructType.fromDDL("k string, v bigint")
-    path = os.path.join(tempfile.mkdtemp(prefix="keyed-log-"), "t")
-    table = KeyedLogTable(spark, path, schema, ["k"], compact_every=2)
-    model = {}
-    for epoch in range(7):
-        changes = [(f"k{epoch % 3}", epoch * 10), (f"n{epoch}", epoch)]
-        table.append(spark.createDataFrame(changes, schema), epoch)
-        model.update(dict(changes))
-        assert {r.k: r.v for r in table.read().collect()} == model
-    assert table.snapshots.latest_commit()["version"] >= 2
-    # Replaying an epoch that was already folded into a snapshot changes nothing.
-    table.append(spark.createDataFrame([("k1", 40), ("n4", 4)], schema), 4)
-    assert {r.k: r.v for r in table.read().collect()} == model
-    assert {r.k for r in table.keys_present(spark.createDataFrame([("k1", 0), ("x", 0)], schema)).collect()} == {"k1"}
-
-
-def test_keyed_log_table_keeps_newer_rows_by_order(spark):
-    from pyspark.sql.types import StructType
-    from freightlake.sources.keyed_log import KeyedLogTable
-    schema = StructType.fromDDL("k string, version int, note string")
-    path = os.path.join(tempfile.mkdtemp(prefix="keyed-log-"), "t")
-    table = KeyedLogTable(spark, path, schema, ["k"], order_by=["version"], compact_every=1)
-    table.start_from(spark.createDataFrame([("a", 5, "start"), ("b", 1, "start")], schema))
-    table.append(spark.createDataFrame([("a", 3, "older"), ("b", 2, "newer")], schema), 0)
-    table.append(spark.createDataFrame([("a", 5, "tie-greater"), ("b", 2, "a-tie-lesser")], schema), 1)
-    got = {r.k: (r.version, r.note) for r in table.read().collect()}
-    assert got == {"a": (5, "tie-greater"), "b": (2, "newer")}
-
-
 def test_delay_model_takes_any_number_of_ports(spark):
     """Made-up shipments between 600 ports, late by the number of their origin."""
     start = ts("2025-01-01")

@@ -48,7 +48,7 @@ def test_matches_watermark_replay(spark, sf_medium):
                spark.read.parquet(f"{run}/feed/{name}").select("event_location_port", "event_ts").collect()]
               for name in sorted(os.listdir(f"{run}/feed"))]
     assert sum(map(len, chunks)) == RawTables(spark, sf_medium).events.count()
-    stream = event_stream(spark, f"{run}/feed/*", file_glob=None, max_files_per_trigger=1)
+    stream = event_stream(spark, f"{run}/feed/*", table=None, max_files_per_trigger=1)
     out = streaming.stream_late_event_drop(stream, f"{run}/table", f"{run}/checkpoint")
     got = {(r.event_location_port, r.window_start): r.events for r in out.collect()}
     assert got == _replay(chunks, dt.timedelta(days=2))

@@ -75,7 +75,7 @@ def test_silence_alerts_over_micro_batches_and_a_restart(spark, sf_small, tmp_pa
     for half in (landed[:4], landed[4:]):
         for chunk in half:
             os.rename(chunk, feed / os.path.basename(chunk))
-        stream = event_stream(spark, f"{feed}/*", file_glob=None, max_files_per_trigger=1)
+        stream = event_stream(spark, f"{feed}/*", table=None, max_files_per_trigger=1)
         alerts = stream_silence_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
     assert_matches_sql(alerts, sf_small, STREAM_SILENCE_ALERTS_SQL)
 
@@ -87,5 +87,5 @@ def test_silences_end_and_begin_again(spark, tmp_path):
     feed = str(tmp_path / "feed")
     for number, row in enumerate(sorted(rows, key=lambda row: row[5] if len(row) > 5 else row[1])):
         events(spark, [row]).coalesce(1).write.parquet(f"{feed}/{number:02d}")
-        alerts = stream_silence_alerts(event_stream(spark, f"{feed}/*", file_glob=None), str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+        alerts = stream_silence_alerts(event_stream(spark, f"{feed}/*", table=None), str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
     assert sorted(map(tuple, alerts.collect())) == [("S1", ts("2025-01-22"), ts("2025-02-12")), ("S1", ts("2025-03-01"), ts("2025-03-22"))]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from freightlake.plans.incremental import STREAM_SILVER_UPSERT_SQL
 from freightlake.plans.silver import clean_shipments
 from freightlake.sources.raw import RawTables
 from freightlake.streaming import jobs as streaming
+from freightlake.streaming.epochs import append_epoch, has_epoch
 from freightlake.streaming.sources import change_stream, event_stream
 from tests.feed import land_in_chunks
 from tests.oracle import assert_matches_sql
@@ -35,7 +37,7 @@ def event_feed(spark, source):
 
 
 def _stream(spark, folder):
-    return event_stream(spark, f"{folder}/*", file_glob=None, max_files_per_trigger=1)
+    return event_stream(spark, f"{folder}/*", table=None, max_files_per_trigger=1)
 
 
 def test_latest_event_status_over_micro_batches(spark, source, event_feed):
@@ -85,7 +87,7 @@ def test_silver_from_change_feed_is_order_independent(spark, source):
     feed = os.path.join(work, "feed")
     # Newest batches first: the recency test must still keep the newest version.
     land_in_chunks(raw.changes, feed, 4, F.col("batch_id").desc())
-    stream = change_stream(spark, f"{feed}/*", file_glob=None, max_files_per_trigger=1)
+    stream = change_stream(spark, f"{feed}/*", table=None, max_files_per_trigger=1)
     start = clean_shipments(raw.shipments, raw.ports)
     out = streaming.stream_silver_upsert(stream, raw.ports, start, f"{work}/t", f"{work}/c")
     assert_matches_sql(out, source, STREAM_SILVER_UPSERT_SQL)
@@ -103,8 +105,38 @@ def test_events_wait_for_their_shipment(spark, source, event_feed):
     counts = []
     for number in range(2):
         shutil.copytree(f"{feed}/chunk-{number}", f"{landing}/chunk-{number}")
-        changes = change_stream(spark, f"{landing}/*", file_glob=None, max_files_per_trigger=1)
+        changes = change_stream(spark, f"{landing}/*", table=None, max_files_per_trigger=1)
         out = streaming.stream_event_enrichment(_stream(spark, event_feed), changes, raw.ports, start, f"{work}/job")
         counts.append(out.count())
     assert counts[0] < counts[1]
     assert_matches_sql(out, source, streams.STREAM_EVENT_ENRICHMENT_SQL)
+
+
+def test_repeated_micro_batch_counts_once(spark):
+    """A micro-batch written again after a restart replaces its rows; the newest value of a key counts."""
+    folder, schema = os.path.join(tempfile.mkdtemp(prefix="epochs-"), "t"), "k string, v bigint"
+    assert streaming.newest_values(spark, folder, schema, ["k"]).isEmpty()
+    for epoch, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 9)]), (1, [("a", 2), (None, 2)])]:
+        append_epoch(spark.createDataFrame(rows, schema), folder, epoch)
+    assert {tuple(r) for r in streaming.newest_values(spark, folder, schema, ["k"]).collect()} == {("a", 2), ("b", 1), (None, 2)}
+    assert has_epoch(spark, folder, 1) and not has_epoch(spark, folder, 2)
+
+
+def test_added_file_is_the_only_one_read(spark, source):
+    """A table that gains a file resumes the job; one whose file is replaced starts it anew."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    events = RawTables(spark, source).events
+    early = F.xxhash64("shipment_id") % 2 == 0
+    events.where(early).coalesce(1).write.parquet(f"{folder}/raw_events.parquet")
+    first = streams.stream_port_hourly_events(spark, folder)
+    assert first.agg(F.sum("events")).first()[0] == events.where(early).count()
+    time.sleep(0.05)
+    events.where(~early).coalesce(1).write.mode("append").parquet(f"{folder}/raw_events.parquet")
+    both = streams.stream_port_hourly_events(spark, folder)
+    assert_matches_sql(both, source, streams.STREAM_PORT_HOURLY_EVENTS_SQL)
+    assert both.inputFiles()[0].split("/table/")[0] == first.inputFiles()[0].split("/table/")[0]
+    epochs = {path.split("epoch=")[1].split("/")[0] for path in both.inputFiles()}
+    assert epochs == {"0", "1"}
+    events.where(early).coalesce(1).write.mode("overwrite").parquet(f"{folder}/raw_events.parquet")
+    anew = streams.stream_port_hourly_events(spark, folder)
+    assert anew.agg(F.sum("events")).first()[0] == events.where(early).count()
