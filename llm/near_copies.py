@@ -1,23 +1,26 @@
 """Join of documents whose sets of five-word sequences are alike, with an LSH forest.
 
-1. Every text gets a MinHash signature. A tree of the forest sorts all texts by a run of its values, so
-   the texts with the longest common beginnings, the likeliest partners, are neighbours.
-2. Neighbours are linked while their common prefix is long enough. The prefix is shortened just so far
+1. Every text gets a MinHash signature. A tree of the forest sorts all texts by a run of values of its own,
+   so texts with a common beginning are neighbours. The prefix that they must share is shortened just so far
    that a pair at the similarity threshold meets in some tree with the target recall.
-3. Linked texts form candidate groups. Within these every pair is compared exactly, in blocks of bounded
-   size, and only sums per text leave the task.
-4. The verified links give the classes of near copies.
+2. Texts that meet form candidate groups. Texts made from one template meet by chance, too, and would pile up;
+   so sketches, which estimate a similarity closely, split each group into texts that are really alike.
+3. Within what is left every pair is compared exactly, and the verified links give the classes of near copies.
+
+Both comparisons deal large groups into blocks of bounded size, and only sums per text leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm.batches import small_batches
@@ -26,13 +29,18 @@ from llm.components import components
 from llm.storage import written
 
 WORDS = 5
-TREES, TREE_DEPTH, STEP = 16, 8, 4
-BLOCK_TEXTS = 400
+TREES, LONGEST_PREFIX = 16, 8
+SKETCH_CELLS = 256
+#: How many standard errors a sketch's estimate may lie below the threshold.
+SKETCH_MARGIN = 4.5
+#: Most texts, and about the most bytes, that a task compares with as many others.
+BLOCK_SKETCHES, BLOCK_TEXTS, BLOCK_BYTES = 2000, 400, 16 << 20
 REMAINDERS = 1 << 20
 WHITE_SPACE = r"\s+"
-SIGNED = "doc_id bigint, text_key bigint, signature binary"
-SORTED = "tree int, path binary, text_key bigint"
-VERIFIED = "text_key bigint, links bigint, root bigint"
+SIGNED = "doc_id bigint, text_key bigint, n_bytes bigint, signature binary, sketch binary"
+SORTED = "path binary, text_key bigint"
+MET = "a bigint, b bigint, edge int, path binary"
+LINKED = "text_key bigint, links bigint, root bigint"
 
 
 def word_hashes() -> ChunkTable:
@@ -55,10 +63,10 @@ def sequences(texts: pa.Array, table: ChunkTable) -> tuple[np.ndarray, np.ndarra
     return mixed[begins], rows[begins]
 
 
-def signatures(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> list[bytes | None]:
-    """Smallest value of each text's hashes under each of TREES * STEP hash functions; None without words."""
+def signatures(hashes: np.ndarray, rows: np.ndarray, n_rows: int, values: int) -> list[bytes | None]:
+    """Smallest value of each text's hashes under each of several hash functions; None without words."""
     random = np.random.default_rng(17)
-    factors = random.integers(1, 1 << 32, TREES * STEP, np.uint32) | np.uint32(1)
+    factors = random.integers(1, 1 << 32, values, np.uint32) | np.uint32(1)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     found, starts = np.unique(rows, return_index=True)
     least = np.empty((len(found), len(factors)), ">u4")
@@ -67,47 +75,71 @@ def signatures(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> list[bytes
         mixed ^= mixed >> np.uint32(13)
         least[:, column] = np.minimum.reduceat(mixed * np.uint32(0x85EBCA6B), starts)
     out: list[bytes | None] = [None] * n_rows
-    for row, values in zip(found.tolist(), least):
-        out[row] = values.tobytes()
+    for row, smallest in zip(found.tolist(), least):
+        out[row] = smallest.tobytes()
     return out
 
 
-def prefix_length(threshold: float, recall: float) -> int:
-    """Longest common prefix to ask for, so that a pair at the threshold meets in a tree at this recall."""
-    depth = TREE_DEPTH
-    while depth > 1 and 1 - (1 - threshold ** depth) ** TREES < recall:
-        depth -= 1
-    return depth
+def sketches(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> list[bytes]:
+    """A byte from the smallest hash in each of SKETCH_CELLS cells of a text; 0 for an empty cell."""
+    least = np.full(n_rows * SKETCH_CELLS, 0xFFFFFFFF, np.uint32)
+    cells = rows * SKETCH_CELLS + (hashes % np.uint64(SKETCH_CELLS)).astype(np.int64)
+    np.minimum.at(least, cells, (hashes >> np.uint64(32)).astype(np.uint32))
+    marks = np.where(least == 0xFFFFFFFF, 0, least % 255 + 1).astype(np.uint8).reshape(n_rows, SKETCH_CELLS)
+    return [row.tobytes() for row in marks]
+
 
+def forest_shape(threshold: float, recall: float) -> tuple[int, int]:
+    """Number of trees, and the longest prefix with which a pair at the threshold meets in one at this recall.
+
+    A low threshold gets more trees where even a single value would miss too many pairs.
+    """
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
+    for length in range(LONGEST_PREFIX, 0, -1):
+        if 1 - (1 - threshold ** length) ** TREES >= recall:
+            return TREES, length
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold)), 1
 
-def forest_links(signed: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Pairs of text keys that are neighbours in a tree and share a prefix of sufficient length."""
-    depth = prefix_length(threshold, recall)
-    values = TREES * STEP
 
+def forest_links(signed: DataFrame, trees: int, length: int) -> DataFrame:
+    """Pairs of text keys that are neighbours in a tree and share a prefix of this length."""
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            least = np.frombuffer(b"".join(batch["signature"].to_pylist()), ">u4").reshape(-1, values)
-            for tree in range(TREES):
-                columns = (tree * STEP + np.arange(TREE_DEPTH)) % values
-                path = np.ascontiguousarray(least[:, columns])
-                yield pa.record_batch({"tree": np.full(len(batch), tree, np.int32), "path": pa.array(list(map(bytes, path)), pa.binary()),
-                                       "text_key": batch["text_key"]})
+            least = np.frombuffer(b"".join(batch["signature"].to_pylist()), ">u4").reshape(len(batch), trees, length)
+            for tree in range(trees):
+                path = np.column_stack([np.full(len(batch), tree, ">u4"), least[:, tree]]).astype(">u4")
+                yield pa.record_batch({"path": pa.array([row.tobytes() for row in path], pa.binary()), "text_key": batch["text_key"]})
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in filter(len, batches):
-            paths = np.frombuffer(b"".join(batch["path"].to_pylist()), ">u4").reshape(-1, TREE_DEPTH)[:, :depth]
-            rows = np.column_stack([batch["tree"].to_numpy(), paths]), batch["text_key"].to_numpy()
-            trees, keys = rows if last is None else (np.vstack([last[0], rows[0]]), np.append(last[1], rows[1]))
-            last = trees[-1:], keys[-1:]
-            same = (trees[1:] == trees[:-1]).all(1)
-            yield pa.record_batch({"a": keys[:-1][same], "b": keys[1:][same]})
+        last, part = None, TaskContext.get().partitionId()
+
+        def edge(number: int, path: bytes, key: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"a": key, "edge": number, "path": path}], schema=schema)
 
-    order = ["tree", "path", "text_key"]
-    return (signed.select("text_key", "signature").where("signature is not null").dropDuplicates(["text_key"])
-            .mapInArrow(grow, SORTED).repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(neighbours, "a bigint, b bigint").distinct())
+        for batch in filter(len, batches):
+            paths, keys = batch["path"].to_pylist(), batch["text_key"].to_pylist()
+            if last is None:
+                yield edge(2 * part, paths[0], keys[0])
+            else:
+                paths, keys = [last[0], *paths], [last[1], *keys]
+            last = paths[-1], keys[-1]
+            met = [(a, b) for a, b, left, right in zip(keys, keys[1:], paths, paths[1:]) if left == right]
+            yield pa.record_batch([pa.array([a for a, _ in met], pa.int64()), pa.array([b for _, b in met], pa.int64()),
+                                   pa.nulls(len(met), pa.int32()), pa.nulls(len(met), pa.binary())], schema=schema)
+        if last is not None:
+            yield edge(2 * part + 1, *last)
+
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("edge", pa.int32()), ("path", pa.binary())])
+    order = ["path", "text_key"]
+    met = written(signed.select("text_key", "signature").where("signature is not null").dropDuplicates(["text_key"])
+                  .mapInArrow(grow, SORTED).repartitionByRange(*order).sortWithinPartitions(*order)
+                  .mapInArrow(neighbours, MET), "forest-links")
+    # The first and last text of each partition, two rows a task, meet across the borders.
+    following = Window.orderBy("edge")
+    across = (met.where("edge is not null").withColumns({"b": F.lead("a").over(following), "next": F.lead("path").over(following)})
+              .where("path = next").select("a", "b"))
+    return met.where("edge is null").select("a", "b").union(across).distinct()
 
 
 def alike(texts: pa.Array, threshold: float) -> np.ndarray:
@@ -131,16 +163,28 @@ def alike(texts: pa.Array, threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes - common) - 1e-9
 
 
-def verified_links(docs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Exact comparison of every two texts of a candidate group.
+def sketched_alike(marks: pa.Array, threshold: float) -> np.ndarray:
+    """Matrix that tells which texts may reach the threshold, by their sketches."""
+    cells = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), SKETCH_CELLS)
+    equal, used = (np.zeros((len(marks), len(marks)), np.uint16) for _ in range(2))
+    for column in np.ascontiguousarray(cells.T):
+        filled = column > 0
+        used += filled[:, None] | filled
+        equal += (column[:, None] == column) & filled
+    used = np.maximum(used, 1).astype(np.float32)
+    return equal >= used * threshold - SKETCH_MARGIN * np.sqrt(used * threshold * (1 - threshold)) - 1e-3
 
-    Groups are dealt into blocks of about BLOCK_TEXTS texts, and a task compares two blocks. Returns per
-    text and task its number of alike texts and the smallest key it is connected with.
+
+def compared_in_blocks(members: DataFrame, column: str, are_alike: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Every two texts of a group compared by `column`, where a task compares two of the group's blocks.
+
+    `members` has root, n_blocks, text_key and the column. Returns per text and task its number of alike
+    texts and the smallest key it is connected with.
     """
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         blocks, keys = table["block"].to_numpy(), table["text_key"].to_numpy()
-        links = alike(table["text"].combine_chunks(), threshold)
+        links = are_alike(table[column].combine_chunks())
         np.fill_diagonal(links, False)
         if key[1].as_py() != key[2].as_py():
             links &= blocks[:, None] != blocks
@@ -152,18 +196,29 @@ def verified_links(docs: DataFrame, groups: DataFrame, threshold: float) -> Data
             roots = lower
         return pa.table({"text_key": keys, "links": links.sum(1), "root": roots})
 
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n_blocks"))
-    members = groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text_key"), "n_blocks").cast("int"))
+    block = F.pmod(F.xxhash64("text_key"), "n_blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return (members.withColumn("block", block).withColumn("other", other).select(
+        "root", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "text_key", column)
+        .groupBy("root", "left", "right").applyInArrow(compare, LINKED))
+
+
+def with_blocks(groups: DataFrame, n_blocks: Column) -> DataFrame:
+    """The members of each group of several texts, with the number of its blocks."""
+    sizes = groups.groupBy("root").agg(n_blocks.cast("int").alias("n_blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return groups.join(sizes, "root")
+
+
+def verified_links(docs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Exact comparison of every two texts of a group; `groups` has root, text_key, doc_id and n_bytes."""
+    members = with_blocks(groups, F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES, F.lit(1))))
     # Most texts have no partner. A short list of remainders, of bounded length whatever the input, keeps
     # them out of the join that follows.
     remainder = F.pmod("text_key", F.lit(REMAINDERS)).alias("remainder")
     partners = F.broadcast(groups.select(remainder).distinct())
     texts = (docs.withColumn("remainder", remainder).join(partners, "remainder", "left_semi")
-             .join(members.hint("merge"), ["doc_id", "text_key"]).dropDuplicates(["text_key"]))
-    return (texts.withColumn("other", other).select(
-        "root", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "text_key", "text")
-        .groupBy("root", "left", "right").applyInArrow(compare, VERIFIED))
+             .join(members.drop("n_bytes").hint("merge"), ["doc_id", "text_key"]).dropDuplicates(["text_key"]))
+    return compared_in_blocks(texts, "text", lambda found: alike(found, threshold))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -174,17 +229,29 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def text_classes(docs: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
     """Keys of all rows, and per different text its smallest id, copies, links and class (`root`)."""
+    trees, length = forest_shape(threshold, recall)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_hashes()
         for batch in small_batches(batches):
-            found = signatures(*sequences(batch["text"], table), len(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "signature": pa.array(found, pa.binary())})
+            found = sequences(batch["text"], table)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], "text_key": batch["text_key"],
+                "n_bytes": pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64()),
+                "signature": pa.array(signatures(*found, len(batch), trees * length), pa.binary()),
+                "sketch": pa.array(sketches(*found, len(batch)), pa.binary())})
 
     docs = keyed(docs).select(F.col("_id").alias("doc_id"), "text_key", "text")
     signed = written(docs.mapInArrow(sign, SIGNED), "signatures")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    groups = components(forest_links(signed, threshold, recall)).withColumnRenamed("node", "text_key")
-    members = written(groups.join(texts.select("text_key", "doc_id"), "text_key"), "candidate-groups")
+    met = components(forest_links(signed, trees, length)).withColumnRenamed("node", "text_key")
+    marks = signed.select("text_key", "sketch", "n_bytes").join(met, "text_key").dropDuplicates(["text_key"])
+    candidates = written(marks, "candidates")
+    likely = compared_in_blocks(with_blocks(candidates, F.ceil(F.count("*") / BLOCK_SKETCHES)), "sketch",
+                                lambda found: sketched_alike(found, threshold))
+    groups = components(likely.select("text_key", "root")).withColumnRenamed("node", "text_key")
+    members = written(groups.join(candidates.select("text_key", "n_bytes"), "text_key")
+                      .join(texts.select("text_key", "doc_id"), "text_key"), "candidate-groups")
     verified = written(verified_links(docs, members, threshold), "verified-links")
     links = verified.groupBy("text_key").agg(F.sum("links").alias("links"))
     roots = components(verified.select("text_key", "root")).withColumnRenamed("node", "text_key")

@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from llm.components import components
 from llm.fingerprints import edited, likeness, passage_digests, differing_passages, version_fingerprints
-from llm.near_copies import drop_near_copies, near_copy_classes
+from llm.near_copies import (drop_near_copies, near_copy_classes, sequences, sketched_alike, sketches,
+                             word_hashes)
 from llm.site_lines import drop_site_lines
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -64,6 +66,7 @@ def test_near_copies_match_brute_force(spark):
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("llm.near_copies.BLOCK_TEXTS", 7)
+    monkeypatch.setattr("llm.near_copies.BLOCK_SKETCHES", 9)
     texts = near_copies()
     _, links = classes_by_brute_force(list(enumerate(texts)))
     assert {r.doc_id: r.links for r in near_copy_classes(documents(spark, texts)).collect()} == {
@@ -79,6 +82,34 @@ def test_near_copies_of_odd_rows(spark):
     assert near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_recall_at_other_thresholds(spark):
+    """Made-up pairs of texts at and above each threshold: hardly one is missed, in any number of partitions."""
+    pick, texts = random.Random(3), []
+    for number in range(300):
+        words = [f"w{number}x{i}" for i in range(120)]
+        changed = list(words)
+        for i in pick.sample(range(120), 1 + number % 12):
+            changed[i] = "new"
+        texts += [" ".join(words), " ".join(changed)]
+    sets = [shingles(text) for text in texts]
+    likenesses = [len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    for threshold in (0.3, 0.5, 0.9):
+        found = near_copy_classes(documents(spark, texts).repartition(7), threshold).where("links > 0").count() / 2
+        expected = sum(likeness >= threshold for likeness in likenesses)
+        assert 0.99 * expected <= found <= expected
+
+
+def test_texts_of_one_template_do_not_pile_up(spark):
+    """2,000 made-up texts that share 60% of their words in one piece have a similarity of some 0.4, and no near copy."""
+    template = prose(120, 1)
+    texts = [template + " " + " ".join(f"own{n}x{i}" for i in range(80)) for n in range(2000)]
+    signed = [sequences(pa.array(texts[i:i + 500]), word_hashes()) for i in range(0, 2000, 500)]
+    marks = [mark for found in signed for mark in sketches(*found, 500)]
+    likely = sketched_alike(pa.array(marks, pa.binary()), 0.8)
+    assert likely.diagonal().all() and likely.sum() == len(texts)
+    assert near_copy_classes(documents(spark, texts)).where("links > 0 or class_id != doc_id").isEmpty()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
