@@ -166,12 +166,13 @@ def alike(texts: pa.Array, threshold: float) -> np.ndarray:
 def sketched_alike(marks: pa.Array, threshold: float) -> np.ndarray:
     """Matrix that tells which texts may reach the threshold, by their sketches."""
     cells = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), SKETCH_CELLS)
-    equal, used = (np.zeros((len(marks), len(marks)), np.uint16) for _ in range(2))
-    for column in np.ascontiguousarray(cells.T):
-        filled = column > 0
-        used += filled[:, None] | filled
-        equal += (column[:, None] == column) & filled
-    used = np.maximum(used, 1).astype(np.float32)
+    empty = (cells == 0).astype(np.float32)
+    neither = empty @ empty.T
+    equal = np.empty_like(neither)
+    for row, own in enumerate(cells):
+        equal[row] = np.bitwise_count((cells == own).view(np.uint64)).sum(1)  # eight cells at once
+    equal -= neither
+    used = np.maximum(SKETCH_CELLS - neither, 1)
     return equal >= used * threshold - SKETCH_MARGIN * np.sqrt(used * threshold * (1 - threshold)) - 1e-3
 
 
