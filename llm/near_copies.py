@@ -36,7 +36,6 @@ SKETCH_MARGIN = 4.5
 #: Most texts, and about the most bytes, that a task compares with as many others.
 BLOCK_SKETCHES, BLOCK_TEXTS, BLOCK_BYTES = 2000, 400, 16 << 20
 REMAINDERS = 1 << 20
-WHITE_SPACE = r"\s+"
 SIGNED = "doc_id bigint, text_key bigint, n_bytes bigint, signature binary, sketch binary"
 SORTED = "path binary, text_key bigint"
 MET = "a bigint, b bigint, edge int, path binary"
@@ -50,7 +49,7 @@ def word_hashes() -> ChunkTable:
 
 def sequences(texts: pa.Array, table: ChunkTable) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all sequences of five words, and the text of each; a shorter text is one sequence."""
-    words, offsets = table.encode(pc.split_pattern(pc.replace_substring_regex(pc.fill_null(texts, ""), WHITE_SPACE, " "), " "))
+    words, offsets = table.encode(pc.ascii_split_whitespace(pc.fill_null(texts, "")))
     lengths = np.diff(offsets)
     rows = np.repeat(np.arange(len(texts)), lengths)
     left = np.repeat(offsets[1:], lengths) - np.arange(len(words))  # words from here to the text's end
