@@ -1,10 +1,13 @@
-"""Arrival-delay model job."""
+"""Jobs that predict: arrival delays and port volumes."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlake.jobs.batch import enriched_plan
+from freightlake.jobs.batch import enriched_plan, silver_plan
+from freightlake.plans.forecast import forecast_departures, weekly_departures
 from freightlake.plans.model import fit_delay_model, predict_open_shipments
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables
@@ -23,3 +26,16 @@ def eta_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
         "validation_median_mae double, training_median double")
     lake.write_table(metrics, "eta_delay_model_metrics")
     return lake.write_table(predict_open_shipments(model, enriched), "eta_delay_predictions")
+
+
+def port_volume_forecast(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Expected weekly departures per port for four weeks from the Monday `start` on.
+
+    The errors of the forecast and of each port's mean, for this and for earlier periods, go to the table
+    port_volume_forecast_errors.
+    """
+    raw, lake = RawTables(spark, source_dir), Lake.for_source(spark, source_dir)
+    weekly = lake.write_table(weekly_departures(silver_plan(raw)), "port_weekly_departures")
+    forecasts, errors = forecast_departures(weekly, raw.ports, start)
+    lake.write_table(errors, "port_volume_forecast_errors")
+    return lake.write_table(forecasts, "port_volume_forecast")

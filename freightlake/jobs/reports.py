@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.jobs.batch import enriched_plan, silver_plan
-from freightlake.plans import checks, customers, events, gold, history, lanes, shipments
+from freightlake.plans import checks, customers, events, gold, history, lanes, port_codes, shipments
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables
 
@@ -141,6 +141,12 @@ def unknown_port_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipments.unknown_port_report(raw.shipments, raw.ports)
 
 
+def suggest_port_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each unknown port code in shipments, the known code that was most likely meant."""
+    raw = _raw(spark, source_dir)
+    return port_codes.suggest_port_codes(raw.shipments, raw.ports)
+
+
 def latest_shipment_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest raw row per shipment, without validation."""
     return shipments.latest_shipment_versions(_raw(spark, source_dir).shipments)

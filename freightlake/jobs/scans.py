@@ -1,11 +1,12 @@
-"""Jobs over tracking scans: contradictions, exposure to exceptions, versions as of each scan, stored estimates."""
+"""Jobs over tracking scans: contradictions, exposure to exceptions, versions as of each scan, stored estimates,
+voyages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.plans import history, scans
+from freightlake.plans import history, scans, voyages
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables
 
@@ -31,3 +32,8 @@ def port_period_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     summaries = Lake.for_source(spark, source_dir).write_table(
         scans.port_day_summaries(RawTables(spark, source_dir).events), "port_day_summaries")
     return scans.period_estimates(summaries, F.trunc("day", "month").alias("month"))
+
+
+def shipment_voyages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shipment's scans split into voyages at pauses of over 14 days."""
+    return voyages.voyages(voyages.on_timeline(RawTables(spark, source_dir).events))

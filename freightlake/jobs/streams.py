@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from freightlake.jobs.batch import silver_plan
 from freightlake.plans.silver import SILVER_SHIPMENTS_SQL, TIE_ORDER_SQL
+from freightlake.plans.voyages import PAUSE_DAYS, SHIPMENT_VOYAGES_SQL
 from freightlake.sources.lake import Lake
 from freightlake.sources.raw import RawTables, file_state
 from freightlake.streaming import jobs as streaming
-from freightlake.streaming import silence
+from freightlake.streaming import silence, voyages
 from freightlake.streaming.epochs import read_epochs
 from freightlake.streaming.sources import change_stream, event_stream, land_by_receipt
 
@@ -109,6 +110,12 @@ def stream_silence_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return silence.stream_silence_alerts(event_stream(spark, source_dir), table, checkpoint)
 
 
+def stream_finished_voyages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Voyages that ended, as the event stream lets them end: 14 days without a scan, and 7 more for late ones."""
+    _, table, checkpoint = _paths(spark, source_dir, "finished_voyages")
+    return voyages.stream_finished_voyages(event_stream(spark, source_dir), table, checkpoint)
+
+
 # --- in SQL: what each stream holds once it has consumed the whole input ---------
 
 STREAM_PORT_HOURLY_EVENTS_SQL = """
@@ -144,3 +151,7 @@ gaps AS (SELECT shipment_id, received_at, lead(received_at) OVER later AS next_r
          FROM heard WINDOW later AS (PARTITION BY shipment_id ORDER BY received_at))
 SELECT shipment_id, received_at AS last_received_at, received_at + INTERVAL 21 DAY AS alert_at FROM gaps
 WHERE NOT delivered AND coalesce(next_received_at, (SELECT max(received_at) FROM raw_events)) > received_at + INTERVAL 21 DAY"""
+
+STREAM_FINISHED_VOYAGES_SQL = f"""
+SELECT * FROM ({SHIPMENT_VOYAGES_SQL}) v
+WHERE last_scan_at + INTERVAL {PAUSE_DAYS + voyages.LATENESS_DAYS} DAY <= (SELECT max(event_ts) FROM raw_events)"""

@@ -9,6 +9,7 @@ import pytest
 from freightlake.jobs import batch, reports, scans, streams
 from freightlake.plans import (checks, customers, enrich, events, gold, history, lanes, shipments,
                                silver)
+from freightlake.plans import port_codes, voyages
 from freightlake.plans import scans as scan_plans
 from tests.oracle import assert_matches_sql
 
@@ -43,6 +44,9 @@ CASES = [
     (reports.shipment_version_history, shipments.SHIPMENT_VERSION_HISTORY_SQL),
     (reports.status_transitions, shipments.STATUS_TRANSITIONS_SQL),
     (reports.unknown_port_report, shipments.UNKNOWN_PORT_REPORT_SQL),
+    (reports.suggest_port_codes, port_codes.SUGGEST_PORT_CODES_SQL),
+    (scans.shipment_voyages, voyages.SHIPMENT_VOYAGES_SQL),
+    (streams.stream_finished_voyages, streams.STREAM_FINISHED_VOYAGES_SQL),
     (reports.latest_shipment_versions, shipments.LATEST_SHIPMENT_VERSIONS_SQL),
     (reports.known_port_shipments, shipments.KNOWN_PORT_SHIPMENTS_SQL),
     (reports.freight_rating_check, shipments.FREIGHT_RATING_CHECK_SQL),
