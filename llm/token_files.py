@@ -95,14 +95,18 @@ def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
     return row.dictionary_hash, bytes(row.dictionary)
 
 
-def _frames(block: dict, dictionary_hash: str, dictionary: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Each document's id and token ids, in the block's order."""
-    if block["dictionary_hash"] != dictionary_hash:
+def _decompressor(written_with: str, dictionary_hash: str, dictionary: bytes) -> zstandard.ZstdDecompressor:
+    if written_with != dictionary_hash:
         raise ValueError("the block was written with another dictionary")
-    unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+
+
+def _frames(block: dict, dictionary_hash: str, dictionary: bytes) -> Iterator[np.ndarray]:
+    """Each document's token ids, in the block's order."""
+    unpack = _decompressor(block["dictionary_hash"], dictionary_hash, dictionary)
     payload = memoryview(block["payload"])
-    for doc_id, a, b in zip(block["doc_ids"], block["offsets"], block["offsets"][1:]):
-        yield doc_id, np.frombuffer(unpack.decompress(payload[a:b]), IDS)
+    for a, b in zip(block["offsets"], block["offsets"][1:]):
+        yield np.frombuffer(unpack.decompress(payload[a:b]), IDS)
 
 
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -116,7 +120,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 found = batch.slice(row, 1).to_pylist()[0]
-                sums = [zlib.crc32(ids.astype("<u4")) for _, ids in _frames(found, dictionary_hash, dictionary)]
+                sums = [zlib.crc32(ids.astype("<u4")) for ids in _frames(found, dictionary_hash, dictionary)]
                 lengths = np.array(found["n_tokens"], np.int64)
                 yield pa.record_batch({
                     "doc_id": pa.array(found["doc_ids"], pa.int64()),
@@ -128,12 +132,19 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> list[list[int]]:
-    """Token ids of the documents with this id; reads only blocks whose id range holds it."""
+    """Token ids of the documents with this id.
+
+    Only blocks whose id range holds it are read, and only the documents' own frames leave them and are unpacked.
+    """
     dictionary_hash, dictionary = _dictionary(spark, path)
     blocks = spark.read.parquet(f"{path}/blocks").where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id)
                                                         | F.col("first_id").isNull())
-    return [ids.tolist() for block in blocks.collect()
-            for found, ids in _frames(block.asDict(), dictionary_hash, dictionary) if found == doc_id]
+    place = F.explode(F.filter(F.sequence(F.lit(0), F.size("doc_ids") - 1), lambda i: F.get("doc_ids", i) == doc_id))
+    begin, end = F.get("offsets", F.col("place")), F.get("offsets", F.col("place") + 1)
+    found = blocks.select("dictionary_hash", "offsets", "payload", place.alias("place")).select(
+        "dictionary_hash", F.substring("payload", (begin + 1).cast("int"), (end - begin).cast("int")).alias("frame")).collect()
+    return [np.frombuffer(_decompressor(written_with, dictionary_hash, dictionary).decompress(frame), IDS).tolist()
+            for written_with, frame in found]
 
 
 def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import random
 import tempfile
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,10 @@ def test_token_files_round_trip(spark, words):
     assert sorted(r.ids_crc32 for r in rows) == sorted(map(crc, texts))
     assert read_document(spark, path, 4) == [words("word") + [1]]
     assert read_document(spark, path, 10_000) == []
+    counted = Counter(ids)
+    for doc_id in counted:
+        found = read_document(spark, path, doc_id)
+        assert sorted(zlib.crc32(np.array(ids, "<u4")) for ids in found) == sorted(r.ids_crc32 for r in rows if r.doc_id == doc_id)
 
 
 def test_token_files_of_an_empty_table(spark):
