@@ -12,4 +12,4 @@ The package is layered:
   tables, run a plan, write its tables and return the result DataFrame.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"

@@ -12,12 +12,15 @@ from freightlake.functions import measures
 from freightlake.plans.events import dedup_events
 from freightlake.plans.silver import TIE_COLUMNS, valid_shipment_rows
 from freightlake.operators.latest import latest_per_key
-from freightlake.schemas import EVENT_FIELDS, EVENT_IDENTITY, SHIPMENT_COLUMNS, struct_type
+from freightlake.schemas import EVENT_FIELDS, EVENT_IDENTITY, SHIPMENT_COLUMNS, ddl
 from freightlake.streaming.epochs import append_epoch, has_epoch, read_epochs
 
 EVENT_STATUS_SCHEMA = ("shipment_id string, latest_event_ts timestamp_ntz, latest_event_type string, "
                        "latest_event_location_port string, latest_event_notes string")
 
+#: Events as the deduplicating streams store them.
+ARRIVAL_SCHEMA = ddl(EVENT_FIELDS + [("day", "date"), ("epoch", "bigint")])
+
 #: Number of the entry that a table starts from, before those of the micro-batches.
 START = -1
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -45,35 +48,37 @@ def run_to_end(spark: SparkSession, query_builder, checkpoint: str, name: str) -
 
 # --- event dedup ---------------------------------------------------------------------
 
-def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Let only the first arrival of each event identity through to ``sink``.
+def append_first_arrivals(batch: DataFrame, sink: str, epoch: int) -> None:
+    """Write the events of a micro-batch that no earlier one held, each with its first receipt.
 
-    Per micro-batch: the earliest received_at of each identity in the batch, minus the
-    identities already in the sink. The sink is partitioned by event day and micro-batch
-    epoch; the seen-check reads only the days present in the batch and the epochs before
-    it, so a replayed epoch overwrites its own partition and never sees itself.
+    The sink is partitioned by event day and micro-batch epoch; the seen-check reads only the
+    days present in the batch and the epochs before it, so a replayed epoch overwrites its own
+    partition and never sees itself.
     """
-    spark = events.sparkSession
-    schema = struct_type(EVENT_FIELDS + [("day", "date"), ("epoch", "bigint")])
+    spark = batch.sparkSession
+    firsts = dedup_events(batch).withColumn("day", F.col("event_ts").cast("date")).persist()
+    days = [r[0] for r in firsts.select("day").distinct().collect()]
+    if days:
+        seen = (read_epochs(spark, sink, ARRIVAL_SCHEMA)
+                .filter(F.col("day").isin(days) & (F.col("epoch") < epoch))
+                .select(*EVENT_IDENTITY))
+        fresh = firsts.join(seen, [firsts[c].eqNullSafe(seen[c]) for c in EVENT_IDENTITY], "left_anti")
+        # Contiguous days per task: few files per micro-batch, and a busy day is split.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
+              .repartitionByRange(partitions, "day", "shipment_id")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("day", "epoch").parquet(sink))
+    firsts.unpersist()
 
+
+def stream_event_dedup(events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Let only the first arrival of each event identity through to ``sink``."""
     def process(batch: DataFrame, epoch: int) -> None:
-        firsts = dedup_events(batch).withColumn("day", F.col("event_ts").cast("date")).persist()
-        days = [r[0] for r in firsts.select("day").distinct().collect()]
-        if days:
-            seen = (read_epochs(spark, sink, schema)
-                    .filter(F.col("day").isin(days) & (F.col("epoch") < epoch))
-                    .select(*EVENT_IDENTITY))
-            fresh = firsts.join(seen, [firsts[c].eqNullSafe(seen[c]) for c in EVENT_IDENTITY], "left_anti")
-            # Contiguous days per task: few files per micro-batch, and a busy day is split.
-            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            (fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
-                  .repartitionByRange(partitions, "day", "shipment_id")
-                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("day", "epoch").parquet(sink))
-        firsts.unpersist()
-
-    run_to_end(spark, events.writeStream.foreachBatch(process), checkpoint, "event_dedup")
-    return read_epochs(spark, sink, schema).select(*[c for c, _ in EVENT_FIELDS])
+        append_first_arrivals(batch, sink, epoch)
+
+    run_to_end(events.sparkSession, events.writeStream.foreachBatch(process), checkpoint, "event_dedup")
+    return read_epochs(events.sparkSession, sink, ARRIVAL_SCHEMA).select(*[c for c, _ in EVENT_FIELDS])
 
 
 # --- latest event status ---------------------------------------------------------------

@@ -1,66 +1,24 @@
 """Alerts on shipments that have gone silent, from the event stream.
 
-Each shipment's state holds the time of its last event and a timer. The timer runs on the feed's own clock,
-the newest receipt time so far, so that replays and slow feeds give the same alerts as live ones.
+The first receipts of events form sessions per shipment: a session ends when its shipment is silent for too long,
+and that is an alert. Sessions run on the feed's own clock, the newest receipt time so far, so that replays and
+slow feeds give the same alerts as live ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from freightlake.functions import measures
-from freightlake.schemas import EVENT_IDENTITY
-from freightlake.streaming.jobs import run_to_end
+from freightlake.streaming.epochs import append_epoch, read_epochs
+from freightlake.streaming.jobs import ARRIVAL_SCHEMA, append_first_arrivals, run_to_end
 
-DAY_MICROS = 86_400_000_000
-EVENT = ["received", "identity", "delivered"]
-STATE = "last_received bigint, delivered boolean, alerted boolean, seen array<bigint>"
 ALERTS = "shipment_id string, last_received_at timestamp_ntz, alert_at timestamp_ntz"
+CLOCK = "received_at timestamp_ntz, epoch bigint"
 
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _time(micros: str, days: int = 0) -> Column:
-    seconds = (F.col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    return _epoch() + F.make_dt_interval(F.lit(days), F.lit(0), F.lit(0), seconds)
-
-
-def watch(silence: int):
-    """The state function: yields the last receipt time before each silence longer than `silence` microseconds."""
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, delivered, alerted, seen = state.get if state.exists else (None, False, False, [])
-        silences = []
-        if state.hasTimedOut:
-            silences, alerted = [last], True
-        else:
-            known = set(seen)
-            for received, identity, arrived in sorted(row for frame in frames for row in zip(*[frame[name].tolist() for name in EVENT])):
-                if identity in known:
-                    continue
-                if last is not None and received > last + silence and not (delivered or alerted):
-                    silences.append(last)
-                last, delivered, alerted = received, delivered or arrived, False
-                known.add(identity)
-            seen = [] if delivered else list(known)
-        if not (delivered or alerted):
-            # A timer fires once the clock has passed it; the watermark stays a millisecond behind the clock.
-            state_clock, due = state.getCurrentWatermarkMs(), (last + silence) // 1000 - 1
-            if due < state_clock:
-                silences, alerted = [*silences, last], True
-            else:
-                state.setTimeoutTimestamp(max(due, state_clock + 1))
-        state.update((last, delivered, alerted, seen))
-        if silences:
-            yield pd.DataFrame({"shipment_id": key[0], "last_received": silences})
-
-    return step
+#: A session that a 'Delivered' event belongs to outlasts every feed, and takes in what follows.
+DELIVERED = f"{24 * 365 * 10_000} hours"
 
 
 def stream_silence_alerts(events: DataFrame, sink: str, checkpoint: str, days: int = 21) -> DataFrame:
@@ -68,15 +26,31 @@ def stream_silence_alerts(events: DataFrame, sink: str, checkpoint: str, days: i
 
     Repeated and re-sent events do not count as signs of life. Nothing is expected of a shipment after its
     'Delivered' event. Events must arrive in order of receipt; a silence that ends is reported once, and so is one
-    that lasts. The feed's last millisecond is not yet past. The state remembers the events of undelivered
-    shipments, to know repeats.
+    that lasts. The feed's last millisecond is not yet past.
+
+    A first query lets each event's first arrival through to `<sink>-arrivals` and notes the feed's clock, which
+    repeated events move too. A second one keeps the open sessions in its state.
     """
-    received = measures.micros_between(_epoch(), F.col("received_at"))
-    marked = events.select(
-        "shipment_id", received.alias("received"), F.xxhash64(*EVENT_IDENTITY).alias("identity"),
-        (F.lower("event_type") == "delivered").alias("delivered"), F.timestamp_micros(received).alias("clock"))
-    silences = marked.withWatermark("clock", "1 millisecond").groupBy("shipment_id").applyInPandasWithState(
-        watch(days * DAY_MICROS), "shipment_id string, last_received bigint", STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    alerts = silences.select("shipment_id", _time("last_received").alias("last_received_at"), _time("last_received", days).alias("alert_at"))
-    run_to_end(events.sparkSession, alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, "silence_alerts")
-    return events.sparkSession.read.schema(ALERTS).parquet(sink)
+    spark = events.sparkSession
+    arrivals, clock = f"{sink}-arrivals", f"{sink}-clock"
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        append_first_arrivals(batch, arrivals, epoch)
+        append_epoch(batch.agg(F.max("received_at").alias("received_at")), clock, epoch)
+
+    run_to_end(spark, events.writeStream.foreachBatch(process), f"{checkpoint}/arrivals", "silence_arrivals")
+
+    def follow(folder: str, schema) -> DataFrame:
+        return spark.readStream.schema(read_epochs(spark, folder, schema).schema).parquet(folder)
+
+    # an event exactly at a session's end still belongs to it, so the watermark stays a millisecond behind the clock
+    pause = F.when(F.lower("event_type") == "delivered", DELIVERED).otherwise(f"{24 * days} hours")
+    heard = follow(arrivals, ARRIVAL_SCHEMA).select("shipment_id", "received_at", pause.alias("pause"))
+    # rows without a pause move the watermark and belong to no session
+    ticks = follow(clock, CLOCK).select(F.lit(None).cast("string").alias("shipment_id"), "received_at", F.lit("0 hours").alias("pause"))
+    received = measures.micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("received_at"))
+    timeline = heard.union(ticks).withColumn("moment", F.timestamp_micros(received)).withWatermark("moment", "1 millisecond")
+    silences = timeline.groupBy("shipment_id", F.session_window("moment", F.col("pause"))).agg(F.max("received_at").alias("last_received_at"))
+    alerts = silences.select("shipment_id", "last_received_at", (F.col("last_received_at") + F.make_dt_interval(F.lit(days))).alias("alert_at"))
+    run_to_end(spark, alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), f"{checkpoint}/silences", "silence_alerts")
+    return spark.read.schema(ALERTS).parquet(sink)

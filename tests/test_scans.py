@@ -6,9 +6,11 @@ import datetime as dt
 import math
 import os
 import random
+import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightlake.jobs import scans
 from freightlake.jobs.streams import STREAM_SILENCE_ALERTS_SQL
@@ -89,3 +91,26 @@ def test_silences_end_and_begin_again(spark, tmp_path):
         events(spark, [row]).coalesce(1).write.parquet(f"{feed}/{number:02d}")
         alerts = stream_silence_alerts(event_stream(spark, f"{feed}/*", table=None), str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
     assert sorted(map(tuple, alerts.collect())) == [("S1", ts("2025-01-22"), ts("2025-02-12")), ("S1", ts("2025-03-01"), ts("2025-03-22"))]
+
+
+def test_silences_to_the_microsecond_and_by_a_clock_of_repeats(spark, tmp_path):
+    rows = [("late", "2025-01-01", "Booked", "P001", None), ("late", "2025-01-22", "Loaded", "P001", None),
+            ("due", "2025-01-10", "Booked", "P001", None), ("in time", "2025-01-11", "Booked", "P001", None),
+            ("done", "2025-01-01", "Delivered", "P001", None), ("done", "2025-01-25", "Arrived", "P001", None),
+            ("due", "2025-01-10", "Booked", "P001", None, "2025-02-01")]  # sent again: moves the clock alone
+    a_microsecond_late = F.expr("received_at + if(event_type = 'Loaded', interval 1 microsecond, interval 0 microsecond)")
+    events(spark, rows).withColumn("received_at", a_microsecond_late).write.parquet(str(tmp_path / "feed"))
+    stream = event_stream(spark, str(tmp_path / "feed"), table=None)
+    alerts = stream_silence_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+    assert sorted(map(tuple, alerts.collect())) == [("due", ts("2025-01-10"), ts("2025-01-31")), ("late", ts("2025-01-01"), ts("2025-01-22"))]
+
+
+def test_a_hundred_thousand_silences_take_little_time(spark, tmp_path):
+    booked = events(spark, [("S", "2025-01-01", "Booked", "P001", None)]).drop("shipment_id")
+    clock = events(spark, [("clock", "2025-03-01", "Booked", "P001", None)])
+    shipments = spark.range(100_000).select(F.col("id").cast("string").alias("shipment_id"))
+    shipments.crossJoin(booked).unionByName(clock).write.parquet(str(tmp_path / "feed"))
+    began = time.monotonic()
+    alerts = stream_silence_alerts(event_stream(spark, str(tmp_path / "feed"), table=None), str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+    assert alerts.count() == 100_000
+    assert time.monotonic() - began < 60
