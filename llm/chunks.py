@@ -27,6 +27,16 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def put_back(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray, documents: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the documents in one array, and the documents' offsets in it.
+
+    `rows` numbers the documents' chunks one after the other; chunk k has the ids from bounds[k] to bounds[k + 1].
+    """
+    lengths = bounds[rows + 1] - bounds[rows]
+    ends = documents.offsets.to_numpy() - documents.offsets[0].as_py()
+    return ids[spans(bounds[rows], lengths)], np.concatenate([[0], np.cumsum(lengths)])[ends]
+
+
 class ChunkTable:
     """Ids of the distinct chunks seen so far.
 
@@ -59,7 +69,4 @@ class ChunkTable:
         rows = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
         if len(self.numbers) > known:
             self._learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
-        rows = rows[chunks.indices.to_numpy(zero_copy_only=False)]
-        lengths = self.starts[rows + 1] - self.starts[rows]
-        ends = documents.offsets.to_numpy() - documents.offsets[0].as_py()
-        return self.ids[spans(self.starts[rows], lengths)], offsets(lengths)[ends]
+        return put_back(self.ids, self.starts, rows[chunks.indices.to_numpy(zero_copy_only=False)], documents)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from llm.packing import cut_lengths, pack, sequences
 from llm.pieces import PIECE_MODEL, decode_pieces, encode_pieces, piece_digests, piece_encoder
 from llm.token_files import read_document, read_token_index, write_token_files
-from llm.tokenizing import WORD_VOCABULARY, vocabulary_path, word_encoder
+from llm.tokenizing import WORD_VOCABULARY, WordEncoder, vocabulary_path, word_encoder
 from tests.llm.rows import ODD_TEXTS, documents, odd_documents, prose
 
 
@@ -39,6 +39,16 @@ def test_word_ids_equal_the_library(words):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [words(text) for text in texts]
 
 
+def test_a_word_is_learned_once_for_any_case_and_punctuation():
+    encoder = WordEncoder(vocabulary_path(WORD_VOCABULARY))
+    texts = [word + tail for word in ["harbour", "Harbour", "HARBOUR"] for tail in ["", ".", ",", "!", "?!", ")."]]
+    texts += ["Σ.", "ΟΔΟΣ,", "İ.", "J\u030c!", "J\u030c.", "", "...", None]
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    expected = [e.ids for e in encoder.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected
+    assert sum("harbour" in part.lower() for part in encoder.parts.numbers) == 1
+
+
 def test_piece_ids_equal_the_library():
     model = SentencePieceProcessor(model_file=vocabulary_path(PIECE_MODEL))
     texts = ODD_TEXTS + random_texts(1500) + [prose(500, 3)]
