@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BATCH_BYTES = 4 << 20
+#: Arrays made from a batch take some 20 times its size, and a worker process keeps that memory for its next tasks.
+BATCH_BYTES = 1 << 20
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

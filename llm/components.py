@@ -23,19 +23,22 @@ def _link_smaller_to_smallest(links: DataFrame) -> DataFrame:
     return moved.union(smallest).toDF("a", "b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node `a` has a single link, and to a node that is no `a` itself."""
+    ends = links.select("a", F.lit(1).alias("down"), F.lit(0).alias("up")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("a").agg((F.sum("down") + F.max("up")).alias("links")).where("links > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and root (the smallest node of its component) of every node that has a link.
 
     Two alternating steps turn each component into a star around its root in a number of rounds that grows
-    with the logarithm of the graph's size. Both work on sums per node, so a node with many links is no
-    obstacle. `links` has two columns of the same type; loops and repeated links do no harm.
+    with the logarithm of the graph's size; links that form such stars already need none. Both steps work on sums
+    per node, so a node with many links is no obstacle. `links` has two columns of the same type; loops and
+    repeated links do no harm.
     """
-    links = checkpointed(links.toDF("a", "b").where("a != b"))
-    state = None
-    while True:
+    links = checkpointed(links.toDF("a", "b").where("a != b")
+                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _are_stars(links):
         links = checkpointed(_link_smaller_to_smallest(_link_all_to_smallest(links)))
-        found = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if found == state:
-            break
-        state = found
     return links.toDF("node", "root").union(links.select("b", "b").distinct())

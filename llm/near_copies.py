@@ -102,7 +102,11 @@ def forest_shape(threshold: float, recall: float) -> tuple[int, int]:
 
 
 def forest_links(signed: DataFrame, trees: int, length: int) -> DataFrame:
-    """Pairs of text keys that are neighbours in a tree and share a prefix of this length."""
+    """Pairs of text keys that share a prefix of this length in a tree.
+
+    Each text is paired with the first one of its prefix, not with its neighbour: chains through large groups of
+    near copies would take many more steps to follow.
+    """
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             least = np.frombuffer(b"".join(batch["signature"].to_pylist()), ">u4").reshape(len(batch), trees, length)
@@ -110,31 +114,32 @@ def forest_links(signed: DataFrame, trees: int, length: int) -> DataFrame:
                 path = np.column_stack([np.full(len(batch), tree, ">u4"), least[:, tree]]).astype(">u4")
                 yield pa.record_batch({"path": pa.array([row.tobytes() for row in path], pa.binary()), "text_key": batch["text_key"]})
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, part = None, TaskContext.get().partitionId()
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, part = None, TaskContext.get().partitionId()
 
         def edge(number: int, path: bytes, key: int) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{"a": key, "edge": number, "path": path}], schema=schema)
 
         for batch in filter(len, batches):
-            paths, keys = batch["path"].to_pylist(), batch["text_key"].to_pylist()
-            if last is None:
-                yield edge(2 * part, paths[0], keys[0])
-            else:
-                paths, keys = [last[0], *paths], [last[1], *keys]
-            last = paths[-1], keys[-1]
-            met = [(a, b) for a, b, left, right in zip(keys, keys[1:], paths, paths[1:]) if left == right]
+            met = []
+            for path, key in zip(batch["path"].to_pylist(), batch["text_key"].to_pylist()):
+                if first is None:
+                    yield edge(2 * part, path, key)
+                if first is None or first[0] != path:
+                    first = path, key
+                else:
+                    met.append((first[1], key))
             yield pa.record_batch([pa.array([a for a, _ in met], pa.int64()), pa.array([b for _, b in met], pa.int64()),
                                    pa.nulls(len(met), pa.int32()), pa.nulls(len(met), pa.binary())], schema=schema)
-        if last is not None:
-            yield edge(2 * part + 1, *last)
+        if first is not None:
+            yield edge(2 * part + 1, *first)
 
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("edge", pa.int32()), ("path", pa.binary())])
     order = ["path", "text_key"]
     met = written(signed.select("text_key", "signature").where("signature is not null").dropDuplicates(["text_key"])
                   .mapInArrow(grow, SORTED).repartitionByRange(*order).sortWithinPartitions(*order)
-                  .mapInArrow(neighbours, MET), "forest-links")
-    # The first and last text of each partition, two rows a task, meet across the borders.
+                  .mapInArrow(pair, MET), "forest-links")
+    # The first texts of each partition's first and last prefix, two rows a task, meet across the borders.
     following = Window.orderBy("edge")
     across = (met.where("edge is not null").withColumns({"b": F.lead("a").over(following), "next": F.lead("path").over(following)})
               .where("path = next").select("a", "b"))

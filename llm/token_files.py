@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, start = TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=BLOCK_BYTES):
             ids, offsets = append_id(*word_encoder(tokenizer).encode(batch["text"]), end_id)
             raw = memoryview(ids.astype(IDS)).cast("B")
             frames = [compressor.compress(raw[2 * a:2 * b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]

@@ -11,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from llm.batches import small_batches
 from llm.components import components
 from llm.fingerprints import edited, likeness, passage_digests, differing_passages, version_fingerprints
-from llm.near_copies import (drop_near_copies, near_copy_classes, sequences, sketched_alike, sketches,
+from llm.near_copies import (drop_near_copies, forest_links, near_copy_classes, sequences, sketched_alike, sketches,
                              word_hashes)
 from llm.site_lines import drop_site_lines
+from llm.storage import checkpointed
 from tests.llm.rows import documents, odd_documents, prose
 
 
@@ -116,6 +118,22 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 200: 200, 201: 200}
 
 
+def test_links_of_a_large_group_need_few_rounds(spark, monkeypatch):
+    """Made-up signatures: 500 texts that share every prefix come as stars, which no round has to change."""
+    rounds = []
+    monkeypatch.setattr("llm.components.checkpointed", lambda df: rounds.append(1) or checkpointed(df))
+    signed = spark.range(500).select(F.col("id").alias("text_key"), F.lit(bytes(4 * 2 * 3)).alias("signature"))
+    found = components(forest_links(signed.coalesce(1), 2, 3)).collect()
+    assert sorted(found) == [(i, 0) for i in range(500)]
+    assert len(rounds) <= 2
+
+
+def test_a_worker_holds_a_megabyte_of_texts_at_a_time():
+    texts = pa.record_batch({"text": ["x" * 1000] * 9000})
+    sizes = [batch.num_rows for batch in small_batches([texts])]
+    assert sum(sizes) == 9000 and max(sizes) * 1000 <= 1.01 * (1 << 20)
+
+
 def test_peeling_recovers_the_differing_passages():
     texts = [prose(n, n) for n in (5, 60, 700, 3000)]
     changed = [edited(text, prose(400, 9)) for text in texts]
